@@ -1,0 +1,24 @@
+"""Joins against lookup tables whose size is checked before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup table, in rows, that is copied to every task instead of
+# shuffling the large side.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def join_lookup(big: DataFrame, lookup: DataFrame, on, how: str = "inner",
+                max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Joins ``big`` to ``lookup``, broadcasting the lookup only when it is proven small.
+
+    The lookup's rows are counted first. Up to ``max_rows`` it is broadcast, so
+    the large side is never shuffled and a hot key costs nothing extra; above
+    that the join is left to the planner, which shuffles both sides and lets
+    adaptive execution split skewed partitions.
+    """
+    if lookup.count() <= max_rows:
+        return big.join(F.broadcast(lookup), on, how)
+    return big.join(lookup, on, how)
