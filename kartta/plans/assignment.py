@@ -16,6 +16,7 @@ from kartta.functions.projection import grid_to_lonlat, lonlat_to_grid
 from kartta.operators.assign import all_distances, with_nearest
 from kartta.operators.centres import CentreSet, latest_run, load_centre_set
 from kartta.operators.points import FEATURES_2D, FEATURES_4D, clean_features
+from kartta.plans.sql_text import SQ_DIST_SQL, clean_points_cte, default_run_centres_cte, full_tile_sql, level_name_sql
 from kartta.sources.tables import read_table
 
 
@@ -103,3 +104,37 @@ def gps_cluster_assign(spark: SparkSession, base_dir: str, run_id: int | None =
     grid = lonlat_to_grid(usable.select("report_id", "lat", "lon"))
     near = with_nearest(grid, list(FEATURES_2D), flat)
     return near.select("report_id", "cluster", F.sqrt("sq_dist").alias("distance"))
+
+
+# Reference SQL (DuckDB, over views named after the tables) stating what each job returns,
+# for the default centre set (the latest library run with weekdays).
+
+_PAIRS = f"""WITH {clean_points_cte()}, {default_run_centres_cte()},
+pairs AS (SELECT f.rid, f.record_id, f.received_at, c.cluster, {SQ_DIST_SQL} AS sq FROM feat f, cen c)"""
+
+NEAREST_CENTRE_LABELS_SQL = f"""
+{_PAIRS}
+SELECT any_value(record_id) AS record_id, any_value(received_at) AS received_at,
+       CAST(arg_min(cluster, (sq, cluster)) AS INTEGER) AS cluster
+FROM pairs GROUP BY rid
+"""
+
+NEAREST_SQ_DISTANCE_SQL = f"""
+{_PAIRS}
+SELECT any_value(record_id) AS record_id, any_value(received_at) AS received_at,
+       CAST(arg_min(cluster, (sq, cluster)) AS INTEGER) AS cluster, min(sq) AS sq_dist
+FROM pairs GROUP BY rid
+"""
+
+CENTRE_DISTANCES_SQL = f"""
+{_PAIRS}
+SELECT record_id, received_at, CAST(cluster AS INTEGER) AS cluster, sqrt(sq) AS distance FROM pairs
+"""
+
+CENTRE_SET_SUMMARY_SQL = f"""
+{_PAIRS}, near AS (SELECT arg_min(cluster, (sq, cluster)) AS cluster, min(sq) AS sq FROM pairs GROUP BY rid),
+agg AS (SELECT cluster, count(*) AS n, sum(sq) AS cost FROM near GROUP BY cluster)
+SELECT CAST(c.cluster AS INTEGER) AS cluster, coalesce(a.n, 0) AS n, coalesce(a.cost, 0.0) AS cost,
+       {level_name_sql(full_tile_sql('c.cx', 'c.cy'), 7)} AS tile
+FROM cen c LEFT JOIN agg a ON a.cluster = c.cluster
+"""

@@ -19,6 +19,7 @@ from kartta.operators.library_kmeans import elbow, fit_kmeans, model_centres
 from kartta.operators.lloyd import Model, assignment_stats, run_lloyd
 from kartta.operators.points import FEATURES_2D, FEATURES_4D, clean_features
 from kartta.operators.sampling import models_from_seeds, seed_sample, seed_sample_per_group
+from kartta.plans.sql_text import SQ_DIST_SQL, clean_points_cte, cos_sql, default_run_centres_cte, sin_sql
 from kartta.session import job_dir
 from kartta.sources.sinks import write_csv
 from kartta.sources.tables import read_table
@@ -370,3 +371,30 @@ def _vector(features: list[str]):
     from pyspark.ml.functions import array_to_vector
 
     return array_to_vector(F.array(*[F.col(c).cast("double") for c in features]))
+
+
+# Reference SQL (DuckDB, over views named after the tables) stating what each job returns.
+
+SEED_SAMPLE_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY md5('1:' || CAST(record_id AS VARCHAR)), record_id, received_at) AS INTEGER)
+         AS rank, record_id, received_at, CAST(x AS DOUBLE) AS x, CAST(y AS DOUBLE) AS y, vkpv
+FROM located_events WHERE x IS NOT NULL AND y IS NOT NULL
+ORDER BY md5('1:' || CAST(record_id AS VARCHAR)), record_id, received_at LIMIT 30
+"""
+
+CLUSTERING_COST_GIVEN_SQL = f"""
+WITH {clean_points_cte()},
+cen AS (SELECT run_id, k, cluster, x AS cx, y AS cy, {sin_sql('day')} AS cs, {cos_sql('day')} AS cc,
+               bool_and(day IS NOT NULL) OVER (PARTITION BY run_id) AS four_d FROM centre_sets),
+near AS (SELECT c.run_id, any_value(c.k) AS k, f.rid, min({SQ_DIST_SQL}) AS sq FROM feat f, cen c GROUP BY c.run_id, f.rid)
+SELECT run_id, CAST(any_value(k) AS INTEGER) AS k, count(*) AS n_points, sum(sq) AS cost FROM near GROUP BY run_id
+"""
+
+CLUSTER_FEATURE_MEANS_SQL = f"""
+WITH {clean_points_cte()}, {default_run_centres_cte()},
+pairs AS (SELECT f.rid, c.cluster, {SQ_DIST_SQL} AS sq FROM feat f, cen c),
+near AS (SELECT rid, arg_min(cluster, (sq, cluster)) AS cluster FROM pairs GROUP BY rid)
+SELECT CAST(n.cluster AS INTEGER) AS cluster, count(*) AS n, avg(f.x) AS x, avg(f.y) AS y, avg(f.sin) AS sin,
+       avg(f.cos) AS cos
+FROM near n JOIN feat f USING (rid) GROUP BY n.cluster
+"""

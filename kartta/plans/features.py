@@ -9,6 +9,7 @@ from kartta.functions.weekday import cyclic_cos, cyclic_decode, cyclic_sin, week
 from kartta.operators import points as P
 from kartta.operators.joins import join_lookup
 from kartta.operators.sampling import first_rows
+from kartta.plans.sql_text import clean_points_cte, cos_sql, day_sql, sin_sql
 from kartta.sources.tables import read_table
 
 
@@ -76,3 +77,56 @@ def municipality_weekday_profile(spark: SparkSession, base_dir: str) -> DataFram
     return join_lookup(shares, names, "municipality", how="left").select(
         "municipality", "name", "day", "n", "share"
     )
+
+
+# Reference SQL (DuckDB, over views named after the tables) stating what each job returns.
+
+POINTS_ANY_COORDINATE_SQL = """
+SELECT record_id, received_at, CAST(x AS DOUBLE) AS x, CAST(y AS DOUBLE) AS y, vkpv
+FROM located_events WHERE x IS NOT NULL OR y IS NOT NULL
+"""
+
+POINTS_BOTH_COORDINATES_SQL = """
+SELECT record_id, received_at, CAST(x AS DOUBLE) AS x, CAST(y AS DOUBLE) AS y, vkpv
+FROM located_events WHERE x IS NOT NULL AND y IS NOT NULL
+"""
+
+WEEKDAY_ORDINAL_SQL = f"""
+SELECT record_id, received_at, vkpv, CAST({day_sql()} AS INTEGER) AS day FROM located_events
+"""
+
+WEEKDAY_CYCLIC_ENCODE_SQL = f"""
+WITH d AS (SELECT record_id, received_at, CAST({day_sql()} AS INTEGER) AS day FROM located_events)
+SELECT record_id, received_at, day, {sin_sql()} AS sin, {cos_sql()} AS cos FROM d
+"""
+
+FEATURE_VECTORS_SQL = f"""
+WITH {clean_points_cte()}
+SELECT record_id, received_at, [x, y, sin, cos] AS features FROM feat
+"""
+
+FEATURE_PREVIEW_SQL = f"""
+WITH {clean_points_cte()}
+SELECT CAST(row_number() OVER (ORDER BY record_id, received_at) AS INTEGER) AS rank, record_id, x, y,
+       CAST(day AS INTEGER) AS day, sin, cos
+FROM feat ORDER BY record_id, received_at LIMIT 20
+"""
+
+MUNICIPALITY_TYPICAL_WEEKDAY_SQL = f"""
+WITH d AS (SELECT municipality, {day_sql()} AS day FROM located_events),
+m AS (SELECT municipality, count(*) AS n, avg({sin_sql()}) AS mean_sin, avg({cos_sql()}) AS mean_cos
+      FROM d GROUP BY municipality),
+a AS (SELECT m.*, k AS day, ({sin_sql('k')} - mean_sin) * ({sin_sql('k')} - mean_sin)
+             + ({cos_sql('k')} - mean_cos) * ({cos_sql('k')} - mean_cos) AS dist
+      FROM m, range(1, 8) t(k))
+SELECT a.municipality, mu.name, a.n, a.mean_sin, a.mean_cos, CAST(arg_min(a.day, (a.dist, a.day)) AS INTEGER) AS day
+FROM a LEFT JOIN municipalities mu ON mu.code = a.municipality
+GROUP BY a.municipality, mu.name, a.n, a.mean_sin, a.mean_cos
+"""
+
+MUNICIPALITY_WEEKDAY_PROFILE_SQL = f"""
+WITH d AS (SELECT municipality, CAST({day_sql()} AS INTEGER) AS day FROM located_events),
+c AS (SELECT municipality, day, count(*) AS n FROM d GROUP BY ALL)
+SELECT c.municipality, mu.name, c.day, c.n, c.n / sum(c.n) OVER (PARTITION BY c.municipality) AS share
+FROM c LEFT JOIN municipalities mu ON mu.code = c.municipality
+"""

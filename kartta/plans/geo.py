@@ -16,8 +16,8 @@ from kartta.functions.projection import lonlat_label
 from kartta.functions.projection import lonlat_to_grid as to_grid
 from kartta.functions.weekday import weekday_ordinal
 from kartta.operators.points import points_both_coordinates
+from kartta.plans.sql_text import day_sql, full_tile_sql, in_area_sql, level_name_sql
 from kartta.session import job_dir
-from kartta.sources.sinks import write_csv
 from kartta.sources.tables import read_table
 
 
@@ -216,3 +216,76 @@ def heavy_hitter_tiles(spark: SparkSession, base_dir: str, share: float = 0.01)
     cells = _cells(spark, base_dir)
     total = cells.agg(F.sum("n")).first()[0] or 0
     return cells.where(F.col("n") >= F.lit(share * total)).select(F.col("cell").alias("tile"), "n")
+
+
+# Reference SQL (DuckDB, over views named after the tables) stating what each job returns.
+
+_FULL = full_tile_sql("x", "y")
+
+TILE_ASSIGN_GRID_SQL = f"""
+SELECT record_id, received_at, {_FULL} AS tile FROM located_events WHERE x IS NOT NULL AND y IS NOT NULL
+"""
+
+TILE_COVER_FIRST_SEEN_SQL = f"""
+WITH t AS (SELECT record_id, received_at, {_FULL} AS tile FROM located_events
+           WHERE x IS NOT NULL AND y IS NOT NULL)
+SELECT tile, arg_min(record_id, (received_at, record_id)) AS first_record_id,
+       min(received_at) AS first_received_at, count(*) AS n
+FROM t WHERE tile IS NOT NULL GROUP BY tile
+"""
+
+TILE_DESCRIBE_SQL = """
+WITH v AS (SELECT request_id, tile,
+                  coalesce(regexp_full_match(tile, '[K-NP-X][2-6]([1-4]{0,3}[LR]?|[1-4]{3}[A-H][1-4]?)'), false) AS ok,
+                  length(tile) >= 3 AND right(tile, 1) IN ('L', 'R') AS half
+           FROM tile_requests),
+l AS (SELECT request_id, tile, CASE WHEN ok THEN
+        [0, 2, 4, 6, 8, 9][length(tile) - CASE WHEN half THEN 1 ELSE 0 END - 1] + CASE WHEN half THEN 1 ELSE 0 END
+        ELSE -1 END AS level FROM v)
+SELECT request_id, tile, CAST(level AS INTEGER) AS level,
+       CASE WHEN level >= 0 THEN [192000, 96000, 96000, 48000, 48000, 24000, 24000, 12000, 6000, 3000][level + 1] END
+         AS width,
+       CASE WHEN level >= 0 THEN [96000, 96000, 48000, 48000, 24000, 24000, 12000, 12000, 6000, 3000][level + 1] END
+         AS height
+FROM l
+"""
+
+_CELLS = f"""cells AS (SELECT {_FULL} AS cell, {day_sql()} AS day FROM located_events
+           WHERE x IS NOT NULL AND y IS NOT NULL AND {in_area_sql()})"""
+
+TILE_WEEKDAY_COUNTS_SQL = f"""
+WITH {_CELLS}
+SELECT {level_name_sql('cell', 5)} AS tile, CAST(day AS INTEGER) AS day, count(*) AS n FROM cells GROUP BY ALL
+"""
+
+HOTSPOT_TILES_TOP_SQL = f"""
+WITH {_CELLS}, c AS (SELECT cell AS tile, count(*) AS n FROM cells GROUP BY cell)
+SELECT CAST(row_number() OVER (ORDER BY n DESC, tile) AS INTEGER) AS rank, tile, n
+FROM c ORDER BY n DESC, tile LIMIT 20
+"""
+
+TILE_ROLLUP_COUNTS_SQL = f"""
+WITH {_CELLS}
+""" + "\nUNION ALL\n".join(
+    f"SELECT CAST({lv} AS INTEGER) AS level, {level_name_sql('cell', lv)} AS tile, count(*) AS n FROM cells GROUP BY 2"
+    for lv in range(10)
+)
+
+WEEKDAY_HOTSPOT_TILES_SQL = f"""
+WITH {_CELLS}, c AS (SELECT CAST(day AS INTEGER) AS day, {level_name_sql('cell', 7)} AS tile, count(*) AS n
+                     FROM cells GROUP BY ALL)
+SELECT day, CAST(rank AS INTEGER) AS rank, tile, n FROM (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY n DESC, tile) AS rank FROM c) WHERE rank <= 5
+"""
+
+CENTRES_TILE_PATH_SQL = f"""
+WITH f AS (SELECT run_id, cluster, {_FULL} AS cell FROM centre_sets)
+""" + "\nUNION ALL\n".join(
+    f"SELECT run_id, cluster, CAST({lv} AS INTEGER) AS level, {level_name_sql('cell', lv)} AS tile FROM f"
+    for lv in range(10)
+)
+
+DISTINCT_LOCATIONS_SQL = """
+SELECT x, y, count(*) AS n, count(DISTINCT record_id) AS records
+FROM located_events WHERE x IS NOT NULL AND y IS NOT NULL GROUP BY x, y
+"""

@@ -10,6 +10,7 @@ from kartta.functions import tiles as T
 from kartta.functions.projection import lonlat_to_grid
 from kartta.functions.weekday import weekday_ordinal
 from kartta.operators.joins import join_lookup
+from kartta.plans.sql_text import day_sql, in_area_sql
 from kartta.session import job_dir
 from kartta.sources.tables import SCHEMAS, read_table
 from kartta.sources.versioned import VersionedTable
@@ -170,3 +171,66 @@ def current_events_upsert(spark: SparkSession, base_dir: str, table_dir: str | N
     store = VersionedTable(spark, root)
     merged = merge_current(store.read(), _events(spark, base_dir))
     return store.write(merged)
+
+
+# Reference SQL (DuckDB, over views named after the tables) stating what each job returns.
+
+COORDINATE_QUALITY_REPORT_SQL = f"""
+SELECT e.source_file, count(*) AS n,
+       count(*) FILTER (WHERE x IS NULL AND y IS NULL) AS both_null,
+       count(*) FILTER (WHERE x IS NULL AND y IS NOT NULL) AS x_null_only,
+       count(*) FILTER (WHERE y IS NULL AND x IS NOT NULL) AS y_null_only,
+       count(*) FILTER (WHERE x = 0 AND y = 0) AS zero_point,
+       count(*) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL AND NOT {in_area_sql()}) AS outside,
+       count(*) FILTER (WHERE x = m.centre_x AND y = m.centre_y) AS on_default
+FROM located_events e LEFT JOIN municipalities m ON m.code = e.municipality
+GROUP BY e.source_file
+"""
+
+WEEKDAY_VALUE_REPORT_SQL = f"""
+SELECT vkpv, count(*) AS n, CAST({day_sql()} AS INTEGER) AS day FROM located_events GROUP BY vkpv
+"""
+
+WEEKDAY_TIME_MISMATCH_SQL = f"""
+SELECT record_id, received_at, vkpv, event_time, CAST(isodow(event_time) AS INTEGER) AS event_day
+FROM located_events
+WHERE event_time IS NOT NULL AND {day_sql()} > 0 AND {day_sql()} <> isodow(event_time)
+"""
+
+DUPLICATE_RECORD_REPORT_SQL = """
+SELECT record_id, count(*) AS rows, count(DISTINCT received_at) AS versions,
+       count(*) - count(DISTINCT received_at) AS exact_repeats,
+       min(received_at) AS first_received_at, max(received_at) AS last_received_at
+FROM located_events GROUP BY record_id HAVING count(*) >= 2
+"""
+
+LATE_ARRIVAL_REPORT_SQL = """
+WITH d AS (SELECT strftime(event_time, '%Y-%m') AS month,
+                  date_diff('microsecond', event_time, received_at) / 86400000000.0 AS delay
+           FROM located_events WHERE event_time IS NOT NULL)
+SELECT month, count(*) AS n, count(*) FILTER (WHERE delay > 7) AS late_7d,
+       count(*) FILTER (WHERE delay > 90) AS late_90d, max(delay) AS max_delay_days
+FROM d GROUP BY month
+"""
+
+DEFAULT_POINT_SHARE_SQL = """
+SELECT e.municipality, m.name, count(*) AS n,
+       count(*) FILTER (WHERE e.x = m.centre_x AND e.y = m.centre_y) AS on_default,
+       count(*) FILTER (WHERE e.x = m.centre_x AND e.y = m.centre_y) / count(*) AS share
+FROM located_events e JOIN municipalities m ON m.code = e.municipality
+WHERE e.x IS NOT NULL AND e.y IS NOT NULL
+GROUP BY e.municipality, m.name
+"""
+
+DELIVERY_FILE_SUMMARY_SQL = """
+SELECT source_file, count(*) AS rows, count(DISTINCT record_id) AS records,
+       min(event_time) AS min_event_time, max(event_time) AS max_event_time,
+       min(received_at) AS min_received_at, max(received_at) AS max_received_at
+FROM located_events GROUP BY source_file
+"""
+
+CURRENT_EVENTS_UPSERT_SQL = """
+SELECT DISTINCT record_id, source_file, x, y, vkpv, municipality, place_text, event_time, received_at
+FROM located_events
+QUALIFY received_at = max(received_at) OVER (PARTITION BY record_id)
+"""
