@@ -16,7 +16,8 @@ from kartta.functions.projection import grid_to_lonlat, lonlat_to_grid
 from kartta.operators.assign import all_distances, with_nearest
 from kartta.operators.centres import CentreSet, latest_run, load_centre_set
 from kartta.operators.points import FEATURES_2D, FEATURES_4D, clean_features
-from kartta.plans.sql_text import SQ_DIST_SQL, clean_points_cte, default_run_centres_cte, full_tile_sql, level_name_sql
+from kartta.plans.sql_text import (SQ_DIST_SQL, clean_points_cte, default_run_centres_cte, full_tile_sql,
+                                   level_name_sql)
 from kartta.sources.tables import read_table
 
 

@@ -126,21 +126,22 @@ def centre_report_lonlat(spark: SparkSession, base_dir: str, out_dir: str | None
     return report
 
 
-def _cells(spark: SparkSession, base_dir: str, with_day: bool = False) -> DataFrame:
-    """Clean in-area points reduced to counts per 3 km cell (and weekday number)."""
+def _cells(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean in-area points reduced to counts per 3 km cell."""
     pts = _clean(spark, base_dir).where(T.in_valid_area("x", "y"))
-    cols = [T.full_tile_name("x", "y").alias("cell")]
-    if with_day:
-        cols.append(weekday_ordinal("vkpv").alias("day"))
-    keys = ["cell"] + (["day"] if with_day else [])
-    return pts.select(*cols).groupBy(*keys).agg(F.count("*").alias("n"))
+    return pts.select(T.full_tile_name("x", "y").alias("cell")).groupBy("cell").agg(F.count("*").alias("n"))
+
+
+def _tile_day_counts(spark: SparkSession, base_dir: str, level: int) -> DataFrame:
+    """Clean in-area points counted per level-``level`` tile and weekday number, in one aggregation."""
+    pts = _clean(spark, base_dir).where(T.in_valid_area("x", "y"))
+    keyed = pts.select(T.tile_of_point("x", "y", level).alias("tile"), weekday_ordinal("vkpv").alias("day"))
+    return keyed.groupBy("tile", "day").agg(F.count("*").alias("n"))
 
 
 def tile_weekday_counts(spark: SparkSession, base_dir: str, level: int = 5) -> DataFrame:
     """Events per level-``level`` tile and weekday number."""
-    cells = _cells(spark, base_dir, with_day=True)
-    tiles = cells.select(T.name_at_level("cell", level).alias("tile"), "day", "n")
-    return tiles.groupBy("tile", "day").agg(F.sum("n").alias("n"))
+    return _tile_day_counts(spark, base_dir, level)
 
 
 def hotspot_tiles_top(spark: SparkSession, base_dir: str, top: int = 20) -> DataFrame:
@@ -161,10 +162,7 @@ def tile_rollup_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def weekday_hotspot_tiles(spark: SparkSession, base_dir: str, level: int = 7, top: int = 5) -> DataFrame:
     """For every weekday number, the ``top`` tiles at ``level`` with the most events."""
-    cells = _cells(spark, base_dir, with_day=True)
-    counts = cells.select(T.name_at_level("cell", level).alias("tile"), "day", "n").groupBy("day", "tile").agg(
-        F.sum("n").alias("n")
-    )
+    counts = _tile_day_counts(spark, base_dir, level)
     w = Window.partitionBy("day").orderBy(F.col("n").desc(), F.col("tile").asc())
     ranked = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
     return ranked.select("day", F.col("rank").cast("int"), "tile", "n")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from kartta.functions import tiles as T
 from kartta.functions.projection import lonlat_to_grid
-from kartta.functions.weekday import weekday_ordinal
+from kartta.functions.weekday import cyclic_cos, cyclic_sin, weekday_ordinal
 from kartta.operators.assign import with_nearest
 from kartta.operators.centres import latest_run, load_centre_set
 from kartta.operators.lloyd import Model, assignment_stats
@@ -36,10 +36,14 @@ DEDUP_DELAY = "1 day"
 
 
 def read_stream(spark: SparkSession, base_dir: str, table: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream of the files of ``table`` under ``base_dir``, a few files per micro-batch."""
+    """Stream of the files of ``table`` under ``base_dir`` (``<table>*.parquet``), a few files per micro-batch.
+
+    New deliveries are new files next to the old ones; each micro-batch takes
+    the oldest unseen files.
+    """
     return (
         spark.readStream.schema(SCHEMAS[table])
-        .option("pathGlobFilter", f"{table}.parquet")
+        .option("pathGlobFilter", f"{table}*.parquet")
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(base_dir)
     )
@@ -71,42 +75,42 @@ def _append_job(spark: SparkSession, df: DataFrame, root: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(f"{root}/out")
 
 
-def stream_event_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_event_dedup(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """The event stream without re-delivered copies; corrections stay as separate rows."""
-    root = job_dir(spark, "stream_event_dedup", base_dir)
+    root = root or job_dir(spark, "stream_event_dedup", base_dir)
     return _append_job(spark, dedup_events(read_stream(spark, base_dir, "located_events")), root)
 
 
-def stream_nearest_centre_assign(spark: SparkSession, base_dir: str, run_id: int | None = None) -> DataFrame:
+def stream_nearest_centre_assign(spark: SparkSession, base_dir: str, run_id: int | None = None,
+                                 root: str | None = None) -> DataFrame:
     """Each arriving clean event labelled with the nearest centre of a fixed stored set, appended to a table."""
     sets = read_table(spark, base_dir, "centre_sets")
     rid = latest_run(sets, "library_xy_day") if run_id is None else run_id
     cs = load_centre_set(sets, rid)
-    root = job_dir(spark, "stream_nearest_centre_assign", f"{base_dir}|{rid}")
+    root = root or job_dir(spark, "stream_nearest_centre_assign", f"{base_dir}|{rid}")
     ev = dedup_events(read_stream(spark, base_dir, "located_events"))
     clean = ev.where(F.col("x").isNotNull() & F.col("y").isNotNull()).select(
         "record_id", "received_at", F.col("x").cast("double").alias("x"), F.col("y").cast("double").alias("y"),
         weekday_ordinal("vkpv").alias("day"),
     )
-    from kartta.functions.weekday import cyclic_cos, cyclic_sin
-
     feats = clean.withColumns({"sin": cyclic_sin("day"), "cos": cyclic_cos("day")})
     out = with_nearest(feats, list(FEATURES_4D), cs).select("record_id", "received_at", "cluster")
     return _append_job(spark, out, root)
 
 
-def stream_gps_tiles(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_gps_tiles(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Each arriving GPS report tagged with its level-9 tile (null when unusable or off the map)."""
-    root = job_dir(spark, "stream_gps_tiles", base_dir)
+    root = root or job_dir(spark, "stream_gps_tiles", base_dir)
     gps = read_stream(spark, base_dir, "gps_reports").select("report_id", "lat", "lon")
     ok = F.col("lat").isNotNull() & F.col("lon").isNotNull() & ~F.isnan("lat") & ~F.isnan("lon")
     tagged = lonlat_to_grid(gps).select("report_id", F.when(ok, T.tile_of_point("x", "y", 9)).alias("tile"))
     return _append_job(spark, tagged, root)
 
 
-def stream_tile_weekday_counts(spark: SparkSession, base_dir: str, level: int = 5) -> DataFrame:
+def stream_tile_weekday_counts(spark: SparkSession, base_dir: str, level: int = 5,
+                               root: str | None = None) -> DataFrame:
     """Running event counts per tile and weekday number, updated after every micro-batch."""
-    root = job_dir(spark, "stream_tile_weekday_counts", f"{base_dir}|{level}")
+    root = root or job_dir(spark, "stream_tile_weekday_counts", f"{base_dir}|{level}")
     ev = dedup_events(read_stream(spark, base_dir, "located_events"))
     inside = ev.where(F.col("x").isNotNull() & F.col("y").isNotNull() & T.in_valid_area("x", "y"))
     counts = inside.select(T.tile_of_point("x", "y", level).alias("tile"), weekday_ordinal("vkpv").alias("day"))
@@ -125,9 +129,9 @@ def stream_tile_weekday_counts(spark: SparkSession, base_dir: str, level: int =
     return out if out is not None else spark.createDataFrame([], "tile string, day int, n bigint")
 
 
-def stream_current_events_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_current_events_upsert(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Keeps the current-state table (one row per record, latest arrival wins) merged from the stream."""
-    root = job_dir(spark, "stream_current_events_upsert", base_dir)
+    root = root or job_dir(spark, "stream_current_events_upsert", base_dir)
     store = VersionedTable(spark, f"{root}/table")
     ev = read_stream(spark, base_dir, "located_events")
 
@@ -141,13 +145,14 @@ def stream_current_events_upsert(spark: SparkSession, base_dir: str) -> DataFram
     return out if out is not None else spark.createDataFrame([], SCHEMAS["located_events"])
 
 
-def stream_late_rows_quarantine(spark: SparkSession, base_dir: str, max_delay_days: float = 30.0) -> DataFrame:
+def stream_late_rows_quarantine(spark: SparkSession, base_dir: str, max_delay_days: float = 30.0,
+                                root: str | None = None) -> DataFrame:
     """Splits the stream into on-time rows (main table) and rows over 30 days late (quarantine).
 
     Each micro-batch writes its two parts into folders named by batch id, so a
     replayed batch overwrites its own output instead of adding to it.
     """
-    root = job_dir(spark, "stream_late_rows_quarantine", f"{base_dir}|{max_delay_days}")
+    root = root or job_dir(spark, "stream_late_rows_quarantine", f"{base_dir}|{max_delay_days}")
     ev = dedup_events(read_stream(spark, base_dir, "located_events"))
     marked = ev.withColumn("delay_days", delay_days("received_at", "event_time"))
 
@@ -195,7 +200,7 @@ def _previous_max(batch: DataFrame, carried) -> DataFrame:
 
 
 def stream_hourly_tile_counts(spark: SparkSession, base_dir: str, level: int = 5,
-                              lateness: str = "2 days") -> DataFrame:
+                              lateness: str = "2 days", root: str | None = None) -> DataFrame:
     """Event-time hourly counts per tile, dropping rows that arrive behind a two-day watermark.
 
     A row is late when its event_time is more than ``lateness`` before the
@@ -203,7 +208,7 @@ def stream_hourly_tile_counts(spark: SparkSession, base_dir: str, level: int = 5
     are merged per micro-batch into a versioned table; a window is marked
     ``final`` once the watermark has passed its end.
     """
-    root = job_dir(spark, "stream_hourly_tile_counts", f"{base_dir}|{level}|{lateness}")
+    root = root or job_dir(spark, "stream_hourly_tile_counts", f"{base_dir}|{level}|{lateness}")
     store = VersionedTable(spark, f"{root}/table")
     state = VersionedTable(spark, f"{root}/watermark")
     ev = dedup_events(read_stream(spark, base_dir, "located_events"))
@@ -241,7 +246,7 @@ def stream_hourly_tile_counts(spark: SparkSession, base_dir: str, level: int = 5
 
 
 def stream_kmeans_update(spark: SparkSession, base_dir: str, run_id: int | None = None,
-                         decay: float = 0.5) -> DataFrame:
+                         decay: float = 0.5, root: str | None = None) -> DataFrame:
     """Streaming k-means: stored centres move towards each micro-batch's cluster means.
 
     Starts from a stored 30-centre Lloyd run with weekdays. For every batch the
@@ -254,15 +259,13 @@ def stream_kmeans_update(spark: SparkSession, base_dir: str, run_id: int | None
     sets = read_table(spark, base_dir, "centre_sets")
     rid = latest_run(sets, "lloyd_xy_day") if run_id is None else run_id
     start = load_centre_set(sets, rid)
-    root = job_dir(spark, "stream_kmeans_update", f"{base_dir}|{rid}|{decay}")
+    root = root or job_dir(spark, "stream_kmeans_update", f"{base_dir}|{rid}|{decay}")
     store = VersionedTable(spark, f"{root}/centres")
     schema = "cluster int, x double, y double, sin double, cos double, weight double"
     if store.read() is None:
         rows = [(int(c), *map(float, v), 0.0) for c, v in zip(start.clusters, start.centres)]
         store.write(spark.createDataFrame(rows, schema), -1)
     ev = dedup_events(read_stream(spark, base_dir, "located_events"))
-    from kartta.functions.weekday import cyclic_cos, cyclic_sin
-
     clean = ev.where(F.col("x").isNotNull() & F.col("y").isNotNull()).select(
         F.col("x").cast("double").alias("x"), F.col("y").cast("double").alias("y"),
         weekday_ordinal("vkpv").alias("day"),
