@@ -31,9 +31,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows of a batch handled at once when computing the distance matrix.
-ROW_CHUNK = 4096
-
 SUM_TYPE = "decimal(38,8)"
 COST_TYPE = "decimal(38,4)"
 
@@ -57,17 +54,35 @@ class Model:
         return int(self.centres.shape[1])
 
 
+def _blocks(models: list[Model]) -> list[tuple]:
+    """Models that see the same points (group) with the same dimensions share one centre stack."""
+    blocks: dict[tuple, list[Model]] = {}
+    for m in models:
+        blocks.setdefault((m.group, m.dims), []).append(m)
+    out = []
+    for (group, dims), ms in blocks.items():
+        stacked = np.ascontiguousarray(np.vstack([m.centres for m in ms]), dtype=np.float64)
+        members, at = [], 0
+        for m in ms:
+            k = int(m.centres.shape[0])
+            members.append((int(m.key), np.asarray(m.clusters, dtype=np.int32), at, at + k))
+            at += k
+        out.append((group, dims, stacked, members))
+    return out
+
+
 def _assign_fn(models: list[Model], n_features: int, has_group: bool):
     """Builds the per-batch function for ``mapInArrow``.
 
+    For every block of models it fills one (rows x all centres) matrix of
+    squared distances, a chunk of rows at a time, summing the per-feature
+    squares in feature order, and takes each model's nearest centre from its
+    own columns (``argmin`` keeps the first, i.e. lowest, cluster on ties).
     It is a closure over plain NumPy arrays and imports what it needs itself,
     so Python workers can run it without importing this package.
     """
-    keys = [int(m.key) for m in models]
-    clusters = [np.asarray(m.clusters, dtype=np.int32) for m in models]
-    centres = [np.ascontiguousarray(m.centres, dtype=np.float64) for m in models]
-    groups = [m.group for m in models]
-    chunk = ROW_CHUNK
+    blocks = _blocks([m for m in models if m.centres.shape[0] > 0])
+    budget = 1 << 21
 
     def assign(batches):
         import numpy as np
@@ -83,30 +98,41 @@ def _assign_fn(models: list[Model], n_features: int, has_group: bool):
             grp = batch.column(n_features).to_numpy(zero_copy_only=False) if has_group else None
             out_key, out_cluster, out_n, out_sq = [], [], [], []
             out_sums = [[] for _ in range(n_features)]
-            for key, cl, cen, g in zip(keys, clusters, centres, groups):
-                rows = pts if g is None else pts[grp == g]
+            for group, dims, cen, members in blocks:
+                rows = pts if group is None else pts[grp == group]
                 n = rows.shape[0]
                 if n == 0:
                     continue
-                k, d = cen.shape
-                labels = np.empty(n, dtype=np.int64)
-                best = np.empty(n, dtype=np.float64)
+                total = cen.shape[0]
+                chunk = max(1, min(n, budget // total))
+                labels = [np.empty(n, dtype=np.int64) for _ in members]
+                best = [np.empty(n, dtype=np.float64) for _ in members]
+                dist = np.empty((chunk, total))
+                tmp = np.empty((chunk, total))
                 for start in range(0, n, chunk):
                     sub = rows[start:start + chunk]
-                    dist = (sub[:, 0:1] - cen[:, 0]) ** 2
-                    for j in range(1, d):
-                        dist += (sub[:, j:j + 1] - cen[:, j]) ** 2
-                    idx = dist.argmin(axis=1)
-                    labels[start:start + chunk] = idx
-                    best[start:start + chunk] = dist[np.arange(idx.shape[0]), idx]
-                counts = np.bincount(labels, minlength=k)
-                present = np.nonzero(counts)[0]
-                out_key.append(np.full(present.shape[0], key, dtype=np.int64))
-                out_cluster.append(cl[present])
-                out_n.append(counts[present].astype(np.int64))
-                out_sq.append(np.bincount(labels, weights=best, minlength=k)[present])
-                for j in range(n_features):
-                    out_sums[j].append(np.bincount(labels, weights=rows[:, j], minlength=k)[present])
+                    m = sub.shape[0]
+                    d, t = dist[:m], tmp[:m]
+                    np.subtract(sub[:, 0:1], cen[:, 0], out=d)
+                    np.multiply(d, d, out=d)
+                    for j in range(1, dims):
+                        np.subtract(sub[:, j:j + 1], cen[:, j], out=t)
+                        np.multiply(t, t, out=t)
+                        d += t
+                    for i, (_, _, a, b) in enumerate(members):
+                        idx = d[:, a:b].argmin(axis=1)
+                        labels[i][start:start + m] = idx
+                        best[i][start:start + m] = d[np.arange(m), a + idx]
+                for i, (key, cl, a, b) in enumerate(members):
+                    k = b - a
+                    counts = np.bincount(labels[i], minlength=k)
+                    present = np.nonzero(counts)[0]
+                    out_key.append(np.full(present.shape[0], key, dtype=np.int64))
+                    out_cluster.append(cl[present])
+                    out_n.append(counts[present].astype(np.int64))
+                    out_sq.append(np.bincount(labels[i], weights=best[i], minlength=k)[present])
+                    for j in range(n_features):
+                        out_sums[j].append(np.bincount(labels[i], weights=rows[:, j], minlength=k)[present])
             if not out_key:
                 continue
             arrays = [
@@ -120,6 +146,20 @@ def _assign_fn(models: list[Model], n_features: int, has_group: bool):
     return assign
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` over at least as many partitions as the cluster runs tasks at once.
+
+    Iterative jobs pass over the same points many times with CPU-heavy work per
+    row; a small input read as one or two file splits would otherwise keep most
+    cores idle. The round-robin exchange is deterministic (rows are sorted
+    locally first), so reruns see the same partitions.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def assignment_stats(points: DataFrame, models: list[Model], features: list[str],
                      group: str | None = None) -> dict[int, list]:
     """One assignment pass for all ``models``: per model, rows of
@@ -174,7 +214,7 @@ def run_lloyd(points: DataFrame, models: list[Model], features: list[str], passe
     afterwards.
     """
     nf = len(features)
-    cached = points.select(*features, *([group] if group else [])).persist(StorageLevel.MEMORY_AND_DISK)
+    cached = spread(points.select(*features, *([group] if group else []))).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         active = [m for m in models if m.clusters.shape[0] > 0]
         for p in range(1, passes + 1):
@@ -216,7 +256,7 @@ def run_lloyd(points: DataFrame, models: list[Model], features: list[str], passe
 def score_models(points: DataFrame, models: list[Model], features: list[str],
                  group: str | None = None) -> dict[int, tuple[float, int]]:
     """Cost (sum of squared distances to the nearest centre) and point count per model, in one pass."""
-    stats = assignment_stats(points, models, features, group)
+    stats = assignment_stats(spread(points), models, features, group)
     return {
         m.key: (float(sum((r[3] for r in stats.get(m.key, [])), Decimal(0))),
                 int(sum(r[1] for r in stats.get(m.key, []))))

@@ -68,7 +68,7 @@ def _elbow_frame(spark: SparkSession, curve: list[tuple[int, float]]) -> DataFra
 
 def elbow_curve_library(spark: SparkSession, base_dir: str, k_min: int = 2, k_max: int = 150, seed: int = 1,
                         features: tuple[str, ...] = FEATURES_4D, out_dir: str | None = None,
-                        parallelism: int = 4) -> DataFrame:
+                        parallelism: int | None = None) -> DataFrame:
     """Library k-means cost for every k in k_min..k_max; one row per k (k, value)."""
     pts = clean_features(_events(spark, base_dir))
     curve = elbow(pts, list(features), list(range(k_min, k_max + 1)), seed, parallelism=parallelism)
