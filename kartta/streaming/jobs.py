@@ -109,22 +109,28 @@ def stream_gps_tiles(spark: SparkSession, base_dir: str, root: str | None = None
 
 def stream_tile_weekday_counts(spark: SparkSession, base_dir: str, level: int = 5,
                                root: str | None = None) -> DataFrame:
-    """Running event counts per tile and weekday number, updated after every micro-batch."""
+    """Running event counts per tile and weekday number, updated after every micro-batch.
+
+    The counts are a streaming aggregation whose state lives in the query's
+    checkpoint. In update mode each micro-batch yields the new totals of the
+    keys it touched, which replace those keys in a versioned result table.
+    """
     root = root or job_dir(spark, "stream_tile_weekday_counts", f"{base_dir}|{level}")
     ev = dedup_events(read_stream(spark, base_dir, "located_events"))
     inside = ev.where(F.col("x").isNotNull() & F.col("y").isNotNull() & T.in_valid_area("x", "y"))
-    counts = inside.select(T.tile_of_point("x", "y", level).alias("tile"), weekday_ordinal("vkpv").alias("day"))
+    counts = inside.select(T.tile_of_point("x", "y", level).alias("tile"), weekday_ordinal("vkpv").alias("day")) \
+        .groupBy("tile", "day").agg(F.count("*").alias("n"))
     store = VersionedTable(spark, f"{root}/table")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= store.last_batch():
             return
-        add = batch.groupBy("tile", "day").agg(F.count("*").alias("n"))
         old = store.read()
-        merged = add if old is None else old.unionByName(add).groupBy("tile", "day").agg(F.sum("n").alias("n"))
+        merged = batch if old is None else old.join(batch.select("tile", "day"), ["tile", "day"], "left_anti") \
+            .unionByName(batch)
         store.write(merged, batch_id)
 
-    _run(counts.writeStream.foreachBatch(merge), f"{root}/checkpoint")
+    _run(counts.writeStream.outputMode("update").foreachBatch(merge), f"{root}/checkpoint")
     out = store.read()
     return out if out is not None else spark.createDataFrame([], "tile string, day int, n bigint")
 
@@ -205,8 +211,11 @@ def stream_hourly_tile_counts(spark: SparkSession, base_dir: str, level: int = 5
 
     A row is late when its event_time is more than ``lateness`` before the
     greatest event_time of all rows that arrived strictly before it. Counts
-    are merged per micro-batch into a versioned table; a window is marked
-    ``final`` once the watermark has passed its end.
+    are merged per micro-batch into a versioned table; once the watermark
+    (greatest event_time so far minus ``lateness``) passes a window's end, no
+    kept row can fall in it any more, so it is marked ``final`` and emitted to
+    the ``emitted`` table, once, in a folder named by the batch that closed it.
+    The result is every window so far, closed or still open.
     """
     root = root or job_dir(spark, "stream_hourly_tile_counts", f"{base_dir}|{level}|{lateness}")
     store = VersionedTable(spark, f"{root}/table")
@@ -235,6 +244,12 @@ def stream_hourly_tile_counts(spark: SparkSession, base_dir: str, level: int = 5
         watermark = F.lit(top).cast("timestamp_ntz") - delay if top is not None else F.lit(None)
         merged = merged.withColumn("final", F.coalesce(
             F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= watermark, F.lit(False)))
+        newly = merged.where("final")
+        if old is not None:
+            newly = newly.join(old.where("final").select("window_start", "tile"), ["window_start", "tile"],
+                               "left_anti")
+        newly.select("window_start", "tile", "n").write.mode("overwrite").parquet(
+            f"{root}/emitted/batch={batch_id}")
         store.write(merged, batch_id)
         state.write(spark.createDataFrame([(top,)], "max_event_time timestamp_ntz"), batch_id)
 
