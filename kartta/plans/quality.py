@@ -12,11 +12,14 @@ from kartta.functions.weekday import weekday_ordinal
 from kartta.operators.joins import join_lookup
 from kartta.plans.sql_text import day_sql, in_area_sql
 from kartta.session import job_dir
-from kartta.sources.tables import read_table
-from kartta.sources.versioned import VersionedTable
+from kartta.sources.tables import SCHEMAS, read_table
+from kartta.sources.versioned import BucketedTable
 
 MICROS_PER_DAY = 86_400_000_000.0
 
+# Hash buckets of record_id in the current-state table; a merge rewrites only the buckets it touches.
+CURRENT_STATE_BUCKETS = 64
+
 
 def _events(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "located_events")
@@ -158,18 +161,25 @@ def merge_current(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     return latest_per_record(rows)
 
 
-def current_events_upsert(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
+def current_state_table(spark: SparkSession, root: str, buckets: int = CURRENT_STATE_BUCKETS) -> BucketedTable:
+    """The persistent current-state table of located events under ``root``, bucketed by record_id."""
+    return BucketedTable(spark, root, "record_id", SCHEMAS["located_events"], buckets)
+
+
+def current_events_upsert(spark: SparkSession, base_dir: str, table_dir: str | None = None,
+                          buckets: int = CURRENT_STATE_BUCKETS) -> DataFrame:
     """Merges all located events into the persistent current-state table and returns that table.
 
-    The table lives in ``table_dir`` (by default in the shared work area). Each
-    run writes a new version of the table and then switches a pointer file to
-    it, so a crash mid-write leaves the previous version intact; merging the
-    same rows again gives the same table.
+    The table lives in ``table_dir`` (by default in the shared work area),
+    split into hash buckets of record_id. A merge rewrites only the buckets
+    its rows fall in, into a new version folder, and then commits; a crash
+    mid-write leaves the previous version intact, and merging the same rows
+    again gives the same table.
     """
     root = table_dir or job_dir(spark, "current_events_upsert", base_dir)
-    store = VersionedTable(spark, root)
-    merged = merge_current(store.read(), _events(spark, base_dir))
-    return store.write(merged)
+    store = current_state_table(spark, root, buckets)
+    store.merge(_events(spark, base_dir), merge_current)
+    return store.read()
 
 
 # Reference SQL (DuckDB, over views named after the tables) stating what each job returns.

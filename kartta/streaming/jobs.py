@@ -26,7 +26,7 @@ from kartta.operators.assign import with_nearest
 from kartta.operators.centres import latest_run, load_centre_set
 from kartta.operators.lloyd import Model, assignment_stats
 from kartta.operators.points import FEATURES_4D
-from kartta.plans.quality import delay_days, merge_current
+from kartta.plans.quality import current_state_table, delay_days, merge_current
 from kartta.session import job_dir
 from kartta.sources.tables import SCHEMAS, read_table
 from kartta.sources.versioned import VersionedTable
@@ -136,15 +136,19 @@ def stream_tile_weekday_counts(spark: SparkSession, base_dir: str, level: int =
 
 
 def stream_current_events_upsert(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
-    """Keeps the current-state table (one row per record, latest arrival wins) merged from the stream."""
+    """Keeps the current-state table (one row per record, latest arrival wins) merged from the stream.
+
+    Each micro-batch rewrites only the record_id buckets its rows fall in, so
+    a small batch costs the same however large the table has grown.
+    """
     root = root or job_dir(spark, "stream_current_events_upsert", base_dir)
-    store = VersionedTable(spark, f"{root}/table")
+    store = current_state_table(spark, f"{root}/table")
     ev = read_stream(spark, base_dir, "located_events")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= store.last_batch():
             return
-        store.write(merge_current(store.read(), batch), batch_id)
+        store.merge(batch, merge_current, batch_id)
 
     _run(ev.writeStream.foreachBatch(merge), f"{root}/checkpoint")
     out = store.read()
