@@ -1,4 +1,9 @@
-"""Jobs over raw delivered files: typed point tables and the WGS84 label export."""
+"""Jobs over raw delivered files: typed point tables and the WGS84 label export.
+
+Each job takes the files either as a stored table of lines (``file_name``,
+``line_no``, ``line``) or, in its ``scan_``/``export_`` form, straight from
+text files on disk.
+"""
 
 from __future__ import annotations
 
@@ -10,6 +15,7 @@ from kartta.session import job_dir
 from kartta.sources import point_files, xy_files
 from kartta.sources.sinks import write_csv
 from kartta.sources.tables import read_table
+from kartta.sources.text_files import read_lines
 
 
 def _quarantine(spark: SparkSession, job: str, base_dir: str, out_dir: str | None) -> str:
@@ -23,10 +29,18 @@ def point_file_scan(spark: SparkSession, base_dir: str, out_dir: str | None = No
     rejected files under ``out_dir`` (by default the shared work area).
     """
     lines = read_table(spark, base_dir, "point_csv_lines")
+    return _scan_points(spark, lines, _quarantine(spark, "point_file_scan", base_dir, out_dir))
+
+
+def scan_point_files(spark: SparkSession, paths: str | list[str], out_dir: str | None = None) -> DataFrame:
+    """``point_file_scan`` over raw ``;``-separated files on disk (files, folders or globs)."""
+    key = paths if isinstance(paths, str) else "|".join(paths)
+    return _scan_points(spark, read_lines(spark, paths), _quarantine(spark, "scan_point_files", key, out_dir))
+
+
+def _scan_points(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
     classified = point_files.classify_lines(lines)
-    good = point_files.good_points(classified)
-    root = _quarantine(spark, "point_file_scan", base_dir, out_dir)
-    good.write.mode("overwrite").parquet(f"{root}/points")
+    point_files.good_points(classified).write.mode("overwrite").parquet(f"{root}/points")
     point_files.bad_lines(classified).write.mode("overwrite").parquet(f"{root}/bad_lines")
     point_files.rejected_files(lines).write.mode("overwrite").parquet(f"{root}/rejected_files")
     return spark.read.parquet(f"{root}/points")
@@ -57,8 +71,17 @@ def lonlat_label_export(spark: SparkSession, base_dir: str, out_dir: str | None
     rejected files under ``out_dir``.
     """
     lines = read_table(spark, base_dir, "xy_csv_lines")
+    return _export_lonlat(spark, lines, _quarantine(spark, "lonlat_label_export", base_dir, out_dir))
+
+
+def export_xy_files(spark: SparkSession, paths: str | list[str], out_dir: str | None = None) -> DataFrame:
+    """``lonlat_label_export`` over raw ``x,y[,label]`` files on disk (files, folders or globs)."""
+    key = paths if isinstance(paths, str) else "|".join(paths)
+    return _export_lonlat(spark, read_lines(spark, paths), _quarantine(spark, "export_xy_files", key, out_dir))
+
+
+def _export_lonlat(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
     classified = xy_files.classify_lines(lines)
-    root = _quarantine(spark, "lonlat_label_export", base_dir, out_dir)
     xy_files.bad_lines(classified).write.mode("overwrite").parquet(f"{root}/bad_lines")
     xy_files.rejected_files(lines).write.mode("overwrite").parquet(f"{root}/rejected_files")
     ll = grid_to_lonlat(xy_files.good_rows(classified))

@@ -22,11 +22,11 @@ from kartta.operators.joins import join_lookup
 BOM = "\ufeff"
 
 # Optional sign, digits, optional decimal part after a point or a Finnish comma.
-NUMBER = r"^[+-]?[0-9]+([.,][0-9]+)?$"
+NUMBER = r"^[+-]?[0-9]+([.,][0-9]+)?\z"
 
 
 def _strip_cr(c: Column) -> Column:
-    return F.regexp_replace(c, r"\r$", "")
+    return F.regexp_replace(c, r"\r\z", "")
 
 
 def parse_headers(lines: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from kartta.operators.joins import join_lookup
 
 # A plain decimal number: optional sign, digits with an optional fraction, or a
 # leading-point fraction, and an optional exponent.
-DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def parse_headers(lines: DataFrame) -> DataFrame:
