@@ -8,8 +8,11 @@ never shuffled, and what reaches the driver is bounded by the number of
 centres, not by the data.
 
 Several independent models advance in the same pass: all k of an elbow sweep,
-one model per weekday, or one per stored seed set. A model may be restricted
-to the points of one group, and may use only the first ``dims`` features.
+one model per weekday or per municipality, or one per stored seed set. A
+model may be restricted to the points of one group (an integer group id
+column), and may use only the first ``dims`` features. The points are never
+moved to their group: every task serves all groups, so a group holding a
+third of the rows costs no more per task than any other.
 
 Partial sums are cast to exact decimals before Spark adds them, so the merged
 totals, and therefore the centres, do not depend on the order in which
@@ -95,11 +98,20 @@ def _assign_fn(models: list[Model], n_features: int, has_group: bool):
                 [np.asarray(batch.column(j).to_numpy(zero_copy_only=False), dtype=np.float64)
                  for j in range(n_features)]
             )
-            grp = batch.column(n_features).to_numpy(zero_copy_only=False) if has_group else None
+            if has_group:
+                # One stable sort per batch puts every group's rows together in their
+                # original order, so each group is a slice, however many groups there are.
+                grp = np.asarray(batch.column(n_features).to_numpy(zero_copy_only=False), dtype=np.int64)
+                order = np.argsort(grp, kind="stable")
+                sorted_grp = grp[order]
             out_key, out_cluster, out_n, out_sq = [], [], [], []
             out_sums = [[] for _ in range(n_features)]
             for group, dims, cen, members in blocks:
-                rows = pts if group is None else pts[grp == group]
+                if group is None:
+                    rows = pts
+                else:
+                    lo, hi = np.searchsorted(sorted_grp, [group, group + 1])
+                    rows = pts[order[lo:hi]]
                 n = rows.shape[0]
                 if n == 0:
                     continue

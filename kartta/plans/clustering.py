@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from kartta.functions.projection import lonlat_to_grid
 from kartta.functions.weekday import cyclic_decode
 from kartta.operators.centres import latest_run, load_centre_set, run_ids
+from kartta.operators.joins import join_lookup
 from kartta.operators.library_kmeans import elbow, fit_kmeans, model_centres
 from kartta.operators.lloyd import Model, assignment_stats, run_lloyd
 from kartta.operators.points import FEATURES_2D, FEATURES_4D, clean_features
@@ -189,23 +190,60 @@ def lloyd_until_stable(spark: SparkSession, base_dir: str, k: int = 30, seed: in
     return spark.createDataFrame(rows, "cluster int, x double, y double, sin double, cos double, passes int")
 
 
+def _lloyd_per_group(pts: DataFrame, group: str, k: int, seed: int, passes: int) -> list[tuple]:
+    """Position-only Lloyd fits, one per value of ``group``, all advancing in the same passes.
+
+    Each group is seeded with its first ``k`` points in hash order. The seeds
+    are the only per-group rows gathered on the driver (k per group); there
+    the group values are numbered, and the numbers reach the points through a
+    size-checked broadcast join, so the kernel slices groups by integer id.
+    Returns (group value, cluster, n, x, y) per surviving centre.
+    """
+    spark = pts.sparkSession
+    feats = list(FEATURES_2D)
+    seeds = seed_sample_per_group(pts, group, k, seed).select(group, "rank", *feats).collect()
+    values = sorted({r[group] for r in seeds})
+    number = {v: i for i, v in enumerate(values)}
+    gtype = pts.schema[group].dataType.simpleString()
+    ids = spark.createDataFrame([(v, i) for v, i in number.items()], f"{group} {gtype}, _gid bigint")
+    keyed = join_lookup(pts.select(group, *feats), ids, group)
+    models = [
+        models_from_seeds([r for r in seeds if r[group] == v], feats, key=i, group=i) for v, i in number.items()
+    ]
+    run_lloyd(keyed, models, feats, passes, group="_gid", final_cost=False)
+    return [
+        (values[m.key], int(c), int(n), float(v[0]), float(v[1]))
+        for m in models for c, n, v in zip(m.clusters, m.counts, m.centres)
+    ]
+
+
 def lloyd_per_weekday(spark: SparkSession, base_dir: str, k: int = 5, seed: int = 1,
                       passes: int = LLOYD_PASSES) -> DataFrame:
     """A position-only Lloyd fit per weekday number 0..7, all fitted in the same passes."""
     pts = clean_features(_events(spark, base_dir))
-    feats = list(FEATURES_2D)
-    seeds = seed_sample_per_group(pts, "day", k, seed).select("day", "rank", *feats).collect()
-    models = []
-    for day in sorted({r["day"] for r in seeds}):
-        models.append(models_from_seeds([r for r in seeds if r["day"] == day], feats, key=day, group=day))
-    run_lloyd(pts, models, feats, passes, group="day", final_cost=False)
-    rows = [
-        (int(m.key), int(c), int(n), float(v[0]), float(v[1]))
-        for m in models for c, n, v in zip(m.clusters, m.counts, m.centres)
-    ]
+    rows = _lloyd_per_group(pts, "day", k, seed, passes)
     return spark.createDataFrame(rows, "day int, cluster int, n bigint, x double, y double")
 
 
+def municipality_centres_lloyd(spark: SparkSession, base_dir: str, k: int = 5, seed: int = 1,
+                               passes: int = LLOYD_PASSES) -> DataFrame:
+    """Where events concentrate inside each municipality: a position-only Lloyd fit per municipality.
+
+    Every municipality with clean points gets its own k centres, seeded with
+    its first k points in hash order (all of them when it has fewer) and run
+    for ``passes`` Lloyd passes; all municipalities advance in the same passes
+    over the points, the busiest one included, without moving any point to
+    its municipality. One row per municipality and surviving centre:
+    municipality, cluster (seed rank - 1), n (members in the last pass), x, y.
+    """
+    ev = _events(spark, base_dir)
+    pts = ev.where(F.col("x").isNotNull() & F.col("y").isNotNull()).select(
+        "record_id", "received_at", F.col("x").cast("double").alias("x"), F.col("y").cast("double").alias("y"),
+        "municipality")
+    rows = _lloyd_per_group(pts, "municipality", k, seed, passes)
+    return spark.createDataFrame(rows, "municipality string, cluster int, n bigint, x double, y double")
+
+
 def seed_sample_job(spark: SparkSession, base_dir: str, k: int = 30, seed: int = 1) -> DataFrame:
     """The first k clean points in the seeded hash order: rank, record_id, received_at, x, y, vkpv."""
     pts = clean_features(_events(spark, base_dir))

@@ -127,3 +127,35 @@ def test_resumable_sweep_after_a_stop(spark, sf001, tmp_path):
     assert sorted(map(tuple, again)) == sorted(map(tuple, full))
     straight = {r["k"]: r["value"] for r in clustering.elbow_curve_lloyd(spark, sf001, 2, 7).collect()}
     assert {r["k"]: r["value"] for r in full} == straight
+
+
+DAY_SQL = ("coalesce(list_position(['Maanantai','Tiistai','Keskiviikko','Torstai','Perjantai','Lauantai',"
+           "'Sunnuntai'], vkpv), 0)")
+
+
+@pytest.mark.parametrize("job,group,group_sql", [
+    (clustering.lloyd_per_weekday, "day", DAY_SQL),
+    (clustering.municipality_centres_lloyd, "municipality", "municipality"),
+])
+def test_per_group_lloyd_matches_brute_force(spark, data_root, job, group, group_sql):
+    base = f"{data_root}/odd"
+    rows = duck(base).execute(f"""
+        SELECT record_id, received_at, CAST(x AS DOUBLE), CAST(y AS DOUBLE), {group_sql}
+        FROM located_events WHERE x IS NOT NULL AND y IS NOT NULL""").fetchall()
+    by_group: dict = {}
+    for r in rows:
+        by_group.setdefault(r[4], []).append(r)
+    got: dict = {}
+    for r in job(spark, base).collect():
+        got.setdefault(r[group], []).append(r)
+    assert set(got) == set(by_group)
+    for g, members in by_group.items():
+        pts = np.array([[r[2], r[3]] for r in members])
+        order = sorted(range(len(members)), key=lambda i: (
+            hashlib.md5(f"1:{members[i][0]}".encode()).hexdigest(), members[i][0], members[i][1]))
+        ids, cen, counts, _ = _brute_force(pts, pts[order[:5]], 21)
+        mine = sorted(got[g], key=lambda r: r["cluster"])
+        assert [r["cluster"] for r in mine] == list(ids)
+        assert [r["n"] for r in mine] == list(counts)
+        for r, c in zip(mine, cen):
+            assert (r["x"], r["y"]) == pytest.approx(tuple(c), rel=1e-12)
