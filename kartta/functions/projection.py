@@ -111,9 +111,17 @@ def lonlat_to_grid(df: DataFrame, lon: str = "lon", lat: str = "lat", x: str = "
     return out.drop(t, dl, xi, eta)
 
 
+def plain_decimal(v: Column, decimals: int) -> Column:
+    """``v`` rounded to ``decimals`` places as plain decimal text, without trailing zeros and never
+    in exponent form: 27.0, 24.1234568, 0.00001. NaN gives 'NaN'."""
+    fixed = F.round(v, decimals).cast(f"decimal(38,{decimals})").cast("string")
+    text = F.regexp_replace(F.regexp_replace(fixed, r"0+\z", ""), r"\.\z", ".0")
+    return F.when(F.isnan(v), F.lit("NaN")).otherwise(text)
+
+
 def lonlat_label(lon: str | Column, lat: str | Column, decimals: int = 7) -> Column:
     """'(lon,lat)' with both rounded to ``decimals`` places, the default label of a point."""
     lon_c = F.col(lon) if isinstance(lon, str) else lon
     lat_c = F.col(lat) if isinstance(lat, str) else lat
-    return F.concat(F.lit("("), F.round(lon_c, decimals).cast("string"), F.lit(","),
-                    F.round(lat_c, decimals).cast("string"), F.lit(")"))
+    return F.concat(F.lit("("), plain_decimal(lon_c, decimals), F.lit(","), plain_decimal(lat_c, decimals),
+                    F.lit(")"))

@@ -82,9 +82,10 @@ def test_projection_round_trip_over_the_grid(spark):
 
 
 def test_default_label_rounds_to_seven_places(spark):
-    df = spark.createDataFrame([(24.90896261234, 60.2586155), (27.0, 63.0)], "lon double, lat double")
+    df = spark.createDataFrame([(24.90896261234, 60.2586155), (27.0, 63.0), (0.00001, -0.0000351), (-1e-9, 1e-7),
+                                (float("nan"), 1.0)], "lon double, lat double")
     assert [r[0] for r in df.select(lonlat_label("lon", "lat")).collect()] == [
-        "(24.9089626,60.2586155)", "(27.0,63.0)"]
+        "(24.9089626,60.2586155)", "(27.0,63.0)", "(0.00001,-0.0000351)", "(0.0,0.0000001)", "(NaN,1.0)"]
 
 
 TILE_POINTS = [
