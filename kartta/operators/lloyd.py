@@ -1,7 +1,8 @@
 """Lloyd's k-means over a distributed point table.
 
 One pass is one Spark job. Every task assigns the points of its Arrow batches
-to their nearest centres with NumPy and emits only per-cluster partial sums
+to their nearest centres with NumPy and emits, once at the end of its
+partition, only per-cluster partial sums
 ``(model, cluster, n, sums, squared distance)``; Spark merges those rows in a
 small aggregation and the driver receives one row per centre. The points are
 never shuffled, and what reaches the driver is bounded by the number of
@@ -75,14 +76,17 @@ def _blocks(models: list[Model]) -> list[tuple]:
 
 
 def _assign_fn(models: list[Model], n_features: int, has_group: bool):
-    """Builds the per-batch function for ``mapInArrow``.
+    """Builds the per-partition function for ``mapInArrow``.
 
     For every block of models it fills one (rows x all centres) matrix of
     squared distances, a chunk of rows at a time, summing the per-feature
     squares in feature order, and takes each model's nearest centre from its
     own columns (``argmin`` keeps the first, i.e. lowest, cluster on ties).
-    It is a closure over plain NumPy arrays and imports what it needs itself,
-    so Python workers can run it without importing this package.
+    Counts and sums are kept as running totals over the partition's batches
+    and emitted once at its end: one row per model and cluster with members,
+    however many rows the partition holds. It is a closure over plain NumPy
+    arrays and imports what it needs itself, so Python workers can run it
+    without importing this package.
     """
     blocks = _blocks([m for m in models if m.centres.shape[0] > 0])
     budget = 1 << 21
@@ -91,6 +95,8 @@ def _assign_fn(models: list[Model], n_features: int, has_group: bool):
         import numpy as np
         import pyarrow as pa
 
+        # Running per-partition totals of every model: counts, squared distances, feature sums.
+        totals = {}
         for batch in batches:
             if batch.num_rows == 0:
                 continue
@@ -104,9 +110,7 @@ def _assign_fn(models: list[Model], n_features: int, has_group: bool):
                 grp = np.asarray(batch.column(n_features).to_numpy(zero_copy_only=False), dtype=np.int64)
                 order = np.argsort(grp, kind="stable")
                 sorted_grp = grp[order]
-            out_key, out_cluster, out_n, out_sq = [], [], [], []
-            out_sums = [[] for _ in range(n_features)]
-            for group, dims, cen, members in blocks:
+            for bi, (group, dims, cen, members) in enumerate(blocks):
                 if group is None:
                     rows = pts
                 else:
@@ -137,21 +141,31 @@ def _assign_fn(models: list[Model], n_features: int, has_group: bool):
                         best[i][start:start + m] = d[np.arange(m), a + idx]
                 for i, (key, cl, a, b) in enumerate(members):
                     k = b - a
-                    counts = np.bincount(labels[i], minlength=k)
-                    present = np.nonzero(counts)[0]
-                    out_key.append(np.full(present.shape[0], key, dtype=np.int64))
-                    out_cluster.append(cl[present])
-                    out_n.append(counts[present].astype(np.int64))
-                    out_sq.append(np.bincount(labels[i], weights=best[i], minlength=k)[present])
+                    acc = totals.get((bi, i))
+                    if acc is None:
+                        acc = totals[(bi, i)] = [np.zeros(k, dtype=np.int64), np.zeros(k),
+                                                 np.zeros((n_features, k))]
+                    acc[0] += np.bincount(labels[i], minlength=k)
+                    acc[1] += np.bincount(labels[i], weights=best[i], minlength=k)
                     for j in range(n_features):
-                        out_sums[j].append(np.bincount(labels[i], weights=rows[:, j], minlength=k)[present])
-            if not out_key:
-                continue
+                        acc[2][j] += np.bincount(labels[i], weights=rows[:, j], minlength=k)
+        out_key, out_cluster, out_n, out_sq = [], [], [], []
+        out_sums = [[] for _ in range(n_features)]
+        for (bi, i), (counts, sq, sums) in totals.items():
+            key, cl, _, _ = blocks[bi][3][i]
+            present = np.nonzero(counts)[0]
+            out_key.append(np.full(present.shape[0], key, dtype=np.int64))
+            out_cluster.append(cl[present])
+            out_n.append(counts[present])
+            out_sq.append(sq[present])
+            for j in range(n_features):
+                out_sums[j].append(sums[j][present])
+        if out_key:
             arrays = [
                 pa.array(np.concatenate(out_key)),
                 pa.array(np.concatenate(out_cluster)),
                 pa.array(np.concatenate(out_n)),
-            ] + [pa.array(np.concatenate(s)) for s in out_sums] + [pa.array(np.concatenate(out_sq))]
+            ] + [pa.array(np.concatenate(v)) for v in out_sums] + [pa.array(np.concatenate(out_sq))]
             names = ["model", "cluster", "n"] + [f"s{j}" for j in range(n_features)] + ["sq"]
             yield pa.RecordBatch.from_arrays(arrays, names=names)
 
