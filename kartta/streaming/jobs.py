@@ -28,25 +28,33 @@ from kartta.operators.lloyd import Model, assignment_stats
 from kartta.operators.points import FEATURES_4D
 from kartta.plans.quality import current_state_table, delay_days, merge_current
 from kartta.session import job_dir
-from kartta.sources.tables import SCHEMAS, read_table
+from kartta.sources.tables import SCHEMAS, read_table, table_path
 from kartta.sources.versioned import VersionedTable
 
 # How far behind the newest arrival a re-delivered copy may still turn up.
 DEDUP_DELAY = "1 day"
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is an existing folder, on whatever file system the session uses."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
+
+
 def read_stream(spark: SparkSession, base_dir: str, table: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream of the files of ``table`` under ``base_dir`` (``<table>*.parquet``), a few files per micro-batch.
+    """Stream of the files of ``table`` under ``base_dir``, a few files per micro-batch.
 
-    New deliveries are new files next to the old ones; each micro-batch takes
-    the oldest unseen files.
+    A table stored as a folder (``<table>.parquet/part-*.parquet``) is streamed
+    from that folder; otherwise the table's files are the ``<table>*.parquet``
+    files directly under ``base_dir``. Either way new deliveries are new files,
+    and each micro-batch takes the oldest unseen ones.
     """
-    return (
-        spark.readStream.schema(SCHEMAS[table])
-        .option("pathGlobFilter", f"{table}*.parquet")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(base_dir)
-    )
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
+    folder = table_path(base_dir, table)
+    if _is_folder(spark, folder):
+        return reader.parquet(folder)
+    return reader.option("pathGlobFilter", f"{table}*.parquet").parquet(base_dir)
 
 
 def dedup_events(stream: DataFrame) -> DataFrame:
