@@ -16,6 +16,7 @@ so a replayed batch after a restart changes nothing.
 from __future__ import annotations
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -222,54 +223,72 @@ def stream_hourly_tile_counts(spark: SparkSession, base_dir: str, level: int = 5
     """Event-time hourly counts per tile, dropping rows that arrive behind a two-day watermark.
 
     A row is late when its event_time is more than ``lateness`` before the
-    greatest event_time of all rows that arrived strictly before it. Counts
-    are merged per micro-batch into a versioned table; once the watermark
-    (greatest event_time so far minus ``lateness``) passes a window's end, no
-    kept row can fall in it any more, so it is marked ``final`` and emitted to
-    the ``emitted`` table, once, in a folder named by the batch that closed it.
-    The result is every window so far, closed or still open.
+    greatest event_time of all rows that arrived strictly before it. Once the
+    watermark (greatest event_time so far minus ``lateness``) passes a
+    window's end, no kept row can fall in it any more: the window is closed
+    and written, once, to the ``emitted`` table in a folder named by the batch
+    that closed it. Only open windows stay in the live table that each
+    micro-batch rewrites, so the work per batch does not grow with the
+    stream's history.
+
+    Each batch first writes its closed windows and the new watermark state,
+    and commits the open windows last. A batch replayed after a crash starts
+    from the state of the batch before it (never from its own half-finished
+    state) and overwrites its own emitted folder, so the result is the same
+    as without the crash. The result is every window so far, closed or open.
     """
     root = root or job_dir(spark, "stream_hourly_tile_counts", f"{base_dir}|{level}|{lateness}")
     store = VersionedTable(spark, f"{root}/table")
     state = VersionedTable(spark, f"{root}/watermark")
     ev = dedup_events(read_stream(spark, base_dir, "located_events"))
     delay = F.expr(f"INTERVAL {lateness}")
+    columns = ["window_start", "tile", "n"]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= store.last_batch():
             return
-        old_state = state.read()
+        old_state = state.read_before(batch_id)
         carried = None if old_state is None else old_state.first()["max_event_time"]
-        rows = batch.where(F.col("event_time").isNotNull())
-        prev = _previous_max(rows, carried)
-        kept = rows.join(prev, "received_at", "left").where(
-            F.col("prev_max").isNull() | (F.col("event_time") >= F.col("prev_max") - delay)
-        )
-        inside = kept.where(F.col("x").isNotNull() & F.col("y").isNotNull() & T.in_valid_area("x", "y"))
-        add = inside.groupBy(F.date_trunc("hour", "event_time").alias("window_start"),
-                             T.tile_of_point("x", "y", level).alias("tile")).agg(F.count("*").alias("n"))
-        new_max = rows.agg(F.max("event_time")).first()[0]
-        top = max([t for t in (carried, new_max) if t is not None], default=None)
-        old = store.read()
-        merged = add if old is None else old.select("window_start", "tile", "n").unionByName(add).groupBy(
-            "window_start", "tile").agg(F.sum("n").alias("n"))
-        watermark = F.lit(top).cast("timestamp_ntz") - delay if top is not None else F.lit(None)
-        merged = merged.withColumn("final", F.coalesce(
-            F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= watermark, F.lit(False)))
-        newly = merged.where("final")
-        if old is not None:
-            newly = newly.join(old.where("final").select("window_start", "tile"), ["window_start", "tile"],
-                               "left_anti")
-        newly.select("window_start", "tile", "n").write.mode("overwrite").parquet(
-            f"{root}/emitted/batch={batch_id}")
-        store.write(merged, batch_id)
-        state.write(spark.createDataFrame([(top,)], "max_event_time timestamp_ntz"), batch_id)
+        rows = batch.where(F.col("event_time").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            prev = _previous_max(rows, carried)
+            kept = rows.join(prev, "received_at", "left").where(
+                F.col("prev_max").isNull() | (F.col("event_time") >= F.col("prev_max") - delay)
+            )
+            inside = kept.where(F.col("x").isNotNull() & F.col("y").isNotNull() & T.in_valid_area("x", "y"))
+            add = inside.groupBy(F.date_trunc("hour", "event_time").alias("window_start"),
+                                 T.tile_of_point("x", "y", level).alias("tile")).agg(F.count("*").alias("n"))
+            new_max = rows.agg(F.max("event_time")).first()[0]
+            top = max([t for t in (carried, new_max) if t is not None], default=None)
+            old = store.read()
+            merged = add if old is None else old.select(*columns).unionByName(add).groupBy(
+                "window_start", "tile").agg(F.sum("n").alias("n"))
+            watermark = F.lit(top).cast("timestamp_ntz") - delay if top is not None else F.lit(None)
+            closed = F.coalesce(F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= watermark, F.lit(False))
+            merged = merged.withColumn("_closed", closed).persist(StorageLevel.MEMORY_AND_DISK)
+            merged.where("_closed").select(*columns).write.mode("overwrite").parquet(
+                f"{root}/emitted/batch={batch_id}")
+            state.write(spark.createDataFrame([(top,)], "max_event_time timestamp_ntz"), batch_id)
+            store.write(merged.where(~F.col("_closed")).select(*columns), batch_id)
+            merged.unpersist()
+        finally:
+            rows.unpersist()
 
     _run(ev.writeStream.foreachBatch(merge), f"{root}/checkpoint")
-    out = store.read()
-    if out is None:
-        return spark.createDataFrame([], "window_start timestamp_ntz, tile string, n bigint")
-    return out.select("window_start", "tile", "n")
+    schema = "window_start timestamp_ntz, tile string, n bigint"
+    open_windows = store.read()
+    parts = [] if open_windows is None else [open_windows.select(*columns)]
+    try:
+        parts.append(spark.read.schema(schema + ", batch bigint").parquet(f"{root}/emitted").select(*columns))
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+    if not parts:
+        return spark.createDataFrame([], schema)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def stream_kmeans_update(spark: SparkSession, base_dir: str, run_id: int | None = None,
