@@ -129,16 +129,24 @@ def _sweep_models(pts: DataFrame, ks: list[int], seed: int, feats: list[str]) ->
 
 
 def elbow_curve_lloyd(spark: SparkSession, base_dir: str, k_min: int = 2, k_max: int = 60, seed: int = 1,
-                      passes: int = LLOYD_PASSES, out_dir: str | None = None) -> DataFrame:
+                      passes: int = LLOYD_PASSES, features: tuple[str, ...] = FEATURES_4D,
+                      out_dir: str | None = None) -> DataFrame:
     """Lloyd cost for every k in k_min..k_max, all k advancing together in each pass over the points."""
     pts = clean_features(_events(spark, base_dir))
-    feats = list(FEATURES_4D)
+    feats = list(features)
     models = run_lloyd(pts, _sweep_models(pts, list(range(k_min, k_max + 1)), seed, feats), feats, passes)
     report = _elbow_frame(spark, [(m.key, m.cost) for m in models])
-    write_csv(report, _out(spark, "elbow_curve_lloyd", base_dir, out_dir), ["k", "value"], single_file=True)
+    job = "elbow_curve_lloyd" if len(features) == 4 else "elbow_curve_lloyd_2d"
+    write_csv(report, _out(spark, job, base_dir, out_dir), ["k", "value"], single_file=True)
     return report
 
 
+def elbow_curve_lloyd_2d(spark: SparkSession, base_dir: str, k_min: int = 2, k_max: int = 60, seed: int = 1,
+                         passes: int = LLOYD_PASSES, out_dir: str | None = None) -> DataFrame:
+    """The position-only Lloyd cost curve: same seeds and passes, squared distances on x, y only."""
+    return elbow_curve_lloyd(spark, base_dir, k_min, k_max, seed, passes, FEATURES_2D, out_dir)
+
+
 def elbow_curve_lloyd_resumable(spark: SparkSession, base_dir: str, k_min: int = 2, k_max: int = 60,
                                 seed: int = 1, passes: int = LLOYD_PASSES, state_dir: str | None = None,
                                 stop_after: int | None = None) -> DataFrame:

@@ -97,6 +97,13 @@ def test_fused_sweep_equals_single_fits(spark, sf001):
         assert curve[k] == pytest.approx(_brute_force(feats, seeds[:k], 21)[3], rel=1e-9)
 
 
+def test_position_only_sweep_equals_single_fits(spark, sf001):
+    curve = {r["k"]: r["value"] for r in clustering.elbow_curve_lloyd_2d(spark, sf001, 2, 8).collect()}
+    feats, seeds = _hash_seeded_points(sf001, 8)
+    for k in range(2, 9):
+        assert curve[k] == pytest.approx(_brute_force(feats[:, :2], seeds[:k, :2], 21)[3], rel=1e-9)
+
+
 def test_until_stable_reports_passes(spark, sf001):
     rows = clustering.lloyd_until_stable(spark, sf001, k=5, cap=300).collect()
     passes = {r["passes"] for r in rows}
