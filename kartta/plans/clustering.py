@@ -72,8 +72,8 @@ def elbow_curve_library(spark: SparkSession, base_dir: str, k_min: int = 2, k_ma
                         parallelism: int | None = None) -> DataFrame:
     """Library k-means cost for every k in k_min..k_max; one row per k (k, value)."""
     pts = clean_features(_events(spark, base_dir))
-    curve = elbow(pts, list(features), list(range(k_min, k_max + 1)), seed, parallelism=parallelism)
-    report = _elbow_frame(spark, curve)
+    fits = elbow(pts, list(features), list(range(k_min, k_max + 1)), seed, parallelism=parallelism)
+    report = _elbow_frame(spark, [(k, cost) for k, cost, _ in fits])
     job = "elbow_curve_library" if len(features) == 4 else "elbow_curve_library_2d"
     write_csv(report, _out(spark, job, base_dir, out_dir), ["k", "value"], single_file=True)
     return report

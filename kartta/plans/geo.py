@@ -189,8 +189,15 @@ def approx_distinct_tiles(spark: SparkSession, base_dir: str, rsd: float = 0.01)
     return tiles.groupBy("day").agg(F.approx_count_distinct("tile", rsd).alias("tiles"))
 
 
-def approx_coordinate_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 10000) -> DataFrame:
-    """Approximate 10th, 50th and 90th percentiles of easting and northing per municipality."""
+def approx_coordinate_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 1000) -> DataFrame:
+    """Approximate 10th, 50th and 90th percentiles of easting and northing per municipality.
+
+    Each value is a stored value whose rank is within n/``accuracy`` of the
+    exact quantile rank (0.1 % of n by default). The per-municipality sketches
+    are merged map-side, so a municipality holding a large share of the rows
+    costs no more than any other, and each sketch stays at about ``accuracy``
+    entries however many rows it summarises.
+    """
     ev = read_table(spark, base_dir, "located_events").where(F.col("x").isNotNull() & F.col("y").isNotNull())
     qs = [0.1, 0.5, 0.9]
     agg = ev.groupBy("municipality").agg(
