@@ -139,3 +139,16 @@ SELECT CAST(c.cluster AS INTEGER) AS cluster, coalesce(a.n, 0) AS n, coalesce(a.
        {level_name_sql(full_tile_sql('c.cx', 'c.cy'), 7)} AS tile
 FROM cen c LEFT JOIN agg a ON a.cluster = c.cluster
 """
+
+CENTRE_SET_DRIFT_SQL = """
+WITH recent AS (SELECT DISTINCT run_id, created_at FROM centre_sets WHERE run_kind = 'lloyd_xy_day'
+                ORDER BY created_at DESC, run_id DESC LIMIT 2),
+pick AS (SELECT (SELECT run_id FROM recent ORDER BY created_at DESC, run_id DESC LIMIT 1) AS b,
+                (SELECT run_id FROM recent ORDER BY created_at, run_id LIMIT 1) AS a),
+ra AS (SELECT cluster AS cluster_a, x, y FROM centre_sets, pick WHERE run_id = pick.a),
+rb AS (SELECT cluster AS cluster_b, x AS b_x, y AS b_y FROM centre_sets, pick WHERE run_id = pick.b),
+pairs AS (SELECT cluster_a, cluster_b, (x - b_x) * (x - b_x) + (y - b_y) * (y - b_y) AS sq FROM ra, rb)
+SELECT CAST(cluster_a AS INTEGER) AS cluster_a, CAST(arg_min(cluster_b, (sq, cluster_b)) AS INTEGER) AS cluster_b,
+       sqrt(min(sq)) AS distance
+FROM pairs GROUP BY cluster_a
+"""

@@ -89,3 +89,21 @@ def _export_lonlat(spark: SparkSession, lines: DataFrame, root: str) -> DataFram
                     F.coalesce(F.col("label"), lonlat_label("longitude", "latitude")).alias("label"))
     write_csv(out.select("longitude", "latitude", "label"), f"{root}/export", ["LONGITUDE", "LATITUDE", "LABEL"])
     return out
+
+
+# Reference SQL (DuckDB, over views named after the tables) stating what a job returns.
+
+XY_FILE_SCAN_SQL = """
+WITH accepted AS (
+  SELECT file_name FROM xy_csv_lines
+  WHERE line_no = 1 AND lower(trim(split_part(line, ',', 1))) = 'x' AND lower(trim(split_part(line, ',', 2))) = 'y'),
+fields AS (
+  SELECT l.file_name, l.line_no, string_split(trim(l.line), ',') AS f
+  FROM xy_csv_lines l JOIN accepted USING (file_name) WHERE l.line_no > 1)
+SELECT file_name, line_no, CAST(trim(f[1]) AS DOUBLE) AS x, CAST(trim(f[2]) AS DOUBLE) AS y,
+       nullif(trim(f[3]), '') AS label
+FROM fields
+WHERE len(f) >= 2
+  AND regexp_full_match(trim(f[1]), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
+  AND regexp_full_match(trim(f[2]), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
+"""

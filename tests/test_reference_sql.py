@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from kartta.plans import assignment, clustering, features, geo, quality
+from kartta.plans import assignment, clustering, features, files, geo, quality
 from tests.conftest import assert_same_rows, duck
 
 CASES = [
@@ -14,6 +14,7 @@ CASES = [
     (features.weekday_ordinal_job, features.WEEKDAY_ORDINAL_SQL),
     (features.weekday_cyclic_encode, features.WEEKDAY_CYCLIC_ENCODE_SQL),
     (features.feature_vectors, features.FEATURE_VECTORS_SQL),
+    (features.feature_preview, features.FEATURE_PREVIEW_SQL),
     (features.municipality_typical_weekday, features.MUNICIPALITY_TYPICAL_WEEKDAY_SQL),
     (features.municipality_weekday_profile, features.MUNICIPALITY_WEEKDAY_PROFILE_SQL),
     (quality.coordinate_quality_report, quality.COORDINATE_QUALITY_REPORT_SQL),
@@ -36,6 +37,8 @@ CASES = [
     (assignment.nearest_sq_distance, assignment.NEAREST_SQ_DISTANCE_SQL),
     (assignment.centre_distances, assignment.CENTRE_DISTANCES_SQL),
     (assignment.centre_set_summary, assignment.CENTRE_SET_SUMMARY_SQL),
+    (assignment.centre_set_drift, assignment.CENTRE_SET_DRIFT_SQL),
+    (files.xy_file_scan, files.XY_FILE_SCAN_SQL),
     (clustering.seed_sample_job, clustering.SEED_SAMPLE_SQL),
     (clustering.clustering_cost_given, clustering.CLUSTERING_COST_GIVEN_SQL),
     (clustering.cluster_feature_means, clustering.CLUSTER_FEATURE_MEANS_SQL),
