@@ -166,3 +166,19 @@ def test_per_group_lloyd_matches_brute_force(spark, data_root, job, group, group
         assert [r["n"] for r in mine] == list(counts)
         for r, c in zip(mine, cen):
             assert (r["x"], r["y"]) == pytest.approx(tuple(c), rel=1e-12)
+
+
+def test_driver_and_shuffled_merges_give_identical_totals(spark, sf001, monkeypatch):
+    import kartta.operators.lloyd as lloyd
+    from kartta.operators.points import FEATURES_4D, clean_features
+    from kartta.sources.tables import read_table
+
+    pts = clean_features(read_table(spark, sf001, "located_events")).repartition(5)
+    feats, seeds = _hash_seeded_points(sf001, 12)
+    models = [Model(key=k, clusters=np.arange(k), centres=seeds[:k]) for k in (3, 7, 12)]
+    monkeypatch.setattr(lloyd, "DIRECT_MERGE_ROWS", 10**9)
+    direct = lloyd.assignment_stats(pts, models, list(FEATURES_4D))
+    monkeypatch.setattr(lloyd, "DIRECT_MERGE_ROWS", 0)
+    shuffled = lloyd.assignment_stats(pts, models, list(FEATURES_4D))
+    assert direct == shuffled
+    assert sum(n for _, n, _, _ in direct[12]) == len(feats)
