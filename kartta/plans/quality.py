@@ -178,8 +178,7 @@ def current_events_upsert(spark: SparkSession, base_dir: str, table_dir: str | N
     """
     root = table_dir or job_dir(spark, "current_events_upsert", base_dir)
     store = current_state_table(spark, root, buckets)
-    store.merge(_events(spark, base_dir), merge_current)
-    return store.read()
+    return store.merge(_events(spark, base_dir), merge_current)
 
 
 # Reference SQL (DuckDB, over views named after the tables) stating what each job returns.
