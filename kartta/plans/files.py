@@ -39,10 +39,29 @@ def scan_point_files(spark: SparkSession, paths: str | list[str], out_dir: str |
 
 
 def _scan_points(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
-    classified = point_files.classify_lines(lines)
-    point_files.good_points(classified).write.mode("overwrite").parquet(f"{root}/points")
-    point_files.bad_lines(classified).write.mode("overwrite").parquet(f"{root}/bad_lines")
-    point_files.rejected_files(lines).write.mode("overwrite").parquet(f"{root}/rejected_files")
+    """Parses the files' headers once, then classifies every line in one pass.
+
+    The headers (one row per file) are stored first and joined back from the
+    stored copy. All data lines are written once, partitioned by status, and
+    the typed point table and the quarantine of bad lines are cut from that
+    table, so the raw lines are read twice in all, whatever is written.
+    """
+    point_files.parse_headers(lines).write.mode("overwrite").parquet(f"{root}/headers")
+    headers = spark.read.parquet(f"{root}/headers")
+    point_files.rejected_files(lines, headers).write.mode("overwrite").parquet(f"{root}/rejected_files")
+    classified = point_files.classify_lines(lines, headers)
+    good = F.col("status") == F.lit("good")
+    staged = classified.select(
+        "file_name", "line_no", "status", "reason",
+        F.when(F.col("status") == F.lit("bad"), F.col("text")).alias("line"),
+        *[F.when(good, c).alias(n) for n, c in point_files.typed_columns().items()],
+    )
+    staged.write.mode("overwrite").partitionBy("status").parquet(f"{root}/lines")
+    by_status = spark.read.parquet(f"{root}/lines")
+    by_status.where(F.col("status") == "bad").select("file_name", "line_no", "line", "reason").write.mode(
+        "overwrite").parquet(f"{root}/bad_lines")
+    by_status.where(F.col("status") == "good").select("file_name", "line_no", "x", "y", "vkpv").write.mode(
+        "overwrite").parquet(f"{root}/points")
     return spark.read.parquet(f"{root}/points")
 
 

@@ -50,14 +50,15 @@ def parse_headers(lines: DataFrame) -> DataFrame:
     ).withColumn("accepted", F.col("x_pos").isNotNull() & F.col("y_pos").isNotNull())
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Every data line of every file with its header facts and a status.
 
     status is ``good``, ``skipped`` (blank or a repeated header), ``bad`` (too
     few fields or a non-numeric coordinate) or ``rejected`` (its file's header
-    lacks X or Y). ``reason`` says why a line is bad.
+    lacks X or Y). ``reason`` says why a line is bad. ``headers`` may be the
+    already parsed headers (``parse_headers``), so that they are read once.
     """
-    headers = parse_headers(lines)
+    headers = parse_headers(lines) if headers is None else headers
     data = lines.where(F.col("line_no") > 1).select(
         "file_name", "line_no", _strip_cr(F.col("line")).alias("text")
     )
@@ -98,17 +99,16 @@ def _unquote(v: Column) -> Column:
                   F.substring(v, F.lit(2), F.length(v) - F.lit(2))).otherwise(v)
 
 
+def typed_columns() -> dict[str, Column]:
+    """x, y (doubles, null when empty) and vkpv (one pair of double quotes removed) of a classified line."""
+    vk = F.when(F.col("vkpv_pos").isNotNull(), F.get(F.col("_fields"), F.col("vkpv_pos") - F.lit(1)))
+    return {"x": _to_number(F.col("_x")), "y": _to_number(F.col("_y")), "vkpv": _unquote(vk)}
+
+
 def good_points(classified: DataFrame) -> DataFrame:
     """Typed rows of the good lines: file_name, line_no, x, y, vkpv."""
     good = classified.where(F.col("status") == F.lit("good"))
-    vk = F.when(F.col("vkpv_pos").isNotNull(), F.get(F.col("_fields"), F.col("vkpv_pos") - F.lit(1)))
-    return good.withColumn("_vkpv_raw", vk).select(
-        "file_name",
-        "line_no",
-        _to_number(F.col("_x")).alias("x"),
-        _to_number(F.col("_y")).alias("y"),
-        _unquote(F.col("_vkpv_raw")).alias("vkpv"),
-    )
+    return good.select("file_name", "line_no", *[c.alias(n) for n, c in typed_columns().items()])
 
 
 def bad_lines(classified: DataFrame) -> DataFrame:
@@ -118,9 +118,10 @@ def bad_lines(classified: DataFrame) -> DataFrame:
     )
 
 
-def rejected_files(lines: DataFrame) -> DataFrame:
+def rejected_files(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Files whose header lacks X or Y, with the header text."""
-    return parse_headers(lines).where(~F.col("accepted")).select("file_name", "header")
+    headers = parse_headers(lines) if headers is None else headers
+    return headers.where(~F.col("accepted")).select("file_name", "header")
 
 
 def header_report(lines: DataFrame) -> DataFrame:

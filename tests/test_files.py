@@ -96,3 +96,19 @@ def test_label_export_writes_csv(spark, sf001, tmp_path):
     written = spark.read.option("header", True).csv(str(tmp_path / "export"))
     assert written.columns == ["LONGITUDE", "LATITUDE", "LABEL"]
     assert written.count() == len(out)
+
+
+def test_point_scan_writes_what_the_classification_says(spark, data_root, tmp_path):
+    from kartta.plans import files
+    from kartta.sources.tables import read_table
+    from tests.conftest import assert_same_rows
+
+    base = f"{data_root}/odd"
+    lines = read_table(spark, base, "point_csv_lines")
+    out = str(tmp_path / "scan")
+    got = files.point_file_scan(spark, base, out_dir=out).collect()
+    classified = point_files.classify_lines(lines)
+    assert_same_rows(got, point_files.good_points(classified).collect())
+    assert_same_rows(spark.read.parquet(f"{out}/bad_lines").collect(), point_files.bad_lines(classified).collect())
+    assert_same_rows(spark.read.parquet(f"{out}/rejected_files").collect(),
+                     point_files.rejected_files(lines).collect())
