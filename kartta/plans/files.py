@@ -76,11 +76,31 @@ def xy_file_scan(spark: SparkSession, base_dir: str, out_dir: str | None = None)
     Rejected files and quarantined lines are written under ``out_dir``.
     """
     lines = read_table(spark, base_dir, "xy_csv_lines")
-    classified = xy_files.classify_lines(lines)
-    root = _quarantine(spark, "xy_file_scan", base_dir, out_dir)
-    xy_files.bad_lines(classified).write.mode("overwrite").parquet(f"{root}/bad_lines")
-    xy_files.rejected_files(lines).write.mode("overwrite").parquet(f"{root}/rejected_files")
-    return xy_files.good_rows(classified)
+    return _stage_xy(spark, lines, _quarantine(spark, "xy_file_scan", base_dir, out_dir))
+
+
+def _stage_xy(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
+    """Parses the headers once and classifies every line in one pass; returns the typed good rows.
+
+    Headers, rejected files, all data lines partitioned by status, and the
+    quarantine of bad lines are written under ``root``; the raw lines are
+    read twice in all.
+    """
+    xy_files.parse_headers(lines).write.mode("overwrite").parquet(f"{root}/headers")
+    headers = spark.read.parquet(f"{root}/headers")
+    xy_files.rejected_files(lines, headers).write.mode("overwrite").parquet(f"{root}/rejected_files")
+    classified = xy_files.classify_lines(lines, headers)
+    good = F.col("status") == F.lit("good")
+    staged = classified.select(
+        "file_name", "line_no", "status", "reason",
+        F.when(F.col("status") == F.lit("bad"), F.col("line")).alias("line"),
+        *[F.when(good, c).alias(n) for n, c in xy_files.typed_columns().items()],
+    )
+    staged.write.mode("overwrite").partitionBy("status").parquet(f"{root}/lines")
+    by_status = spark.read.parquet(f"{root}/lines")
+    by_status.where(F.col("status") == "bad").select("file_name", "line_no", "line", "reason").write.mode(
+        "overwrite").parquet(f"{root}/bad_lines")
+    return by_status.where(good).select("file_name", "line_no", "x", "y", "label")
 
 
 def lonlat_label_export(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -100,10 +120,7 @@ def export_xy_files(spark: SparkSession, paths: str | list[str], out_dir: str |
 
 
 def _export_lonlat(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
-    classified = xy_files.classify_lines(lines)
-    xy_files.bad_lines(classified).write.mode("overwrite").parquet(f"{root}/bad_lines")
-    xy_files.rejected_files(lines).write.mode("overwrite").parquet(f"{root}/rejected_files")
-    ll = grid_to_lonlat(xy_files.good_rows(classified))
+    ll = grid_to_lonlat(_stage_xy(spark, lines, root))
     out = ll.select("file_name", "line_no", "longitude", "latitude",
                     F.coalesce(F.col("label"), lonlat_label("longitude", "latitude")).alias("label"))
     write_csv(out.select("longitude", "latitude", "label"), f"{root}/export", ["LONGITUDE", "LATITUDE", "LABEL"])

@@ -29,9 +29,12 @@ def parse_headers(lines: DataFrame) -> DataFrame:
     return head.withColumn("accepted", ok)
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """Every data line of an accepted file with status ``good``, ``skipped`` or ``bad``."""
-    headers = parse_headers(lines).where(F.col("accepted")).select("file_name")
+def classify_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+    """Every data line of an accepted file with status ``good``, ``skipped`` or ``bad``.
+
+    ``headers`` may be the already parsed headers (``parse_headers``), so that they are read once.
+    """
+    headers = (parse_headers(lines) if headers is None else headers).where(F.col("accepted")).select("file_name")
     data = lines.where(F.col("line_no") > 1)
     joined = join_lookup(data, headers, "file_name", how="left_semi")
     fields = F.split(F.trim(F.col("line")), ",", -1)
@@ -59,16 +62,17 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return out.withColumns({"status": status, "reason": reason})
 
 
+def typed_columns() -> dict[str, Column]:
+    """x, y as doubles and label (trimmed third field, null when absent or empty) of a classified line."""
+    label = F.trim(F.get(F.col("_fields"), 2))
+    return {"x": F.col("_x").cast("double"), "y": F.col("_y").cast("double"),
+            "label": F.when(label != F.lit(""), label)}
+
+
 def good_rows(classified: DataFrame) -> DataFrame:
     """file_name, line_no, x, y and label (trimmed third field, null when absent or empty)."""
-    label = F.trim(F.get(F.col("_fields"), 2))
     return classified.where(F.col("status") == F.lit("good")).select(
-        "file_name",
-        "line_no",
-        F.col("_x").cast("double").alias("x"),
-        F.col("_y").cast("double").alias("y"),
-        F.when(label != F.lit(""), label).alias("label"),
-    )
+        "file_name", "line_no", *[c.alias(n) for n, c in typed_columns().items()])
 
 
 def bad_lines(classified: DataFrame) -> DataFrame:
@@ -76,6 +80,7 @@ def bad_lines(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("status") == F.lit("bad")).select("file_name", "line_no", "line", "reason")
 
 
-def rejected_files(lines: DataFrame) -> DataFrame:
+def rejected_files(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Files whose header does not start with x, y."""
-    return parse_headers(lines).where(~F.col("accepted")).select("file_name", "header")
+    headers = parse_headers(lines) if headers is None else headers
+    return headers.where(~F.col("accepted")).select("file_name", "header")
