@@ -315,7 +315,8 @@ def clustering_cost_given(spark: SparkSession, base_dir: str) -> DataFrame:
     models = [_model_of_run(sets, rid) for rid in ids]
     pts = clean_features(_events(spark, base_dir))
     stats = assignment_stats(pts, models, list(FEATURES_4D))
-    n_points = pts.count()
+    # Every set sees every clean point, so any set's member counts add up to the points: no extra pass.
+    n_points = sum(n for _, n, _, _ in next(iter(stats.values()), []))
     rows = []
     for rid in ids:
         st = stats.get(rid, [])
