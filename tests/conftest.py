@@ -38,6 +38,7 @@ def spark() -> SparkSession:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "8g")
+        .config("spark.sql.codegen.hugeMethodLimit", "8000")
     )
     session = builder.getOrCreate()
     if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getConf().get(
