@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from kartta.plans.quality import CURRENT_EVENTS_UPSERT_SQL, current_state_table, merge_current
@@ -66,3 +67,13 @@ def test_uncommitted_version_is_invisible(spark, tmp_path):
     assert table.version() == 0 and table.read().count() == 3
     table.write(spark.range(5), batch_id=1)
     assert table.version() == 1 and table.read().count() == 5 and table.last_batch() == 1
+
+
+def test_a_table_keeps_its_bucket_count(spark, tmp_path):
+    root = str(tmp_path / "t")
+    schema = SCHEMAS["located_events"]
+    current_state_table(spark, root, buckets=8).merge(spark.createDataFrame([_row(1, 1, 1, 1)], schema), merge_current)
+    with pytest.raises(ValueError):
+        current_state_table(spark, root, buckets=16).merge(spark.createDataFrame([_row(2, 1, 2, 2)], schema),
+                                                           merge_current)
+    assert current_state_table(spark, root, buckets=8).read().count() == 1
