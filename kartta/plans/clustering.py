@@ -1,9 +1,9 @@
 """Clustering jobs over the located events: where, and on which weekday, events concentrate.
 
 Every job reads the stored tables from ``base_dir`` and returns a DataFrame.
-Jobs that the project delivers as files also write them (CSV with the
-project's headers) under the session's shared work folder, or under
-``out_dir`` when one is given.
+Jobs whose results are reports (centre lists, cost curves) also write them
+as CSV with their report headers (X,Y,Day; k,value) under the session's
+shared work folder, or under ``out_dir`` when one is given.
 """
 
 from __future__ import annotations
