@@ -29,7 +29,12 @@ def work_root(spark: SparkSession) -> str:
     return _local_root[app]
 
 
+# Version of the on-disk layout of job state (tables, commit logs, manifests). State
+# written under another layout version lives in another folder and is never read.
+STATE_LAYOUT = 2
+
+
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """Stable folder for one job over one input: a restart finds its earlier state there."""
     tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
-    return f"{work_root(spark)}/kartta/{job}/{tag}"
+    return f"{work_root(spark)}/kartta/layout{STATE_LAYOUT}/{job}/{tag}"
