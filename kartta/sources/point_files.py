@@ -131,7 +131,7 @@ def header_report(lines: DataFrame) -> DataFrame:
     """
     headers = parse_headers(lines)
     counts = (
-        classify_lines(lines)
+        classify_lines(lines, headers)
         .groupBy("file_name")
         .agg(
             F.count_if(F.col("status") == "good").alias("good"),
