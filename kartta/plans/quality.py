@@ -18,6 +18,8 @@ from kartta.sources.versioned import BucketedTable
 MICROS_PER_DAY = 86_400_000_000.0
 
 # Hash buckets of record_id in the current-state table; a merge rewrites only the buckets it touches.
+# For a large table choose about one bucket per gigabyte of current rows; a table keeps the count it
+# was created with.
 CURRENT_STATE_BUCKETS = 64
 
 
