@@ -57,7 +57,7 @@ def _scan_points(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
         *[F.when(good, c).alias(n) for n, c in point_files.typed_columns().items()],
     )
     staged.write.mode("overwrite").partitionBy("status").parquet(f"{root}/lines")
-    by_status = spark.read.parquet(f"{root}/lines")
+    by_status = spark.read.schema(staged.schema).parquet(f"{root}/lines")
     by_status.where(F.col("status") == "bad").select("file_name", "line_no", "line", "reason").write.mode(
         "overwrite").parquet(f"{root}/bad_lines")
     by_status.where(F.col("status") == "good").select("file_name", "line_no", "x", "y", "vkpv").write.mode(
@@ -97,7 +97,7 @@ def _stage_xy(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
         *[F.when(good, c).alias(n) for n, c in xy_files.typed_columns().items()],
     )
     staged.write.mode("overwrite").partitionBy("status").parquet(f"{root}/lines")
-    by_status = spark.read.parquet(f"{root}/lines")
+    by_status = spark.read.schema(staged.schema).parquet(f"{root}/lines")
     by_status.where(F.col("status") == "bad").select("file_name", "line_no", "line", "reason").write.mode(
         "overwrite").parquet(f"{root}/bad_lines")
     return by_status.where(good).select("file_name", "line_no", "x", "y", "label")

@@ -112,3 +112,13 @@ def test_point_scan_writes_what_the_classification_says(spark, data_root, tmp_pa
     assert_same_rows(spark.read.parquet(f"{out}/bad_lines").collect(), point_files.bad_lines(classified).collect())
     assert_same_rows(spark.read.parquet(f"{out}/rejected_files").collect(),
                      point_files.rejected_files(lines).collect())
+
+
+def test_files_with_headers_only_give_empty_tables(spark, tmp_path):
+    from kartta.plans import files
+
+    # Made-up files that hold a header line and nothing else.
+    point_lines = spark.createDataFrame([("a.csv", 1, "X;Y;Vkpv")], "file_name string, line_no int, line string")
+    assert files._scan_points(spark, point_lines, str(tmp_path / "points")).count() == 0
+    xy_lines = spark.createDataFrame([("b.csv", 1, "x,y")], "file_name string, line_no int, line string")
+    assert files._stage_xy(spark, xy_lines, str(tmp_path / "xy")).count() == 0
