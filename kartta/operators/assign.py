@@ -13,10 +13,6 @@ from pyspark.sql import functions as F
 
 from kartta.operators.centres import CentreSet
 
-# Up to this many centres the nearest one is found with an unrolled ``least``;
-# beyond it with a higher-order function over a literal array.
-UNROLL_LIMIT = 128
-
 
 def squared_distance(features: list[str], centre) -> Column:
     """Σ (feature - centre)² over the centre's dimensions, summed in feature order."""
@@ -31,26 +27,9 @@ def squared_distance(features: list[str], centre) -> Column:
 def nearest(features: list[str], cs: CentreSet) -> Column:
     """struct(sq_dist, cluster) of the nearest centre; the lowest cluster wins a tie."""
     feats = features[: cs.dims]
-    if cs.k <= UNROLL_LIMIT:
-        return F.least(*[
-            F.struct(squared_distance(feats, c).alias("sq_dist"), F.lit(int(cl)).alias("cluster"))
-            for cl, c in zip(cs.clusters, cs.centres)
-        ]) if cs.k > 1 else F.struct(
-            squared_distance(feats, cs.centres[0]).alias("sq_dist"), F.lit(int(cs.clusters[0])).alias("cluster")
-        )
-    centres = F.array(*[
-        F.struct(F.lit(int(cl)).alias("cluster"), F.array(*[F.lit(float(v)) for v in c]).alias("v"))
-        for cl, c in zip(cs.clusters, cs.centres)
-    ])
-
-    def dist(c: Column) -> Column:
-        total = None
-        for j, f in enumerate(feats):
-            diff = F.col(f) - F.get(c["v"], j)
-            total = diff * diff if total is None else total + diff * diff
-        return F.struct(total.alias("sq_dist"), c["cluster"].alias("cluster"))
-
-    return F.array_min(F.transform(centres, dist))
+    found = [F.struct(squared_distance(feats, c).alias("sq_dist"), F.lit(int(cl)).alias("cluster"))
+             for cl, c in zip(cs.clusters, cs.centres)]
+    return F.least(*found) if len(found) > 1 else found[0]
 
 
 def with_nearest(points: DataFrame, features: list[str], cs: CentreSet, cluster: str = "cluster",

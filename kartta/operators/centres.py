@@ -1,8 +1,7 @@
 """Centre sets: small, driver-side lists of cluster centres.
 
 A centre set is the one thing the clustering jobs hold on the driver. It is
-bounded by k, never by the data, and it is checked on load so that a wrong
-run id or a runaway k fails early instead of flooding the driver.
+bounded by its k, never by the data.
 """
 
 from __future__ import annotations
@@ -16,9 +15,6 @@ from pyspark.sql import functions as F
 
 from kartta.functions.weekday import WEEKDAY_RADIUS, WEEK_LENGTH
 
-# Largest number of centres a single set may hold.
-MAX_CENTRES = 100_000
-
 
 @dataclass(frozen=True)
 class CentreSet:
@@ -43,18 +39,15 @@ def day_sin_cos(day: int, radius: float = WEEKDAY_RADIUS) -> tuple[float, float]
     return radius * math.sin(a), radius * math.cos(a)
 
 
-def load_centre_set(centre_sets: DataFrame, run_id: int, max_centres: int = MAX_CENTRES) -> CentreSet:
+def load_centre_set(centre_sets: DataFrame, run_id: int) -> CentreSet:
     """Collects run ``run_id``; it is 4-D (x, y, sin, cos of its day) when no day is null, else 2-D."""
     rows = (
         centre_sets.where(F.col("run_id") == F.lit(run_id))
         .select("cluster", "x", "y", "day")
-        .limit(max_centres + 1)
         .collect()
     )
     if not rows:
         raise ValueError(f"run {run_id} has no centres")
-    if len(rows) > max_centres:
-        raise ValueError(f"run {run_id} has more than {max_centres} centres")
     rows = sorted(rows, key=lambda r: r["cluster"])
     four_d = all(r["day"] is not None for r in rows)
     coords = []
@@ -72,15 +65,12 @@ def load_centre_set(centre_sets: DataFrame, run_id: int, max_centres: int = MAX_
     )
 
 
-def run_ids(centre_sets: DataFrame, kind_prefix: str | None = None, max_runs: int = 100_000) -> list[int]:
+def run_ids(centre_sets: DataFrame, kind_prefix: str | None = None) -> list[int]:
     """Run ids of the stored sets, optionally those whose kind starts with ``kind_prefix``."""
     df = centre_sets
     if kind_prefix is not None:
         df = df.where(F.col("run_kind").startswith(kind_prefix))
-    ids = [r[0] for r in df.select("run_id").distinct().limit(max_runs + 1).collect()]
-    if len(ids) > max_runs:
-        raise ValueError(f"more than {max_runs} runs")
-    return sorted(ids)
+    return sorted(r[0] for r in df.select("run_id").distinct().collect())
 
 
 def latest_run(centre_sets: DataFrame, kind: str) -> int:

@@ -28,7 +28,7 @@ centre without members is dropped for good; cluster ids never change.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from decimal import Decimal, localcontext
+from decimal import Decimal
 
 import numpy as np
 from pyspark import StorageLevel
@@ -38,11 +38,6 @@ from pyspark.sql import functions as F
 SUM_TYPE = "decimal(38,8)"
 COST_TYPE = "decimal(38,4)"
 
-# Largest number of partial rows (partitions x centres) added on the driver
-# instead of in a shuffled aggregation. Adding a few thousand rows on the
-# driver beats a shuffle stage; at about 15,000 rows per pass it no longer does.
-DIRECT_MERGE_ROWS = 5_000
-
 
 @dataclass
 class Model:
@@ -196,37 +191,20 @@ def assignment_stats(points: DataFrame, models: list[Model], features: list[str]
     """One assignment pass for all ``models``: per model, rows of
     (cluster, n, feature sums, sum of squared distances) for clusters with members.
 
-    Every task emits at most one row per model and cluster. When partitions x
-    centres is at most ``DIRECT_MERGE_ROWS``, those partial rows are fetched
-    as they are and added on the driver, which saves a shuffle stage per pass;
-    otherwise Spark adds them in a shuffled aggregation and only the merged
-    rows come back. Both add the same exact decimals, so the totals are
-    identical either way.
+    Every task emits at most one row per model and cluster; Spark adds them as
+    exact decimals, so totals do not depend on the order, and only the merged
+    rows come back.
     """
     nf = len(features)
     cols = [F.col(c).cast("double") for c in features] + ([F.col(group)] if group else [])
     schema = "model BIGINT, cluster INT, n BIGINT, " + ", ".join(f"s{j} DOUBLE" for j in range(nf)) + ", sq DOUBLE"
     partial = points.select(*cols).mapInArrow(_assign_fn(models, nf, group is not None), schema)
-    exact = [F.col("n")] + [F.col(f"s{j}").cast(SUM_TYPE).alias(f"s{j}") for j in range(nf)] + [
-        F.col("sq").cast(COST_TYPE).alias("sq")]
-    centres = sum(int(m.centres.shape[0]) for m in models)
-    if points.rdd.getNumPartitions() * centres <= DIRECT_MERGE_ROWS:
-        totals: dict[tuple[int, int], list] = {}
-        with localcontext() as ctx:
-            ctx.prec = 80
-            for r in partial.select("model", "cluster", *exact).collect():
-                key = (int(r["model"]), int(r["cluster"]))
-                add = [int(r["n"])] + [r[f"s{j}"] for j in range(nf)] + [r["sq"]]
-                acc = totals.get(key)
-                totals[key] = add if acc is None else [a + b for a, b in zip(acc, add)]
-        merged = [(m, c, v[0], v[1:1 + nf], v[1 + nf]) for (m, c), v in totals.items()]
-    else:
-        rows = partial.groupBy("model", "cluster").agg(
-            F.sum("n").alias("n"), *[F.sum(F.col(f"s{j}").cast(SUM_TYPE)).alias(f"s{j}") for j in range(nf)],
-            F.sum(F.col("sq").cast(COST_TYPE)).alias("sq"),
-        ).collect()
-        merged = [(int(r["model"]), int(r["cluster"]), int(r["n"]), [r[f"s{j}"] for j in range(nf)], r["sq"])
-                  for r in rows]
+    rows = partial.groupBy("model", "cluster").agg(
+        F.sum("n").alias("n"), *[F.sum(F.col(f"s{j}").cast(SUM_TYPE)).alias(f"s{j}") for j in range(nf)],
+        F.sum(F.col("sq").cast(COST_TYPE)).alias("sq"),
+    ).collect()
+    merged = [(int(r["model"]), int(r["cluster"]), int(r["n"]), [r[f"s{j}"] for j in range(nf)], r["sq"])
+              for r in rows]
     out: dict[int, list] = {}
     for model, cluster, n, sums, sq in merged:
         out.setdefault(model, []).append((cluster, n, [Decimal(v) for v in sums], Decimal(sq)))
@@ -253,7 +231,7 @@ def _apply(model: Model, rows: list, nf: int) -> bool:
 
 def run_lloyd(points: DataFrame, models: list[Model], features: list[str], passes: int = 21,
               group: str | None = None, stop_when_stable: bool = True,
-              final_cost: bool = True, on_done=None) -> list[Model]:
+              final_cost: bool = True, on_done=None, first_pass: int = 1, on_pass=None) -> list[Model]:
     """Runs up to ``passes`` Lloyd passes for every model and returns them.
 
     A model whose centres come back unchanged is finished: further passes
@@ -262,14 +240,15 @@ def run_lloyd(points: DataFrame, models: list[Model], features: list[str], passe
     ``passes`` (passes run) and, with ``final_cost``, ``cost`` = the sum of
     squared distances to the final centres. ``on_done``, when given, is
     called with the models that finished in each pass, as soon as they are
-    final. The points are persisted for the duration of the loop and released
-    afterwards.
+    final, and ``on_pass`` with the pass and the models still moving after it,
+    from which a later run can go on at ``first_pass``. The points are
+    persisted for the duration of the loop and released afterwards.
     """
     nf = len(features)
     cached = spread(points.select(*features, *([group] if group else []))).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         active = [m for m in models if m.clusters.shape[0] > 0]
-        for p in range(1, passes + 1):
+        for p in range(first_pass, passes + 1):
             if not active:
                 break
             stats = assignment_stats(cached, active, features, group)
@@ -292,6 +271,8 @@ def run_lloyd(points: DataFrame, models: list[Model], features: list[str], passe
             active = still
             if on_done and finished:
                 on_done(finished)
+            if on_pass and active:
+                on_pass(p, active)
         if final_cost and active:
             stats = assignment_stats(cached, active, features, group)
             for m in active:

@@ -15,15 +15,16 @@ from pyspark.sql import functions as F
 from kartta.functions.projection import lonlat_to_grid
 from kartta.functions.weekday import cyclic_decode
 from kartta.operators.centres import latest_run, load_centre_set, run_ids
-from kartta.operators.joins import join_lookup
 from kartta.operators.library_kmeans import elbow, fit_kmeans, model_centres
 from kartta.operators.lloyd import Model, assignment_stats, run_lloyd
 from kartta.operators.points import FEATURES_2D, FEATURES_4D, clean_features
 from kartta.operators.sampling import models_from_seeds, seed_sample, seed_sample_per_group
 from kartta.plans.sql_text import SQ_DIST_SQL, clean_points_cte, cos_sql, default_run_centres_cte, sin_sql
 from kartta.session import job_dir
+from kartta.sources.inputs import fingerprint
 from kartta.sources.sinks import write_csv
 from kartta.sources.tables import read_table
+from kartta.sources.versioned import VersionedTable, is_missing
 
 LLOYD_PASSES = 21
 
@@ -41,12 +42,18 @@ def _centres_frame(spark: SparkSession, centres: np.ndarray, names: list[str]) -
     return spark.createDataFrame(rows, ", ".join(f"{n} double" for n in names))
 
 
+def _library_centres(pts: DataFrame, features: list[str], k: int, seed: int) -> np.ndarray:
+    """Centres of one library fit; none for a table without clean points."""
+    if pts.isEmpty():
+        return np.zeros((0, len(features)))
+    return model_centres(fit_kmeans(pts, features, k, seed))
+
+
 def spatial_centres_library(spark: SparkSession, base_dir: str, k: int = 18, seed: int = 1,
                             out_dir: str | None = None) -> DataFrame:
     """Library k-means on grid position: one row per centre (x, y); writes the X,Y report."""
     pts = clean_features(_events(spark, base_dir))
-    centres = model_centres(fit_kmeans(pts, list(FEATURES_2D), k, seed))
-    report = _centres_frame(spark, centres, ["x", "y"])
+    report = _centres_frame(spark, _library_centres(pts, list(FEATURES_2D), k, seed), ["x", "y"])
     write_csv(report, _out(spark, "spatial_centres_library", base_dir, out_dir), ["X", "Y"], single_file=True)
     return report
 
@@ -55,8 +62,7 @@ def weekday_centres_library(spark: SparkSession, base_dir: str, k: int = 18, see
                             out_dir: str | None = None) -> DataFrame:
     """Library k-means on position and weekday circle: x, y and the decoded day of every centre."""
     pts = clean_features(_events(spark, base_dir))
-    centres = model_centres(fit_kmeans(pts, list(FEATURES_4D), k, seed))
-    frame = _centres_frame(spark, centres, ["x", "y", "sin", "cos"])
+    frame = _centres_frame(spark, _library_centres(pts, list(FEATURES_4D), k, seed), ["x", "y", "sin", "cos"])
     report = frame.select("x", "y", cyclic_decode("sin", "cos").alias("day"))
     write_csv(report, _out(spark, "weekday_centres_library", base_dir, out_dir), ["X", "Y", "Day"],
               single_file=True)
@@ -118,6 +124,8 @@ def lloyd_cost_single_k(spark: SparkSession, base_dir: str, k: int = 30, seed: i
     """One Lloyd fit on the weekday features: k, surviving centres and the cost of the final centres."""
     pts = clean_features(_events(spark, base_dir))
     feats = list(FEATURES_4D)
+    if pts.isEmpty():
+        return spark.createDataFrame([(k, 0, 0.0)], "k int, centres int, value double")
     (model,) = run_lloyd(pts, [_seeded_model(pts, k, seed, feats, key=k)], feats, passes)
     return spark.createDataFrame([(k, int(model.clusters.shape[0]), float(model.cost))],
                                  "k int, centres int, value double")
@@ -150,42 +158,52 @@ def elbow_curve_lloyd_2d(spark: SparkSession, base_dir: str, k_min: int = 2, k_m
 def elbow_curve_lloyd_resumable(spark: SparkSession, base_dir: str, k_min: int = 2, k_max: int = 60,
                                 seed: int = 1, passes: int = LLOYD_PASSES, state_dir: str | None = None,
                                 stop_after: int | None = None) -> DataFrame:
-    """The Lloyd cost sweep that saves every finished k and resumes after a stop.
-
-    Finished k are appended to a Parquet table in ``state_dir`` (by default a
-    folder of the shared work area keyed by the input and the parameters) as
-    soon as their fit is final. A restart reads the saved k and fits only the
-    missing ones, so no k is computed or written twice. ``stop_after`` ends
-    the run after that many k have been saved, as a planned interruption.
+    """The Lloyd cost sweep that saves its progress and resumes after a stop.
+
+    All k advance together. After every pass the centres of the fits still
+    moving are saved, and every finished k is appended to the curve, so a
+    restart goes on with the pass after the last saved one and computes no
+    finished k again. State lives in ``state_dir``, by default a folder of the
+    shared work area that belongs to exactly these input files and
+    parameters. ``stop_after`` ends the run after that many k, as a planned
+    interruption.
     """
-    state = state_dir or job_dir(spark, "elbow_curve_lloyd_resumable", f"{base_dir}|{seed}|{passes}") + "/curve"
-    ks = list(range(k_min, k_max + 1))
+    state = state_dir or job_dir(spark, "elbow_curve_lloyd_resumable",
+                                 f"{base_dir}|{fingerprint(spark, base_dir, 'located_events')}|{seed}|{passes}") + "/curve"
 
-    def saved() -> set[int]:
+    def curve() -> DataFrame:
         try:
-            return {r[0] for r in spark.read.parquet(state).select("k").collect()}
+            return spark.read.schema("k int, value double").parquet(state)
         except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-                return set()
+            if is_missing(err):
+                return spark.createDataFrame([], "k int, value double")
             raise
 
-    todo = [k for k in ks if k not in saved()]
-    if stop_after is not None:
-        todo = todo[:stop_after]
+    already = {r.k for r in curve().select("k").collect()}
+    todo = [k for k in range(k_min, k_max + 1) if k not in already][:stop_after]
     if todo:
         pts = clean_features(_events(spark, base_dir))
         feats = list(FEATURES_4D)
-        already = saved()
+        moving = VersionedTable(spark, f"{state}-passes-{k_min}-{k_max}")
+        centres = moving.read()
+        kept = [] if centres is None else centres.orderBy("k", "cluster").collect()
+        done = moving.last_batch()
+        if set(todo) <= {r.k for r in kept}:
+            models = [Model(key=k, clusters=np.array([r.cluster for r in kept if r.k == k]),
+                            centres=np.array([r.centre for r in kept if r.k == k])) for k in todo]
+        else:
+            models, done = _sweep_models(pts, todo, seed, feats), 0
 
-        def save(models: list[Model]) -> None:
-            rows = [(int(m.key), float(m.cost)) for m in models if int(m.key) not in already]
-            if rows:
-                spark.createDataFrame(rows, "k int, value double").coalesce(1).write.mode("append").parquet(state)
-                already.update(k for k, _ in rows)
+        def save(finished: list[Model]) -> None:
+            rows = [(int(m.key), float(m.cost)) for m in finished]
+            spark.createDataFrame(rows, "k int, value double").coalesce(1).write.mode("append").parquet(state)
 
-        run_lloyd(pts, _sweep_models(pts, todo, seed, feats), feats, passes, on_done=save)
-    result = spark.read.parquet(state).where(F.col("k").between(k_min, k_max))
-    return result.select(F.col("k").cast("int"), F.col("value").cast("double"))
+        def save_pass(p: int, active: list[Model]) -> None:
+            rows = [(int(m.key), int(c), [float(v) for v in row]) for m in active for c, row in zip(m.clusters, m.centres)]
+            moving.write(spark.createDataFrame(rows, "k int, cluster int, centre array<double>").coalesce(1), p)
+
+        run_lloyd(pts, models, feats, passes, on_done=save, first_pass=done + 1, on_pass=save_pass)
+    return curve().where(F.col("k").between(k_min, k_max))
 
 
 def lloyd_until_stable(spark: SparkSession, base_dir: str, k: int = 30, seed: int = 1,
@@ -214,10 +232,11 @@ def _lloyd_per_group(pts: DataFrame, group: str, k: int, seed: int, passes: int)
     number = {v: i for i, v in enumerate(values)}
     gtype = pts.schema[group].dataType.simpleString()
     ids = spark.createDataFrame([(v, i) for v, i in number.items()], f"{group} {gtype}, _gid bigint")
-    keyed = join_lookup(pts.select(group, *feats), ids, group)
-    models = [
-        models_from_seeds([r for r in seeds if r[group] == v], feats, key=i, group=i) for v, i in number.items()
-    ]
+    keyed = pts.select(group, *feats).join(ids, group)
+    seeds_of: dict = {}
+    for r in seeds:
+        seeds_of.setdefault(r[group], []).append(r)
+    models = [models_from_seeds(seeds_of[v], feats, key=i, group=i) for v, i in number.items()]
     run_lloyd(keyed, models, feats, passes, group="_gid", final_cost=False)
     return [
         (values[m.key], int(c), int(n), float(v[0]), float(v[1]))
@@ -368,7 +387,10 @@ def kmeans_parallel_init(spark: SparkSession, base_dir: str, k: int = 18, seed:
 
     pts = clean_features(_events(spark, base_dir))
     feats = list(FEATURES_4D)
+    schema = "cluster int, x double, y double, sin double, cos double"
     first = seed_sample(pts, 1, seed).collect()
+    if not first:
+        return spark.createDataFrame([], schema)
     cands = np.array([[float(first[0][f]) for f in feats]])
     ell = oversampling * k
     for step in range(steps):
@@ -387,8 +409,7 @@ def kmeans_parallel_init(spark: SparkSession, base_dir: str, k: int = 18, seed:
         weights[c] = n
     keep = weights > 0
     centres = _weighted_kmeans_pp(cands[keep], weights[keep], k, np.random.default_rng(seed))
-    rows = [(i, *map(float, c)) for i, c in enumerate(centres)]
-    return spark.createDataFrame(rows, "cluster int, x double, y double, sin double, cos double")
+    return spark.createDataFrame([(i, *map(float, c)) for i, c in enumerate(centres)], schema)
 
 
 def kmeans_model_assign_gps(spark: SparkSession, base_dir: str, k: int = 18, seed: int = 1,

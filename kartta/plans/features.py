@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from kartta.functions.weekday import cyclic_cos, cyclic_decode, cyclic_sin, weekday_ordinal
 from kartta.operators import points as P
-from kartta.operators.joins import join_lookup
 from kartta.operators.sampling import first_rows
 from kartta.plans.sql_text import clean_points_cte, cos_sql, day_sql, sin_sql
 from kartta.sources.tables import read_table
@@ -60,7 +59,7 @@ def municipality_typical_weekday(spark: SparkSession, base_dir: str) -> DataFram
         F.avg(cyclic_cos("day")).alias("mean_cos"),
     )
     names = read_table(spark, base_dir, "municipalities").select(F.col("code").alias("municipality"), "name")
-    out = join_lookup(per, names, "municipality", how="left")
+    out = per.join(names, "municipality", how="left")
     return out.select("municipality", "name", "n", "mean_sin", "mean_cos",
                       cyclic_decode("mean_sin", "mean_cos").alias("day"))
 
@@ -72,7 +71,7 @@ def municipality_weekday_profile(spark: SparkSession, base_dir: str) -> DataFram
     total = F.sum("n").over(Window.partitionBy("municipality"))
     shares = counts.withColumn("share", F.col("n") / total)
     names = read_table(spark, base_dir, "municipalities").select(F.col("code").alias("municipality"), "name")
-    return join_lookup(shares, names, "municipality", how="left").select(
+    return shares.join(names, "municipality", how="left").select(
         "municipality", "name", "day", "n", "share"
     )
 

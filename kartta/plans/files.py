@@ -7,6 +7,8 @@ text files on disk.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,8 @@ from kartta.sources.text_files import read_lines
 
 
 def _quarantine(spark: SparkSession, job: str, base_dir: str, out_dir: str | None) -> str:
-    return out_dir or job_dir(spark, job, base_dir)
+    """``out_dir``, or a folder of this run's own, so a later run leaves this one's result readable."""
+    return out_dir or f"{job_dir(spark, job, base_dir)}/{uuid.uuid4().hex}"
 
 
 def point_file_scan(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -60,9 +63,7 @@ def _scan_points(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
     by_status = spark.read.schema(staged.schema).parquet(f"{root}/lines")
     by_status.where(F.col("status") == "bad").select("file_name", "line_no", "line", "reason").write.mode(
         "overwrite").parquet(f"{root}/bad_lines")
-    by_status.where(F.col("status") == "good").select("file_name", "line_no", "x", "y", "vkpv").write.mode(
-        "overwrite").parquet(f"{root}/points")
-    return spark.read.parquet(f"{root}/points")
+    return by_status.where(good).select("file_name", "line_no", "x", "y", "vkpv")
 
 
 def point_file_header_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -132,14 +133,14 @@ def _export_lonlat(spark: SparkSession, lines: DataFrame, root: str) -> DataFram
 XY_FILE_SCAN_SQL = """
 WITH accepted AS (
   SELECT file_name FROM xy_csv_lines
-  WHERE line_no = 1 AND lower(trim(split_part(line, ',', 1))) = 'x' AND lower(trim(split_part(line, ',', 2))) = 'y'),
+  WHERE line_no = 1 AND lower(trim(split_part(line, ',', 1), ' ' || chr(9) || chr(13))) = 'x' AND lower(trim(split_part(line, ',', 2), ' ' || chr(9) || chr(13))) = 'y'),
 fields AS (
-  SELECT l.file_name, l.line_no, string_split(trim(l.line), ',') AS f
+  SELECT l.file_name, l.line_no, string_split(trim(l.line, ' ' || chr(9) || chr(13)), ',') AS f
   FROM xy_csv_lines l JOIN accepted USING (file_name) WHERE l.line_no > 1)
-SELECT file_name, line_no, CAST(trim(f[1]) AS DOUBLE) AS x, CAST(trim(f[2]) AS DOUBLE) AS y,
-       nullif(trim(f[3]), '') AS label
+SELECT file_name, line_no, CAST(trim(f[1], ' ' || chr(9) || chr(13)) AS DOUBLE) AS x, CAST(trim(f[2], ' ' || chr(9) || chr(13)) AS DOUBLE) AS y,
+       nullif(trim(f[3], ' ' || chr(9) || chr(13)), '') AS label
 FROM fields
 WHERE len(f) >= 2
-  AND regexp_full_match(trim(f[1]), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
-  AND regexp_full_match(trim(f[2]), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
+  AND regexp_full_match(trim(f[1], ' ' || chr(9) || chr(13)), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
+  AND regexp_full_match(trim(f[2], ' ' || chr(9) || chr(13)), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
 """

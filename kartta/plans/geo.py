@@ -60,21 +60,24 @@ def tile_assign_grid(spark: SparkSession, base_dir: str, level: int = 9) -> Data
     return pts.select("record_id", "received_at", T.tile_of_point("x", "y", level).alias("tile"))
 
 
-def tile_assign_lonlat(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every GPS report's level-9 tile after projecting it to the grid; null when unusable."""
+def tile_assign_lonlat(spark: SparkSession, base_dir: str, level: int = 9) -> DataFrame:
+    """Every GPS report's tile at ``level`` after projecting it to the grid; null when unusable."""
     gps = read_table(spark, base_dir, "gps_reports").select("report_id", "lat", "lon")
     ok = F.col("lat").isNotNull() & F.col("lon").isNotNull() & ~F.isnan("lat") & ~F.isnan("lon")
     grid = to_grid(gps)
-    return grid.select("report_id", F.when(ok, T.tile_of_point("x", "y", 9)).alias("tile"))
+    return grid.select("report_id", F.when(ok, T.tile_of_point("x", "y", level)).alias("tile"))
 
 
-def tile_cover_first_seen(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct level-9 tiles touched by clean points, with the earliest point of each and the count."""
-    pts = _clean(spark, base_dir).withColumn("tile", T.tile_of_point("x", "y", 9)).where(F.col("tile").isNotNull())
-    first = F.min(F.struct("received_at", "record_id"))
-    agg = pts.groupBy("tile").agg(first.alias("_first"), F.count("*").alias("n"))
-    return agg.select("tile", F.col("_first.record_id").alias("first_record_id"),
-                      F.col("_first.received_at").alias("first_received_at"), "n")
+def tile_cover_first_seen(spark: SparkSession, base_dir: str, level: int = 9) -> DataFrame:
+    """Distinct tiles at ``level`` touched by clean points, with the earliest point of each and the count.
+
+    Points are first reduced to one row per tile and arrival time, so both steps aggregate by hash.
+    """
+    pts = _clean(spark, base_dir).withColumn("tile", T.tile_of_point("x", "y", level)).where(F.col("tile").isNotNull())
+    times = pts.groupBy("tile", "received_at").agg(F.min("record_id").alias("record_id"), F.count("*").alias("n"))
+    return times.groupBy("tile").agg(
+        F.min_by("record_id", "received_at").alias("first_record_id"), F.min("received_at").alias("first_received_at"),
+        F.sum("n").alias("n"))
 
 
 def tile_describe(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -3,15 +3,15 @@ and the current-state table of events."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kartta.functions import tiles as T
 from kartta.functions.projection import lonlat_to_grid
 from kartta.functions.weekday import weekday_ordinal
-from kartta.operators.joins import join_lookup
 from kartta.plans.sql_text import day_sql, in_area_sql
 from kartta.session import job_dir
+from kartta.sources.inputs import growing_dir
 from kartta.sources.tables import SCHEMAS, read_table
 from kartta.sources.versioned import BucketedTable
 
@@ -36,7 +36,7 @@ def _municipal_points(spark: SparkSession, base_dir: str) -> DataFrame:
 def coordinate_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per delivered file: rows with missing, zero, out-of-area or default-point coordinates."""
     ev = _events(spark, base_dir).select("source_file", "municipality", "x", "y")
-    joined = join_lookup(ev, _municipal_points(spark, base_dir), "municipality", how="left")
+    joined = ev.join(_municipal_points(spark, base_dir), "municipality", how="left")
     x, y = F.col("x"), F.col("y")
     both = x.isNotNull() & y.isNotNull()
     return joined.groupBy("source_file").agg(
@@ -103,7 +103,7 @@ def default_point_share(spark: SparkSession, base_dir: str) -> DataFrame:
     ev = _events(spark, base_dir).where(F.col("x").isNotNull() & F.col("y").isNotNull()).select(
         "municipality", "x", "y"
     )
-    joined = join_lookup(ev, _municipal_points(spark, base_dir), "municipality", how="inner")
+    joined = ev.join(_municipal_points(spark, base_dir), "municipality", how="inner")
     on = (F.col("x") == F.col("centre_x")) & (F.col("y") == F.col("centre_y"))
     agg = joined.groupBy("municipality", "name").agg(F.count("*").alias("n"), F.count_if(on).alias("on_default"))
     return agg.withColumn("share", F.col("on_default") / F.col("n"))
@@ -143,24 +143,16 @@ def delivery_file_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def latest_per_record(events: DataFrame) -> DataFrame:
-    """One row per record_id: the row with the greatest received_at, all columns unchanged.
+def merge_current(rows: DataFrame, placed: list[str]) -> DataFrame:
+    """One row per record_id: the one that arrived last, all columns unchanged.
 
-    A max over a struct led by received_at is a plain hash aggregate with a
-    map-side partial step, so a record repeated a million times shuffles one
-    row per task, unlike a window over the record.
+    The rows are already partitioned by ``placed``, columns made from
+    record_id, so picking the latest row moves nothing. Of rows that arrived
+    at the same time the choice depends on their content only.
     """
-    others = [c for c in events.columns if c not in ("record_id", "received_at")]
-    latest = F.max(F.struct("received_at", *others)).alias("_row")
-    return events.groupBy("record_id").agg(latest).select(
-        "record_id", *[F.col(f"_row.{c}").alias(c) for c in others], F.col("_row.received_at").alias("received_at")
-    ).select(*events.columns)
-
-
-def merge_current(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """The current-state table after merging ``batch``: later received_at wins, replays change nothing."""
-    rows = batch if current is None else current.unionByName(batch)
-    return latest_per_record(rows)
+    others = [c for c in rows.columns if c not in ("record_id", "received_at", *placed)]
+    newest = Window.partitionBy(*placed, "record_id").orderBy(F.desc("received_at"), F.xxhash64(*others))
+    return rows.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def current_state_table(spark: SparkSession, root: str, buckets: int = CURRENT_STATE_BUCKETS) -> BucketedTable:
@@ -178,7 +170,7 @@ def current_events_upsert(spark: SparkSession, base_dir: str, table_dir: str | N
     mid-write leaves the previous version intact, and merging the same rows
     again gives the same table.
     """
-    root = table_dir or job_dir(spark, "current_events_upsert", base_dir)
+    root = table_dir or growing_dir(spark, "current_events_upsert", base_dir, "located_events")
     store = current_state_table(spark, root, buckets)
     return store.merge(_events(spark, base_dir), merge_current)
 

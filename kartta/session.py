@@ -1,8 +1,9 @@
 """Where jobs keep their durable state: checkpoints, resumable tables, saved models.
 
 The shared folder is the one the session names in ``spark.checkpoint.dir``.
-Only when that is unset (a local run) does the library make a fresh folder of
-its own and register it as the session's checkpoint folder.
+Only in a local run without that setting does the library make a fresh folder
+of its own and register it as the session's checkpoint folder; on a cluster,
+whose machines don't share such a folder, the setting is required.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ def work_root(spark: SparkSession) -> str:
     root = spark.conf.get(CONF_KEY, None) or spark.sparkContext.getConf().get(CONF_KEY, None)
     if root:
         return root.rstrip("/")
+    if spark.sparkContext.master.split("[")[0] != "local":
+        raise ValueError(f"set {CONF_KEY} to a folder that all executors share")
     app = spark.sparkContext.applicationId
     if app not in _local_root:
         _local_root[app] = tempfile.mkdtemp(prefix="kartta-")
@@ -31,7 +34,7 @@ def work_root(spark: SparkSession) -> str:
 
 # Version of the on-disk layout of job state (tables, commit logs, manifests). State
 # written under another layout version lives in another folder and is never read.
-STATE_LAYOUT = 2
+STATE_LAYOUT = 3
 
 
 def job_dir(spark: SparkSession, job: str, source: str) -> str:

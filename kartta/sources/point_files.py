@@ -17,7 +17,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kartta.operators.joins import join_lookup
 
 BOM = "\ufeff"
 
@@ -62,7 +61,7 @@ def classify_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFr
     data = lines.where(F.col("line_no") > 1).select(
         "file_name", "line_no", _strip_cr(F.col("line")).alias("text")
     )
-    joined = join_lookup(data, headers, "file_name")
+    joined = data.join(headers, "file_name")
     fields = F.split(F.col("text"), ";", -1)
     x_raw = F.trim(F.get(fields, F.col("x_pos") - F.lit(1)))
     y_raw = F.trim(F.get(fields, F.col("y_pos") - F.lit(1)))

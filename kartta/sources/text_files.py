@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kartta.operators.joins import join_lookup
 
 
 def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -36,6 +35,6 @@ def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     before = F.sum("_n").over(Window.partitionBy("file_name").orderBy("_block")
                               .rowsBetween(Window.unboundedPreceding, -1))
     blocks = blocks.select("file_name", "_block", "_first", F.coalesce(before, F.lit(0)).alias("_offset"))
-    numbered = join_lookup(lines, blocks, ["file_name", "_block"])
+    numbered = lines.join(blocks, ["file_name", "_block"])
     line_no = (F.col("_offset") + F.col("_pos") - F.col("_first") + F.lit(1)).cast("int")
     return numbered.select("file_name", line_no.alias("line_no"), "line")

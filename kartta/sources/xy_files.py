@@ -12,19 +12,28 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kartta.operators.joins import join_lookup
 
 # A plain decimal number: optional sign, digits with an optional fraction, or a
 # leading-point fraction, and an optional exponent.
 DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
+# White space that text may be padded with: controls, the space, and Unicode's blanks.
+WHITE_SPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+               "\u2028\u2029\u202f\u205f\u3000")
+
+
+def strip(text: Column) -> Column:
+    """``text`` without white space at both ends."""
+    return F.btrim(text, F.lit(WHITE_SPACE))
+
+
 def parse_headers(lines: DataFrame) -> DataFrame:
     """One row per file: header text and whether it is accepted."""
     head = lines.where(F.col("line_no") == 1).select("file_name", F.col("line").alias("header"))
     fields = F.split(F.col("header"), ",", -1)
-    first = F.lower(F.trim(F.get(fields, 0)))
-    second = F.lower(F.trim(F.get(fields, 1)))
+    first = F.lower(strip(F.get(fields, 0)))
+    second = F.lower(strip(F.get(fields, 1)))
     ok = F.coalesce((first == F.lit("x")) & (second == F.lit("y")), F.lit(False))
     return head.withColumn("accepted", ok)
 
@@ -36,12 +45,12 @@ def classify_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFr
     """
     headers = (parse_headers(lines) if headers is None else headers).where(F.col("accepted")).select("file_name")
     data = lines.where(F.col("line_no") > 1)
-    joined = join_lookup(data, headers, "file_name", how="left_semi")
-    fields = F.split(F.trim(F.col("line")), ",", -1)
+    joined = data.join(headers, "file_name", how="left_semi")
+    fields = F.split(strip(F.col("line")), ",", -1)
     out = joined.withColumns({
         "_fields": fields,
-        "_x": F.trim(F.get(fields, 0)),
-        "_y": F.trim(F.get(fields, 1)),
+        "_x": strip(F.get(fields, 0)),
+        "_y": strip(F.get(fields, 1)),
     })
 
     def not_number(c: Column) -> Column:
@@ -64,7 +73,7 @@ def classify_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFr
 
 def typed_columns() -> dict[str, Column]:
     """x, y as doubles and label (trimmed third field, null when absent or empty) of a classified line."""
-    label = F.trim(F.get(F.col("_fields"), 2))
+    label = strip(F.get(F.col("_fields"), 2))
     return {"x": F.col("_x").cast("double"), "y": F.col("_y").cast("double"),
             "label": F.when(label != F.lit(""), label)}
 

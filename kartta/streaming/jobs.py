@@ -6,9 +6,10 @@ a batch DataFrame. Checkpoints and outputs live in the session's shared work
 folder, keyed by job and input, so running a job again resumes from its
 checkpoint: nothing is lost and nothing is written twice.
 
-Duplicates are dropped with event-time state bounded by a watermark on
-``received_at`` (rows arrive in that order, and an exact repeat carries the
-same ``received_at`` as its original). Merges into keyed tables go through
+Duplicates are dropped against everything that arrived before, however late a
+row comes, so no row is lost whatever the order of the files; sessions that run
+these streams for long should keep that state on disk (the RocksDB state store).
+Merges into keyed tables go through
 ``foreachBatch`` into versioned tables that remember the last merged batch,
 so a replayed batch after a restart changes nothing.
 """
@@ -17,7 +18,7 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kartta.functions import tiles as T
@@ -28,19 +29,9 @@ from kartta.operators.centres import latest_run, load_centre_set
 from kartta.operators.lloyd import Model, assignment_stats
 from kartta.operators.points import FEATURES_4D
 from kartta.plans.quality import current_state_table, delay_days, merge_current
-from kartta.session import job_dir
+from kartta.sources.inputs import growing_dir, is_folder
 from kartta.sources.tables import SCHEMAS, read_table, table_path
-from kartta.sources.versioned import VersionedTable
-
-# How far behind the newest arrival a re-delivered copy may still turn up.
-DEDUP_DELAY = "1 day"
-
-
-def _is_folder(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` is an existing folder, on whatever file system the session uses."""
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
+from kartta.sources.versioned import VersionedTable, is_missing
 
 
 def read_stream(spark: SparkSession, base_dir: str, table: str, files_per_batch: int = 1) -> DataFrame:
@@ -53,23 +44,14 @@ def read_stream(spark: SparkSession, base_dir: str, table: str, files_per_batch:
     """
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
     folder = table_path(base_dir, table)
-    if _is_folder(spark, folder):
+    if is_folder(spark, folder):
         return reader.parquet(folder)
     return reader.option("pathGlobFilter", f"{table}*.parquet").parquet(base_dir)
 
 
 def dedup_events(stream: DataFrame) -> DataFrame:
-    """Drops re-delivered copies: one row per (record_id, received_at), state bounded by a watermark.
-
-    Watermarks need a zoned timestamp, so the arrival time is also carried as
-    one; it is a function of ``received_at``, so keying on it as well changes
-    nothing but lets Spark evict keys once the watermark has passed them.
-    """
-    arrival = "_arrival"
-    keyed = stream.withColumn(arrival, F.col("received_at").cast("timestamp"))
-    return (keyed.withWatermark(arrival, DEDUP_DELAY)
-            .dropDuplicates(["record_id", "received_at", arrival])
-            .drop(arrival))
+    """Drops re-delivered copies: one row per (record_id, received_at)."""
+    return stream.dropDuplicates(["record_id", "received_at"])
 
 
 def _run(query_builder, checkpoint: str) -> None:
@@ -86,7 +68,7 @@ def _append_job(spark: SparkSession, df: DataFrame, root: str) -> DataFrame:
 
 def stream_event_dedup(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """The event stream without re-delivered copies; corrections stay as separate rows."""
-    root = root or job_dir(spark, "stream_event_dedup", base_dir)
+    root = root or growing_dir(spark, "stream_event_dedup", base_dir, "located_events")
     return _append_job(spark, dedup_events(read_stream(spark, base_dir, "located_events")), root)
 
 
@@ -96,7 +78,7 @@ def stream_nearest_centre_assign(spark: SparkSession, base_dir: str, run_id: int
     sets = read_table(spark, base_dir, "centre_sets")
     rid = latest_run(sets, "library_xy_day") if run_id is None else run_id
     cs = load_centre_set(sets, rid)
-    root = root or job_dir(spark, "stream_nearest_centre_assign", f"{base_dir}|{rid}")
+    root = root or growing_dir(spark, "stream_nearest_centre_assign", base_dir, "located_events", rid)
     ev = dedup_events(read_stream(spark, base_dir, "located_events"))
     clean = ev.where(F.col("x").isNotNull() & F.col("y").isNotNull()).select(
         "record_id", "received_at", F.col("x").cast("double").alias("x"), F.col("y").cast("double").alias("y"),
@@ -109,7 +91,7 @@ def stream_nearest_centre_assign(spark: SparkSession, base_dir: str, run_id: int
 
 def stream_gps_tiles(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Each arriving GPS report tagged with its level-9 tile (null when unusable or off the map)."""
-    root = root or job_dir(spark, "stream_gps_tiles", base_dir)
+    root = root or growing_dir(spark, "stream_gps_tiles", base_dir, "gps_reports")
     gps = read_stream(spark, base_dir, "gps_reports").select("report_id", "lat", "lon")
     ok = F.col("lat").isNotNull() & F.col("lon").isNotNull() & ~F.isnan("lat") & ~F.isnan("lon")
     tagged = lonlat_to_grid(gps).select("report_id", F.when(ok, T.tile_of_point("x", "y", 9)).alias("tile"))
@@ -124,7 +106,7 @@ def stream_tile_weekday_counts(spark: SparkSession, base_dir: str, level: int =
     checkpoint. In update mode each micro-batch yields the new totals of the
     keys it touched, which replace those keys in a versioned result table.
     """
-    root = root or job_dir(spark, "stream_tile_weekday_counts", f"{base_dir}|{level}")
+    root = root or growing_dir(spark, "stream_tile_weekday_counts", base_dir, "located_events", level)
     ev = dedup_events(read_stream(spark, base_dir, "located_events"))
     inside = ev.where(F.col("x").isNotNull() & F.col("y").isNotNull() & T.in_valid_area("x", "y"))
     counts = inside.select(T.tile_of_point("x", "y", level).alias("tile"), weekday_ordinal("vkpv").alias("day")) \
@@ -150,14 +132,16 @@ def stream_current_events_upsert(spark: SparkSession, base_dir: str, root: str |
     Each micro-batch rewrites only the record_id buckets its rows fall in, so
     a small batch costs the same however large the table has grown.
     """
-    root = root or job_dir(spark, "stream_current_events_upsert", base_dir)
+    root = root or growing_dir(spark, "stream_current_events_upsert", base_dir, "located_events")
     store = current_state_table(spark, f"{root}/table")
     ev = read_stream(spark, base_dir, "located_events")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= store.last_batch():
             return
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
         store.merge(batch, merge_current, batch_id)
+        batch.unpersist()
 
     _run(ev.writeStream.foreachBatch(merge), f"{root}/checkpoint")
     out = store.read()
@@ -171,7 +155,7 @@ def stream_late_rows_quarantine(spark: SparkSession, base_dir: str, max_delay_da
     Each micro-batch writes its two parts into folders named by batch id, so a
     replayed batch overwrites its own output instead of adding to it.
     """
-    root = root or job_dir(spark, "stream_late_rows_quarantine", f"{base_dir}|{max_delay_days}")
+    root = root or growing_dir(spark, "stream_late_rows_quarantine", base_dir, "located_events", max_delay_days)
     ev = dedup_events(read_stream(spark, base_dir, "located_events"))
     marked = ev.withColumn("delay_days", delay_days("received_at", "event_time"))
 
@@ -186,21 +170,33 @@ def stream_late_rows_quarantine(spark: SparkSession, base_dir: str, max_delay_da
     schema = "record_id bigint, received_at timestamp_ntz, event_time timestamp_ntz, delay_days double"
     try:
         return spark.read.schema(schema + ", batch int").parquet(f"{root}/quarantine").drop("batch")
-    except Exception:
+    except Exception as err:
+        if not is_missing(err):
+            raise
         return spark.createDataFrame([], schema)
 
 
-def _previous_max(batch: DataFrame, carried) -> DataFrame:
+def _hour(time: str) -> Column:
+    """Start of the hour of a wall-clock time, without a detour through the session's time zone."""
+    return F.col(time) - F.make_dt_interval(mins=F.minute(time), secs=F.date_part(F.lit("SECOND"), time))
+
+
+#: What earlier batches leave for the lateness rule: the last arrival time, the greatest event_time of rows that
+#: arrived before it, and that of all rows.
+SEEN_SCHEMA = "received_at timestamp_ntz, before timestamp_ntz, max_event_time timestamp_ntz"
+
+
+def _previous_max(batch: DataFrame, seen) -> DataFrame:
     """Per received_at of the batch: the greatest event_time among rows that arrived strictly earlier.
 
     A prefix maximum over arrival time, computed in two levels so no task
     holds the whole batch: a running maximum over hours (one row per hour of
     arrivals), then within each hour over its distinct arrival times.
-    ``carried`` is the greatest event_time of earlier batches (or None).
+    ``seen`` is the row that earlier batches left (or None). Rows that arrived
+    before its last arrival, delivered out of order, are measured by their own
+    batch only, so none is dropped for a row that came later.
     """
-    per_ts = batch.where(F.col("event_time").isNotNull()).groupBy("received_at").agg(
-        F.max("event_time").alias("m")
-    ).withColumn("hour", F.date_trunc("hour", "received_at"))
+    per_ts = batch.groupBy("received_at").agg(F.max("event_time").alias("m")).withColumn("hour", _hour("received_at"))
     hours = per_ts.groupBy("hour").agg(F.max("m").alias("hm"))
     hours = hours.withColumn(
         "before", F.max("hm").over(Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1))
@@ -209,13 +205,25 @@ def _previous_max(batch: DataFrame, carried) -> DataFrame:
         "inside", F.max("m").over(Window.partitionBy("hour").orderBy("received_at").rowsBetween(
             Window.unboundedPreceding, -1))
     )
-    prev = within.join(hours, "hour").select(
-        "received_at",
-        F.greatest(F.col("before"), F.col("inside"),
-                   F.lit(carried).cast("timestamp_ntz") if carried is not None else F.lit(None).cast(
-                       "timestamp_ntz")).alias("prev_max"),
-    )
-    return prev
+    time = lambda value: F.lit(value).cast("timestamp_ntz")
+    carried = time(None) if seen is None else F.when(
+        F.col("received_at") > time(seen["received_at"]), time(seen["max_event_time"])).when(
+        F.col("received_at") == time(seen["received_at"]), time(seen["before"]))
+    return within.join(hours, "hour").select("received_at", F.greatest("before", "inside", carried).alias("prev_max"))
+
+
+def _seen_after(batch: DataFrame, seen) -> tuple | None:
+    """``seen`` after ``batch``; rows without event_time are left out."""
+    last = batch.agg(F.max("received_at")).first()[0]
+    known = None if seen is None else seen["received_at"]
+    if last is None:
+        return None if seen is None else tuple(seen)
+    newest = last if known is None else max(last, known)
+    before, top = batch.agg(F.max(F.when(F.col("received_at") < F.lit(newest).cast("timestamp_ntz"), F.col("event_time"))),
+                            F.max("event_time")).first()
+    old = [] if seen is None else [seen["before"], *([seen["max_event_time"]] if newest > known else [])]
+    greatest = lambda *times: max((t for t in times if t is not None), default=None)
+    return newest, greatest(before, *old), greatest(top, None if seen is None else seen["max_event_time"])
 
 
 def stream_hourly_tile_counts(spark: SparkSession, base_dir: str, level: int = 5,
@@ -237,7 +245,7 @@ def stream_hourly_tile_counts(spark: SparkSession, base_dir: str, level: int = 5
     state) and overwrites its own emitted folder, so the result is the same
     as without the crash. The result is every window so far, closed or open.
     """
-    root = root or job_dir(spark, "stream_hourly_tile_counts", f"{base_dir}|{level}|{lateness}")
+    root = root or growing_dir(spark, "stream_hourly_tile_counts", base_dir, "located_events", level, lateness)
     store = VersionedTable(spark, f"{root}/table")
     state = VersionedTable(spark, f"{root}/watermark")
     ev = dedup_events(read_stream(spark, base_dir, "located_events"))
@@ -248,18 +256,18 @@ def stream_hourly_tile_counts(spark: SparkSession, base_dir: str, level: int = 5
         if batch_id <= store.last_batch():
             return
         old_state = state.read_before(batch_id)
-        carried = None if old_state is None else old_state.first()["max_event_time"]
+        seen = None if old_state is None else old_state.first()
         rows = batch.where(F.col("event_time").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            prev = _previous_max(rows, carried)
+            prev = _previous_max(rows, seen)
             kept = rows.join(prev, "received_at", "left").where(
                 F.col("prev_max").isNull() | (F.col("event_time") >= F.col("prev_max") - delay)
             )
             inside = kept.where(F.col("x").isNotNull() & F.col("y").isNotNull() & T.in_valid_area("x", "y"))
-            add = inside.groupBy(F.date_trunc("hour", "event_time").alias("window_start"),
+            add = inside.groupBy(_hour("event_time").alias("window_start"),
                                  T.tile_of_point("x", "y", level).alias("tile")).agg(F.count("*").alias("n"))
-            new_max = rows.agg(F.max("event_time")).first()[0]
-            top = max([t for t in (carried, new_max) if t is not None], default=None)
+            now_seen = _seen_after(rows, seen)
+            top = None if now_seen is None else now_seen[2]
             old = store.read()
             merged = add if old is None else old.select(*columns).unionByName(add).groupBy(
                 "window_start", "tile").agg(F.sum("n").alias("n"))
@@ -268,7 +276,7 @@ def stream_hourly_tile_counts(spark: SparkSession, base_dir: str, level: int = 5
             merged = merged.withColumn("_closed", closed).persist(StorageLevel.MEMORY_AND_DISK)
             merged.where("_closed").select(*columns).write.mode("overwrite").parquet(
                 f"{root}/emitted/batch={batch_id}")
-            state.write(spark.createDataFrame([(top,)], "max_event_time timestamp_ntz"), batch_id)
+            state.write(spark.createDataFrame([now_seen or (None, None, None)], SEEN_SCHEMA), batch_id)
             store.write(merged.where(~F.col("_closed")).select(*columns), batch_id)
             merged.unpersist()
         finally:
@@ -281,7 +289,7 @@ def stream_hourly_tile_counts(spark: SparkSession, base_dir: str, level: int = 5
     try:
         parts.append(spark.read.schema(schema + ", batch bigint").parquet(f"{root}/emitted").select(*columns))
     except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+        if not is_missing(err):
             raise
     if not parts:
         return spark.createDataFrame([], schema)
@@ -305,7 +313,7 @@ def stream_kmeans_update(spark: SparkSession, base_dir: str, run_id: int | None
     sets = read_table(spark, base_dir, "centre_sets")
     rid = latest_run(sets, "lloyd_xy_day") if run_id is None else run_id
     start = load_centre_set(sets, rid)
-    root = root or job_dir(spark, "stream_kmeans_update", f"{base_dir}|{rid}|{decay}")
+    root = root or growing_dir(spark, "stream_kmeans_update", base_dir, "located_events", rid, decay)
     store = VersionedTable(spark, f"{root}/centres")
     schema = "cluster int, x double, y double, sin double, cos double, weight double"
     if store.read() is None:

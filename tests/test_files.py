@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import pytest
 
+from kartta.plans import files
 from kartta.sources import point_files, xy_files
 
 POINT_LINES = [
@@ -99,7 +100,6 @@ def test_label_export_writes_csv(spark, sf001, tmp_path):
 
 
 def test_point_scan_writes_what_the_classification_says(spark, data_root, tmp_path):
-    from kartta.plans import files
     from kartta.sources.tables import read_table
     from tests.conftest import assert_same_rows
 
@@ -115,10 +115,18 @@ def test_point_scan_writes_what_the_classification_says(spark, data_root, tmp_pa
 
 
 def test_files_with_headers_only_give_empty_tables(spark, tmp_path):
-    from kartta.plans import files
 
     # Made-up files that hold a header line and nothing else.
     point_lines = spark.createDataFrame([("a.csv", 1, "X;Y;Vkpv")], "file_name string, line_no int, line string")
     assert files._scan_points(spark, point_lines, str(tmp_path / "points")).count() == 0
     xy_lines = spark.createDataFrame([("b.csv", 1, "x,y")], "file_name string, line_no int, line string")
     assert files._stage_xy(spark, xy_lines, str(tmp_path / "xy")).count() == 0
+
+
+def test_converter_lines_may_be_padded_with_any_white_space(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b"x,y\r\n400000,6900000\r\n\t400001 ,\t6900001,abc\t\r\n")
+    got = files.export_xy_files(spark, str(tmp_path / "a.csv"))
+    again = files.export_xy_files(spark, str(tmp_path / "a.csv"))
+    for result in (got, again):  # a later run leaves the earlier result readable
+        labels = [r["label"] for r in result.orderBy("line_no").collect()]
+        assert len(labels) == 2 and labels[1] == "abc"

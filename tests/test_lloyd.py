@@ -136,6 +136,27 @@ def test_resumable_sweep_after_a_stop(spark, sf001, tmp_path):
     assert {r["k"]: r["value"] for r in full} == straight
 
 
+def test_sweep_goes_on_after_the_last_saved_pass(spark, sf001, tmp_path, monkeypatch):
+    import kartta.operators.lloyd as lloyd
+
+    real, calls = lloyd.assignment_stats, []
+
+    def counted(*args, **kw):
+        calls.append(1)
+        if len(calls) == 11 and stopping:
+            raise KeyboardInterrupt
+        return real(*args, **kw)
+
+    monkeypatch.setattr(lloyd, "assignment_stats", counted)
+    state, stopping = str(tmp_path / "curve"), True
+    with pytest.raises(KeyboardInterrupt):
+        clustering.elbow_curve_lloyd_resumable(spark, sf001, 20, 22, state_dir=state)
+    stopping, before = False, len(calls)
+    got = {r["k"]: r["value"] for r in clustering.elbow_curve_lloyd_resumable(spark, sf001, 20, 22, state_dir=state).collect()}
+    assert len(calls) - before <= 12  # passes 11 to 21 and the final costs
+    assert got == {r["k"]: r["value"] for r in clustering.elbow_curve_lloyd(spark, sf001, 20, 22).collect()}
+
+
 DAY_SQL = ("coalesce(list_position(['Maanantai','Tiistai','Keskiviikko','Torstai','Perjantai','Lauantai',"
            "'Sunnuntai'], vkpv), 0)")
 
@@ -166,19 +187,3 @@ def test_per_group_lloyd_matches_brute_force(spark, data_root, job, group, group
         assert [r["n"] for r in mine] == list(counts)
         for r, c in zip(mine, cen):
             assert (r["x"], r["y"]) == pytest.approx(tuple(c), rel=1e-12)
-
-
-def test_driver_and_shuffled_merges_give_identical_totals(spark, sf001, monkeypatch):
-    import kartta.operators.lloyd as lloyd
-    from kartta.operators.points import FEATURES_4D, clean_features
-    from kartta.sources.tables import read_table
-
-    pts = clean_features(read_table(spark, sf001, "located_events")).repartition(5)
-    feats, seeds = _hash_seeded_points(sf001, 12)
-    models = [Model(key=k, clusters=np.arange(k), centres=seeds[:k]) for k in (3, 7, 12)]
-    monkeypatch.setattr(lloyd, "DIRECT_MERGE_ROWS", 10**9)
-    direct = lloyd.assignment_stats(pts, models, list(FEATURES_4D))
-    monkeypatch.setattr(lloyd, "DIRECT_MERGE_ROWS", 0)
-    shuffled = lloyd.assignment_stats(pts, models, list(FEATURES_4D))
-    assert direct == shuffled
-    assert sum(n for _, n, _, _ in direct[12]) == len(feats)

@@ -77,3 +77,14 @@ def test_a_table_keeps_its_bucket_count(spark, tmp_path):
         current_state_table(spark, root, buckets=16).merge(spark.createDataFrame([_row(2, 1, 2, 2)], schema),
                                                            merge_current)
     assert current_state_table(spark, root, buckets=8).read().count() == 1
+
+
+def test_merge_shuffles_rows_once_and_never_sort_aggregates_them(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from kartta.plans.quality import merge_current as combine
+    from kartta.sources.tables import read_table
+
+    rows = read_table(spark, sf001, "located_events").withColumn("bucket", F.col("record_id") % 8).repartition("bucket")
+    plan = combine(rows, ["bucket"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "SortAggregate" not in plan
