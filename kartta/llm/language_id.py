@@ -70,9 +70,13 @@ class Model:
 
 def _sample(labelled: DataFrame, max_docs: int) -> DataFrame:
     """At most ``max_docs`` labelled rows, taken in turns from the languages, in the order of a hash of the id."""
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    order = (F.xxhash64("doc_id"), "doc_id")
+    turn = lambda *group: F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    # Each of 64 parts of a language gives up to four times its share, so no task ranks a whole language.
     ids = (labelled.select("doc_id", "lang").where("lang is not null and doc_id is not null")
-           .withColumn("turn", turn).where(F.col("turn") <= max_docs).orderBy("turn", "lang").limit(max_docs))
+           .withColumn("part", F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.lit(64)))
+           .withColumn("turn", turn("lang", "part")).where(F.col("turn") <= max_docs // 16 + 1)
+           .withColumn("turn", turn("lang")).orderBy("turn", "lang").limit(max_docs))
     chosen = labelled.sparkSession.createDataFrame(
         [(r.doc_id,) for r in ids.select("doc_id").collect()], "doc_id long")
     return labelled.join(F.broadcast(chosen), "doc_id", "left_semi").where("lang is not null").limit(max_docs)

@@ -111,9 +111,10 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     n_replaced is replaced.
     """
     text_hash = F.xxhash64("text")
-    found = stage(docs.select("text").distinct().select(
+    found = stage(docs.select(
         text_hash.alias("_hash"), F.md5("text").alias("_digest"),
-        F.regexp_extract_all("text", F.lit(_ANY), F.lit(0)).alias("found")).where(F.size("found") > 0), "found")
+        F.regexp_extract_all("text", F.lit(_ANY), F.lit(0)).alias("found")).where(F.size("found") > 0)
+        .dropDuplicates(["_hash", "_digest"]), "found")
     mentions = found.select("_hash", "_digest", F.posexplode("found").alias("pos", "entity"))
     entities = stage(mentions.select("entity").distinct().withColumn("kind", _kind(F.col("entity"))).withColumn(
         "identity", _identity(F.col("entity"), F.col("kind"))), "entities")
