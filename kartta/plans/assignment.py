@@ -1,6 +1,6 @@
 """Jobs that place points against a stored centre set.
 
-The centre set is loaded once (k rows, size-checked) and enters the plan as
+The centre set is loaded once (k rows) and enters the plan as
 literals, so every job here is a narrow projection over the points with no
 join and no shuffle, except the per-centre summary, which aggregates.
 """

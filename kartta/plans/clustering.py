@@ -222,7 +222,7 @@ def _lloyd_per_group(pts: DataFrame, group: str, k: int, seed: int, passes: int)
     Each group is seeded with its first ``k`` points in hash order. The seeds
     are the only per-group rows gathered on the driver (k per group); there
     the group values are numbered, and the numbers reach the points through a
-    size-checked broadcast join, so the kernel slices groups by integer id.
+    join, so the kernel slices groups by integer id.
     Returns (group value, cluster, n, x, y) per surviving centre.
     """
     spark = pts.sparkSession
