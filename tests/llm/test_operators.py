@@ -175,8 +175,9 @@ def test_embeddings_against_all_pairs(spark, monkeypatch):
     assert all((got[i].n_links, got[i].component_id) == (0, i) for i in range(2000, 2007)) and len(got) == 1007
 
 
-def test_word_model(spark, sf01):
-    docs = spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "text")
+def test_word_model(spark, sf01, monkeypatch):
+    monkeypatch.setattr(word_model, "BUCKET_WORDS", 5_000)  # many buckets and chunks
+    docs = spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "text").repartition(5)
     got = word_model.score_texts(docs, fold("doc_id", 5) != 1).withColumn("held_out", fold("doc_id", 5) == 1).collect()
     words = {r.doc_id: [*(r.text or "").encode().lower().split(), b"\n"] for r in docs.collect()}
     held = {r.doc_id for r in got if r.held_out}
