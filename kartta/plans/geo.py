@@ -185,6 +185,55 @@ def distinct_locations(spark: SparkSession, base_dir: str) -> DataFrame:
     return ev.groupBy("x", "y").agg(F.count("*").alias("n"), F.count_distinct("record_id").alias("records"))
 
 
+def hotspot_areas(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hot areas of any shape: groups of adjoining busy 3 km cells, with their size, events and mean position.
+
+    A cell is busy when it holds more events than the mean over all cells with
+    events. Cells that share an edge or a corner belong together. An area is
+    named after its first tile. Only the busy cells' grid indices reach the
+    driver to be grouped; the map has 133,120 cells, however many events there are.
+    """
+    pts = _clean(spark, base_dir).where(T.in_valid_area("x", "y"))
+    cells = pts.groupBy(T.cell_east("x").alias("east"), T.cell_north("y").alias("north")).agg(
+        F.count("*").alias("n"), F.sum(F.col("x").cast("long")).alias("x"), F.sum(F.col("y").cast("long")).alias("y"))
+    events, tiles = cells.agg(F.sum("n"), F.count("*")).first()
+    busy = cells.where(F.col("n") * F.lit(tiles) > F.lit(events or 0))
+    left, grouped = {(r.east, r.north) for r in busy.select("east", "north").collect()}, []
+    while left:
+        first = left.pop()
+        reached = [first]
+        while reached:
+            e, n = reached.pop()
+            grouped.append((e, n, *first))
+            near = left & {(e + i, n + j) for i in (-1, 0, 1) for j in (-1, 0, 1)}
+            left -= near
+            reached.extend(near)
+    groups = spark.createDataFrame(grouped, "east long, north long, group_east long, group_north long")
+    return busy.join(groups, ["east", "north"]).groupBy("group_east", "group_north").agg(
+        F.min(T.full_name_from_cells("east", "north")).alias("area"), F.count("*").alias("tiles"), F.sum("n").alias("n"),
+        (F.sum("x") / F.sum("n")).alias("x"), (F.sum("y") / F.sum("n")).alias("y")).drop("group_east", "group_north")
+
+
+def device_map_sheets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The map sheets each GPS device has touched at every level, numbered in the order it first reached them.
+
+    Reports are reduced to one row per device and 3 km cell before sheets of
+    coarser levels are named and ordered, so a device that sends most reports
+    still has no more rows than the map has cells.
+    """
+    gps = read_table(spark, base_dir, "gps_reports").where(F.col("lat").between(-90, 90) & F.col("lon").between(-180, 180))
+    placed = to_grid(gps.select("device", "report_id", "reported_at", "lat", "lon")).withColumn(
+        "cell", T.full_tile_name("x", "y")).where(F.col("cell").isNotNull())
+    times = placed.groupBy("device", "cell", "reported_at").agg(F.min("report_id").alias("report_id"), F.count("*").alias("n"))
+    cells = times.groupBy("device", "cell").agg(
+        F.min_by("report_id", "reported_at").alias("report_id"), F.min("reported_at").alias("reported_at"), F.sum("n").alias("n"))
+    named = cells.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(9))))
+    sheets = named.groupBy("device", "level", T.name_at_level("cell", F.col("level")).alias("tile")).agg(
+        F.min(F.struct("reported_at", "report_id")).alias("first"), F.sum("n").alias("n"))
+    order = Window.partitionBy("device", "level").orderBy("first")
+    return sheets.select("device", "level", "tile", F.row_number().over(order).alias("seq"), "n")
+
+
 def approx_distinct_tiles(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated number of distinct level-9 tiles per weekday number (HyperLogLog++)."""
     pts = _clean(spark, base_dir).where(T.in_valid_area("x", "y"))
