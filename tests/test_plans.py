@@ -16,6 +16,7 @@ JOBS = [
     geo.grid_to_lonlat, geo.lonlat_to_grid, geo.tile_assign_grid, geo.tile_cover_first_seen, geo.tile_weekday_counts,
     geo.hotspot_tiles_top, geo.tile_rollup_counts, geo.weekday_hotspot_tiles, geo.cell_density_lonlat,
     geo.distinct_locations, geo.approx_distinct_tiles, geo.approx_coordinate_quantiles,
+    geo.hotspot_areas, geo.device_map_sheets,
     quality.coordinate_quality_report, quality.weekday_value_report, quality.weekday_time_mismatch,
     quality.duplicate_record_report, quality.late_arrival_report, quality.default_point_share,
     quality.delivery_file_summary,
