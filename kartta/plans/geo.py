@@ -15,6 +15,7 @@ from kartta.functions.projection import grid_to_lonlat as to_lonlat
 from kartta.functions.projection import lonlat_label
 from kartta.functions.projection import lonlat_to_grid as to_grid
 from kartta.functions.weekday import weekday_ordinal
+from kartta.operators.nearest import nearest_points
 from kartta.operators.points import points_both_coordinates
 from kartta.plans.sql_text import day_sql, full_tile_sql, in_area_sql, level_name_sql
 from kartta.session import job_dir
@@ -234,6 +235,18 @@ def device_map_sheets(spark: SparkSession, base_dir: str) -> DataFrame:
     return sheets.select("device", "level", "tile", F.row_number().over(order).alias("seq"), "n")
 
 
+def gps_nearest_event(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The event nearest to every GPS report inside the tile area, however far, and its distance in metres.
+
+    Corrections and misplaced events count as they stand; of events on one spot the lowest record_id is named.
+    """
+    gps = read_table(spark, base_dir, "gps_reports").where(F.col("lat").between(-90, 90) & F.col("lon").between(-180, 180))
+    reports = to_grid(gps.select(F.col("report_id").alias("query_id"), "lat", "lon")).where(T.in_valid_area("x", "y"))
+    events = _clean(spark, base_dir).select(F.col("record_id").alias("id"), "x", "y")
+    return nearest_points(reports.select("query_id", "x", "y"), events).select(
+        F.col("query_id").alias("report_id"), F.col("id").alias("record_id"), "distance")
+
+
 def approx_distinct_tiles(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated number of distinct level-9 tiles per weekday number (HyperLogLog++)."""
     pts = _clean(spark, base_dir).where(T.in_valid_area("x", "y"))
