@@ -7,6 +7,7 @@ and read again, so a lost executor never sends a later stage back to an earlier
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kartta.llm import decontaminate, language_id, line_dedup, mixing, simhash_dedup
 from kartta.llm.common import read, stage
@@ -17,8 +18,9 @@ MIN_RATE = 0.25
 def identify_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drops documents in no language: those without any letter. Others get their language where it is unknown."""
     model = language_id.train(language_id.training_rows(docs))
-    found = language_id.identify(docs.select(*docs.columns), model)
-    return found.where(found.lang_pred != language_id.UNKNOWN).select(*docs.columns)
+    found = language_id.identify(docs, model)
+    known = found.where(found.lang_pred != language_id.UNKNOWN)
+    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
