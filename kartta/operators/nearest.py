@@ -31,7 +31,8 @@ def _cells(finest: DataFrame, names: tuple[str, str], level: int, above: int) ->
 
 def _near_cells(queries: DataFrame, points: DataFrame) -> DataFrame:
     """Pairs of smallest cells (qx, qy) of queries and (px, py) of points that may hold nearest neighbours."""
-    root = [F.lit(0).cast("long").alias(f"in_{c}") for c in ("qx", "qy", "px", "py")]
+    # The one cell of the top level is number 0. Taken from a column, as literal keys would make the first joins nested loops.
+    root = [F.col("id").alias(f"in_{c}") for c in ("qx", "qy", "px", "py")]
     pairs = queries.sparkSession.range(1).select(*root, F.lit(float("inf")).alias("reach"))
     for level, above in zip(LEVELS, (_ALL, *LEVELS)):
         inner = (pairs.join(_cells(queries, ("qx", "qy"), level, above), ["in_qx", "in_qy"])
