@@ -64,15 +64,18 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0, per_file: in
     """Writes ``pages`` (page_id, url, html) as gzipped WARC files, three records for each page.
 
     Of pages with the same payload of at least ``min_bytes`` bytes the one with the smallest page_id holds it,
-    the others revisit that page. A null html is an empty payload; rows without a page_id are not written, of
-    rows that share one only one is.
+    the others revisit that page. A null html is an empty payload; rows without a page_id are not written. Of
+    rows that share a page_id one is, that with the smallest payload digest and then url.
     """
     body = F.coalesce("html", F.lit(""))
     rows = pages.where("page_id is not null").select("page_id", "url", "html", F.sha1(body.cast("binary")).alias("sha1"))
-    first = rows.groupBy("sha1").agg(F.min("page_id").alias("first"))
+    digests = rows.groupBy("page_id").agg(F.min("sha1").alias("sha1"))
+    holders = digests.groupBy("sha1").agg(F.min("page_id").alias("first"))
     # The second key gives the join its own shuffle, whose large partitions adaptive execution may split.
     half = F.substring("sha1", 1, 20).alias("half")
-    placed = rows.select("*", half).join(first.select("*", half), ["sha1", "half"]).withColumn(
+    firsts = digests.select("*", half).join(holders.select("*", half), ["sha1", "half"]).select("page_id", "first")
+    single = rows.groupBy("page_id").agg(F.min(F.struct("sha1", "url", "html")).alias("page")).select("page_id", "page.*")
+    placed = single.join(firsts, "page_id").withColumn(
         "first", F.when(F.octet_length(body) >= min_bytes, F.col("first")).otherwise(F.col("page_id")))
 
     def build(batches):

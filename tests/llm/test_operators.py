@@ -271,3 +271,15 @@ def test_archives_round_trip(spark, tmp_path):
         assert r.response.payload_digest == "sha1:" + base64.b32encode(hashlib.sha1(body).digest()).decode()
         assert r.response.type == ("revisit" if page in (3, 4, 6) else "response") and r.request is not None
         assert bytes(r.response.content).partition(b"\r\n\r\n")[2] == (b"" if page in (3, 6) else body)
+
+
+def test_archives_hold_a_repeated_page_once(spark, tmp_path):
+    rows = [(1, "http://example.com/b", "x")] * 5 + [(1, "http://example.com/a", "x"), (2, None, "x"), (2, None, "y"), (3, None, "y")]
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(4), f"{tmp_path}/w")
+    records = warc.read_records(spark, f"{tmp_path}/w")
+    assert records.count() == records.select("record_id").distinct().count() == 9
+    got = {re.search(r"page_id: (\d+)", bytes(r.metadata.content).decode())[1]: r for r in warc.transactions(records).collect()}
+    digest = lambda text: "sha1:" + base64.b32encode(hashlib.sha1(text.encode()).digest()).decode()
+    least = min("xy", key=lambda text: hashlib.sha1(text.encode()).hexdigest())
+    assert {k: r.response.payload_digest for k, r in got.items()} == {"1": digest("x"), "2": digest(least), "3": digest("y")}
+    assert got["1"].uri == "http://example.com/a"
