@@ -29,7 +29,8 @@ _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em f
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CLOSES_ITSELF = frozenset("p li dt dd tr td th option".split())
 _MAIN = frozenset("article main".split())
-_ASIDE = frozenset("nav footer aside form dialog menu".split())
+_WHOLE = _MAIN | {"body", "html"}  # their names describe the page
+_ASIDE = frozenset("nav footer aside dialog menu".split())
 # Words in an element's class, id or role that name a part of a page around its article.
 _NAMES = frozenset(
     "ad ads adsense advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments "
@@ -38,17 +39,40 @@ _NAMES = frozenset(
     "replies reply search share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar "
     "widget widgets".split())
 _TOP_NAMES = frozenset("header masthead".split())  # of a page, but not of an article
+_TALK = frozenset("comment comments discussion disqus replies reply".split())
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
 
-IN_MAIN, AROUND = 8.0, 40.0  # costs of going against a container's sign
+IN_MAIN, AROUND = 8.0, 12.0  # costs of going against a container's sign
+# A container with more than this share of the page's text is no part around it, whatever its name; a discussion
+# may well be longer than its article.
+MOST, MOST_TALK = 0.5, 0.9
 SAME_PARENT, NEXT = 1.0, 0.5  # costs of labelling related nodes differently
 
 
-def blocks(page: str):
-    """Text blocks in page order: (text, parent, in an article, in a part around it, share of linked text)."""
+def blocks(page: str) -> list[tuple[str, int, bool, bool, float]]:
+    """Text blocks in page order: (text, parent, in an article, in a part around it, share of linked text).
+
+    Forms and the names of containers tell parts around an article only if they hold little of the page's text:
+    whole pages stand in one form, and names like "has-sidebar" describe the page.
+    """
+    outer, most = [0], [0.0]  # of each element: the one around it; the share of text up to which its sign counts
+    found = list(_blocks(page, outer, most))
+    size = [0.0] * len(outer)
+    for text, _, _, _, linked, number in found:
+        size[number] += len(text) * (1 - linked)
+    for number in range(len(outer) - 1, 0, -1):
+        size[outer[number]] += size[number]
+    signed = [False] * len(outer)
+    for number in range(1, len(outer)):
+        signed[number] = signed[outer[number]] or most[number] > 0 and size[number] <= most[number] * size[0]
+    return [(text, parent, main, around or signed[number], linked) for text, parent, main, around, linked, number in found]
+
+
+def _blocks(page: str, outer: list[int], most: list[float]):
+    """Text blocks with the number of the element they stand in; adds every element to ``outer`` and ``most``."""
     stack = [(0, "", False, False)]  # number, tag, in an article, in a part around it
-    opened, links, at = 0, 0, 0
+    links, at = 0, 0
     pieces: list[tuple[str, bool]] = []
 
     def flush():
@@ -61,7 +85,7 @@ def blocks(page: str):
                 depth -= 1
             number, _, main, around = stack[depth]
             parent = stack[depth - 1][0] if stack[depth][1] in _CLOSES_ITSELF or stack[depth][1][:1] == "h" else number
-            return [(text, parent, main, around or stack[-1][3], min(1.0, linked / len(text)))]
+            return [(text, parent, main, around or stack[-1][3], min(1.0, linked / len(text)), stack[-1][0])]
         return []
 
     for tag in _TOKEN.finditer(page):
@@ -89,10 +113,14 @@ def blocks(page: str):
                         break
             _, _, main, around = stack[-1]
             words = {w for m in _NAMED.finditer(tag[4]) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
-            around = around or name in _ASIDE or bool(words & _NAMES) and name not in ("body", "html", "main") or bool(
-                _HIDDEN.search(tag[4])) or not main and (name == "header" or bool(words & _TOP_NAMES))
-            opened += 1
-            stack.append((opened, name, main or name in _MAIN, around))
+            around = around or name in _ASIDE or bool(_HIDDEN.search(tag[4])) or not main and name == "header"
+            if name in _WHOLE or not (name == "form" or words & _NAMES or not main and words & _TOP_NAMES):
+                share = 0.0
+            else:
+                share = MOST_TALK if words & _TALK else MOST
+            stack.append((len(outer), name, main or name in _MAIN, around))
+            outer.append(stack[-2][0])
+            most.append(share)
         links = sum(1 for s in stack if s[1] == "a")
     if at < len(page):
         pieces.append((unescape(page[at:]), links > 0))

@@ -219,6 +219,18 @@ def test_main_text(spark):
     assert got[4] == "\n".join(["Some words here."] * 20_000) and got[6] == ""
 
 
+@pytest.mark.parametrize("around", [
+    "<article class='post category-legal tag-ads'>{}</article>", "<div class='content has-sidebar'>{}</div>",
+    "<form id='aspnetForm'><div>{}</div></form>", "<main><div class='comments-open header-fixed'>{}</div></main>"])
+def test_names_of_the_whole_page_do_not_hide_its_text(around):
+    text = "\n".join(f"Paragraph {i} tells of a river, a mill and the people who lived there." for i in range(8))
+    body = "".join(f"<p>{line}</p>" for line in text.split("\n"))
+    extra = "<div class='sidebar'>Popular today.</div><form><label>Your mail</label></form>"
+    talk = "<div id='comments'>" + "<p>I have seen this mill, and it was a fine one.</p>" * 20 + "</div>"
+    assert main_text.main_text("<body class='header-fixed'>" + around.format(body + extra) + "</body>") == text
+    assert main_text.main_text(f"<body><div>{body}</div>{talk}</body>") == text
+
+
 def test_min_cut_is_the_cheapest_labelling():
     dice = random.Random(6)
     for _ in range(30):
