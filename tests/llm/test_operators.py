@@ -260,6 +260,23 @@ def test_surrogates(spark):
     assert len(set(hosts)) == 400 and not set(hosts) & set(texts)
 
 
+def test_surrogates_of_names_and_phones(spark):
+    texts = ["Mr John Smith met Mrs. Anna van Berg-Lund. Smith smiled; Berg did not, and John left. Blacksmith Smithson stayed.",
+             "Mr. Smith and Mr Smith", "Call +33 1 42 68 53 00, +442079460958 or +44 20 7946 0958.", "5551234567", "020 7946 0958",
+             "On 01.02.2024 at 1700000000 we had 0.5551234567 of 12345678901."]
+    got = {r.doc_id: r for r in surrogates.replace_personal_data(_docs(spark, texts), "secret").collect()}
+    name = r"([A-Z][a-z]+n)"
+    hit = re.fullmatch(rf"Mr {name} {name} met Mrs\. ([A-Z]\w+na) van ([A-Z]\w+na)-([A-Z]\w+na)\. (\w+) smiled; (\w+) did not, "
+                       r"and (\w+) left\. Blacksmith Smithson stayed\.", got[0].text)
+    john, smith, anna, berg, lund, *later = hit.groups()
+    assert later == [smith, berg, john] and not {john, smith, anna, berg, lund} & {"John", "Smith", "Anna", "Berg", "Lund"}
+    assert got[1].text == f"Mr. {smith} and Mr {smith}" and got[0].n_replaced == 8
+    french, plain, spaced = re.fullmatch(r"Call (\+33 \d \d\d \d\d \d\d \d\d), (\+44\d{10}) or (\+44 \d\d \d{4} \d{4})\.", got[2].text).groups()
+    assert french != "+33 1 42 68 53 00" and plain == spaced.replace(" ", "") != "+442079460958"
+    assert re.fullmatch(r"\d{10}", got[3].text) and got[3].text != texts[3]
+    assert re.fullmatch(r"\d{3} \d{4} \d{4}", got[4].text) and got[4].text != texts[4] and got[5].text == texts[5]
+
+
 def test_mixing(spark, sf01):
     docs, labels = (spark.read.parquet(f"{sf01}/{t}.parquet") for t in ("documents", "labels"))
     mixed = mixing.mix(docs, labels)
