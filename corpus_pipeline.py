@@ -16,11 +16,12 @@ MIN_RATE = 0.25
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drops documents in no language: those without any letter. Others get their language where it is unknown."""
+    """Drops documents without any letter. Others get their language where it is unknown and one could be learnt."""
     model = language_id.train(language_id.training_rows(docs))
     found = language_id.identify(docs, model)
-    known = found.where(found.lang_pred != language_id.UNKNOWN)
-    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    lettered = found.where((F.col("lang_pred") != language_id.UNKNOWN) | F.col("text").rlike(r"\p{L}"))
+    named = F.when(F.col("lang_pred") != language_id.UNKNOWN, F.col("lang_pred"))
+    return lettered.withColumn("lang", F.coalesce("lang", named)).select(*docs.columns)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -36,3 +36,10 @@ def test_stages_keep_the_columns_of_documents(spark, data_root):
         docs = step(spark, docs, base)
         assert docs.dtypes == first.dtypes
     assert 0 < docs.count() <= first.count()
+
+
+def test_documents_stay_when_no_language_is_known(spark, tmp_path):
+    texts = ["the river and the mill", "123 456 !?", "река", None, ""]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    got = corpus_pipeline.identify_language(spark, docs, str(tmp_path)).orderBy("doc_id").collect()
+    assert [tuple(r) for r in got] == [(0, texts[0], None), (2, texts[2], None)]
