@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from kartta.llm import decontaminate, language_id, line_dedup, mixing, simhash_dedup
 from kartta.llm.common import read, stage
 
-MIN_RATE = 0.25
+TOXIC = 0.5  # from this probability on, a document goes: it is toxic rather than not
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -41,9 +41,10 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Gives documents the rate at which to use them; those hardly used any more (toxic ones) go."""
+    """Drops toxic documents and gives the others the rate at which to use them."""
     mixed = mixing.mix(docs, read(spark, base_dir, "labels"))
-    return mixed.where(mixed.rate >= MIN_RATE).select(*docs.columns, "n_tokens", "posterior", "rate")
+    toxic = F.get("posterior", F.lit(mixing.DOMAINS.index("toxic")))
+    return mixed.where(toxic < TOXIC).select(*docs.columns, "n_tokens", "posterior", "rate")
 
 
 STAGES = [

@@ -8,6 +8,8 @@ match the targets as closely as a small pull towards rate 1 allows.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
@@ -90,20 +92,22 @@ def _rate(prices: list[float]) -> Column:
     return F.greatest(F.lit(0.0), sum((-p * F.get("posterior", F.lit(k)) for k, p in enumerate(prices)), F.lit(1.0)))
 
 
-def fit_rates(scored: DataFrame, targets: dict[str, float] = TARGETS, pull: float = 0.05, tolerance: float = 1e-3,
-              max_steps: int = 40) -> Column:
+def fit_rates(scored: DataFrame, targets: dict[str, float] = TARGETS, pull: float = 0.05, tolerance: float = 1e-3) -> Column:
     """Rate of each row of ``scored`` (n_tokens, posterior) as a column expression.
 
     ``targets`` are the domains' shares of the corpus's tokens. The gradient of a document's rate is the
     residuals of its domains, weighted by its probabilities, so the sum of all steps so far is one price per
     domain, and the projection onto nonnegative rates is taken from that sum. Residuals weigh the more the
-    smaller a domain, which keeps steps of length 1 stable. Only one total per domain leaves the executors in
-    a step. Stops when no price moves by more than ``tolerance``.
+    smaller a domain, which keeps steps of length 1 stable. Steps start from prices carried on in the direction
+    of the last step (Nesterov's momentum), as a rare domain's price has a long way to go. Only one total per
+    domain leaves the executors in a step. Stops when no step moves a price by ``tolerance``, which a ``pull``
+    above 0 makes sure of.
     """
-    prices = [0.0] * len(DOMAINS)
+    prices = ahead = [0.0] * len(DOMAINS)
+    slow = math.sqrt(pull / (1 + pull))
     size, weights = 0.0, []
-    for _ in range(max_steps):
-        row = scored.agg(*(F.sum(F.col("n_tokens") * _rate(prices) * F.get("posterior", F.lit(k)))
+    while True:
+        row = scored.agg(*(F.sum(F.col("n_tokens") * _rate(ahead) * F.get("posterior", F.lit(k)))
                            for k in range(len(DOMAINS)))).first()
         tokens = [x or 0.0 for x in row]
         if not size:
@@ -112,10 +116,11 @@ def fit_rates(scored: DataFrame, targets: dict[str, float] = TARGETS, pull: floa
                 break
             weights = [size / max(x, 1e-3 * size) for x in tokens]
         moved = [(p + w * (x / size - targets[d])) / (1 + pull)
-                 for p, w, x, d in zip(prices, weights, tokens, DOMAINS)]
-        done = max(abs(a - b) for a, b in zip(prices, moved)) < tolerance
+                 for p, w, x, d in zip(ahead, weights, tokens, DOMAINS)]
+        going = any(abs(a - b) >= tolerance for a, b in zip(ahead, moved))
+        ahead = [m + (1 - slow) / (1 + slow) * (m - p) for m, p in zip(moved, prices)]
         prices = moved
-        if done:
+        if not going:
             break
     return _rate(prices)
 

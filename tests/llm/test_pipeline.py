@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 import corpus_pipeline
+from kartta.llm import mixing
 
 WORDS = ("amber basket candle dragon ember falcon garden harbour island jungle kettle lantern meadow needle orchard "
          "pepper quarry ribbon saddle timber umbrella velvet willow yellow zephyr").split()
@@ -43,3 +46,27 @@ def test_documents_stay_when_no_language_is_known(spark, tmp_path):
     docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
     got = corpus_pipeline.identify_language(spark, docs, str(tmp_path)).orderBy("doc_id").collect()
     assert [tuple(r) for r in got] == [(0, texts[0], None), (2, texts[2], None)]
+
+
+def test_only_toxic_documents_go_whatever_the_mixture(spark, tmp_path):
+    dice = random.Random(4)
+    words = {"good": WORDS[:8], "junk": WORDS[8:16], "toxic": WORDS[16:]}
+    kinds = ["junk"] * 170 + ["good"] * 20 + ["toxic"] * 10
+    spark.createDataFrame([(i, int(k == "good"), int(k == "toxic")) for i, k in enumerate(kinds)],
+                          "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = spark.createDataFrame([(i, " ".join(dice.choices(words[k], k=40))) for i, k in enumerate(kinds)],
+                                 "doc_id long, text string")
+    got = {r.doc_id for r in corpus_pipeline.mix_domains(spark, docs, str(tmp_path)).collect()}
+    assert got == {i for i, k in enumerate(kinds) if k != "toxic"}
+
+
+def test_rates_of_a_corpus_with_little_toxic_text_are_fitted_to_the_end(spark):
+    dice = np.random.default_rng(7)
+    p = dice.dirichlet([4, 1, 0.05], 500)
+    rows = spark.createDataFrame([(100, list(map(float, x))) for x in p], "n_tokens long, posterior array<double>")
+    got = np.array([r.rate for r in rows.select(mixing.fit_rates(rows).alias("rate")).collect()])
+    share, prices = p.mean(0), np.zeros(3)
+    for _ in range(5000):
+        used = (np.maximum(0, 1 - p @ prices)[:, None] * p).mean(0)
+        prices = (prices + (used - [mixing.TARGETS[d] for d in mixing.DOMAINS]) / np.maximum(share, 1e-3)) / 1.05
+    assert np.abs(got - np.maximum(0, 1 - p @ prices)).max() < 0.02
