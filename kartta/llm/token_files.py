@@ -16,10 +16,14 @@ import os
 import struct
 import uuid
 import zlib
+from bisect import bisect_left
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,7 +34,8 @@ from kartta.session import work_root
 MAGIC = b"KTOKENS1"
 FILE_IDS = 16_000_000  # a file is closed at this many ids; a longer document has a file of its own
 STEP = 256
-_WORDS = 200_000  # different words a task remembers with their ids
+TOGETHER = 8_000_000  # bytes of text that are encoded at once
+KNOWN_PARTS = 500_000  # different parts of texts that a worker remembers with their ids
 
 
 class EliasFano:
@@ -118,37 +123,80 @@ class TokenFile:
 
 
 class Encoder:
-    """Encodes texts word by word, each different word once.
+    """Encodes texts part by part, each different part once.
 
-    Fits tokenizers that drop white space and let no token span it: a text's ids are then those of its words.
+    Fits tokenizers that drop white space and let no token span white space or the edge between letters and
+    punctuation: a text's ids are then those of its parts. Words are cut only between an ASCII letter or digit and
+    ASCII punctuation, not after an apostrophe, and not where they hold one of the tokenizer's special tokens.
     """
 
     def __init__(self, tokenizer: str):
         from tokenizers import Tokenizer
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for every core already
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self._forget()
-
-    def _forget(self) -> None:
-        self.number: dict[bytes, int] = {}
-        self.known, self.starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
-
-    def encode(self, text: bytes) -> np.ndarray:
-        words = text.split()
-        new = [w for w in dict.fromkeys(words) if w not in self.number]
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.number: dict[str, int] = {}
+
+    def _ids(self, parts: list[str], letters: bool) -> list[list[int]]:
+        """The ids of each part. Parts of ``letters`` alone take the tokenizer's steps together, which is faster."""
+        if letters and self.tokenizer.normalizer and self.tokenizer.pre_tokenizer:
+            plain = self.tokenizer.normalizer.normalize_str(" ".join(parts))
+            pieces = self.tokenizer.pre_tokenizer.pre_tokenize_str(plain)
+            if len(pieces) == len(parts):  # so each part is one piece
+                tokenize = self.tokenizer.model.tokenize
+                return [[t.id for t in tokenize(piece)] for piece, _ in pieces]
+        return [e.ids for e in self.tokenizer.encode_batch(parts, add_special_tokens=False)]
+
+    def _learn(self, parts: list[str]) -> None:
+        found = []
+        parts = sorted(parts, key=str.isalpha)
+        edge = bisect_left(parts, True, key=str.isalpha)
+        for start, end, letters in ((0, edge, False), (edge, len(parts), True)):
+            for at in range(start, end, 5000):  # the library's results take much more memory than the ids
+                found += self._ids(parts[at:min(at + 5000, end)], letters)
+        self.number.update(zip(parts, range(len(self.number), len(self.number) + len(found))))
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32)])
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(f) for f in found])])
+
+    def _encode_parts(self, parts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of ``parts`` and where each part's ids start."""
+        coded = parts.dictionary_encode()
+        different = coded.dictionary.to_pylist()
+        new = [p for p in different if p not in self.number]
+        if not self.number or len(self.number) + len(new) > KNOWN_PARTS:
+            self.number, self.ids, self.starts, new = {}, np.zeros(0, np.uint32), np.zeros(1, np.int64), different
         if new:
-            if len(self.number) > _WORDS:
-                self._forget()
-                new = list(dict.fromkeys(words))
-            found = [e.ids for e in self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)]
-            self.number.update(zip(new, range(len(self.number), len(self.number) + len(new))))
-            self.known = np.concatenate([self.known, *(np.array(f, np.uint32) for f in found)])
-            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(f) for f in found])])
-        at = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
-        sizes = self.starts[at + 1] - self.starts[at]
-        ends = np.cumsum(sizes)
-        steps = np.arange(ends[-1] if len(ends) else 0) - np.repeat(ends - sizes, sizes)
-        return self.known[np.repeat(self.starts[at], sizes) + steps]
+            self._learn(new)
+        at = np.fromiter(map(self.number.__getitem__, different), np.int64, len(different))[coded.indices.to_numpy()]
+        return _gather(self.ids, self.starts, at)
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each of ``texts``, strings without nulls."""
+        words = pc.ascii_split_whitespace(texts)
+        coded = words.flatten().dictionary_encode()
+        different = cut = coded.dictionary
+        for edge in (r"([A-Za-z0-9])([!-/:-@\[-`{-~])", r"([!-&(-/:-@\[-`{-~])([A-Za-z0-9])"):
+            cut = pc.replace_substring_regex(cut, edge, r"\1 \2")
+        for token in self.special:
+            cut = pc.if_else(pc.match_substring(different, token), different, cut)
+        parts = pc.ascii_split_whitespace(cut)
+        ids, starts = self._encode_parts(parts.flatten())
+        ids, starts = _gather(ids, starts[parts.offsets.to_numpy()], coded.indices.to_numpy())
+        return np.split(ids, starts[words.offsets.to_numpy()[1:-1]])
+
+
+def _gather(values: np.ndarray, starts: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stretches ``at`` of ``values`` one after another, and where each then starts."""
+    sizes = np.diff(starts)[at]
+    ends = np.concatenate([[0], np.cumsum(sizes)])
+    return values[np.repeat(starts[at] - ends[:-1], sizes) + np.arange(ends[-1])], ends
+
+
+@lru_cache(maxsize=1)
+def _encoder(tokenizer: str) -> Encoder:
+    """One encoder for all tasks of a Python worker, which so keeps what it learnt."""
+    return Encoder(tokenizer)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1) -> None:
@@ -162,20 +210,27 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
 
     width = 2 if max(Tokenizer.from_str(tokenizer).get_vocab_size(), end_id + 1) <= 1 << 16 else 4
 
+    def encoded(encoder: Encoder, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, np.ndarray]]:
+        for batch in batches:
+            names, texts = batch.column(0).to_pylist(), pc.fill_null(batch.column(1).cast(pa.large_string()), "")
+            ends = np.cumsum(pc.binary_length(texts).to_numpy()) // TOGETHER
+            for part in np.split(np.arange(len(names)), np.flatnonzero(np.diff(ends)) + 1):
+                if len(part):
+                    yield from zip(names[part[0]:part[-1] + 1], encoder.encode(texts[part[0]:part[-1] + 1]))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, task, number = Encoder(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, task, number = _encoder(tokenizer), TaskContext.get().partitionId(), 0
         names, ids, size = [], [], 0
         out = lambda: pa.RecordBatch.from_arrays(
             [pa.array([TokenFile.build(task, number, width, names, ids)], pa.binary())], ["file"])
-        for batch in batches:
-            for name, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary())):
-                found = np.append(encoder.encode(text.as_py() or b""), np.uint32(end_id))
-                if names and size + len(found) > FILE_IDS:
-                    yield out()
-                    names, ids, size, number = [], [], 0, number + 1
-                names.append(name)
-                ids.append(found if width == 4 else found.astype(np.uint16))
-                size += len(found)
+        for name, found in encoded(encoder, batches):
+            found = np.append(found, np.uint32(end_id))
+            if names and size + len(found) > FILE_IDS:
+                yield out()
+                names, ids, size, number = [], [], 0, number + 1
+            names.append(name)
+            ids.append(found.astype(f"<u{width}"))
+            size += len(found)
         if names:
             yield out()
 
