@@ -1,24 +1,22 @@
 """Lloyd's k-means over a distributed point table.
 
-One pass is one Spark job. Every task assigns the points of its Arrow batches
-to their nearest centres with NumPy and emits, once at the end of its
-partition, only per-cluster partial sums
-``(model, cluster, n, sums, squared distance)``; Spark merges those rows in a
-small aggregation and the driver receives one row per centre. The points are
-never shuffled, and what reaches the driver is bounded by the number of
+Points are first packed into blocks of neighbours, once for all passes. One pass is one Spark job: every task
+puts a tree of summaries (count, sums, spread and extent of ever smaller runs of neighbouring points) over each of its
+blocks. A run whose points all have the same nearest centre is assigned whole from its summary; only runs on the
+border between clusters are opened, down to single points. A task emits, once at the end of its
+partition, only per-cluster partial sums ``(model, cluster, n, sums, squared distance)``; Spark merges those rows in a
+small aggregation and the driver receives one row per centre, so what reaches it is bounded by the number of
 centres, not by the data.
 
 Several independent models advance in the same pass: all k of an elbow sweep,
 one model per weekday or per municipality, or one per stored seed set. A
 model may be restricted to the points of one group (an integer group id
-column), and may use only the first ``dims`` features. The points are never
-moved to their group: every task serves all groups, so a group holding a
-third of the rows costs no more per task than any other.
+column), and may use only the first ``dims`` features. A group's points are spread over tasks like all others, so a
+group holding a third of the rows costs no more per task than any other.
 
-Partial sums are cast to exact decimals before Spark adds them, so the merged
-totals, and therefore the centres, do not depend on the order in which
-shuffle blocks arrive: reruns on the same data and partitioning agree to the
-last bit, and "the centres stopped changing" is an exact test.
+Sums are kept as whole numbers of 2^-20 units: within a block they are exact in double precision, beyond it they
+are integers. So the centres do not depend on partitioning or order: reruns agree to the last bit, and "the centres
+stopped changing" is an exact test.
 
 Semantics: a point joins its nearest centre by squared Euclidean distance, the
 lowest cluster winning a tie; a centre with members moves to their mean; a
@@ -29,14 +27,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 from decimal import Decimal
+from fractions import Fraction
 
 import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SUM_TYPE = "decimal(38,8)"
 COST_TYPE = "decimal(38,4)"
+UNIT = 1 << 20  # features count in 1/UNIT steps
+BLOCK = 1 << 14  # points of a block, few enough for exact sums in double precision
+RUNS = (2048, 256, 32, 4)  # points summed up by one node, level by level
 
 
 @dataclass
@@ -58,120 +59,193 @@ class Model:
         return int(self.centres.shape[1])
 
 
-def _blocks(models: list[Model]) -> list[tuple]:
-    """Models that see the same points (group) with the same dimensions share one centre stack."""
-    blocks: dict[tuple, list[Model]] = {}
-    for m in models:
-        blocks.setdefault((m.group, m.dims), []).append(m)
-    out = []
-    for (group, dims), ms in blocks.items():
-        stacked = np.ascontiguousarray(np.vstack([m.centres for m in ms]), dtype=np.float64)
-        members, at = [], 0
-        for m in ms:
-            k = int(m.centres.shape[0])
-            members.append((int(m.key), np.asarray(m.clusters, dtype=np.int32), at, at + k))
-            at += k
-        out.append((group, dims, stacked, members))
-    return out
+def _block_fn(n_features: int, has_group: bool):
+    """Builds the function that cuts Arrow batches of points into blocks.
 
+    Each block is its group and its tree: different points, neighbours near each other, how often each occurs, and
+    summaries of runs of points. Like the pass itself it is a closure over plain values that imports what it needs, so Python workers can run
+    it without importing this package.
+    """
+    size, unit, runs = BLOCK, UNIT, RUNS
 
-def _assign_fn(models: list[Model], n_features: int, has_group: bool):
-    """Builds the per-partition function for ``mapInArrow``.
+    def blocks(batches):
+        import numpy as np
 
-    For every block of models it fills one (rows x all centres) matrix of
-    squared distances, a chunk of rows at a time, summing the per-feature
-    squares in feature order, and takes each model's nearest centre from its
-    own columns (``argmin`` keeps the first, i.e. lowest, cluster on ties).
-    Counts and sums are kept as running totals over the partition's batches
-    and emitted once at its end: one row per model and cluster with members,
-    however many rows the partition holds. It is a closure over plain NumPy
-    arrays and imports what it needs itself, so Python workers can run it
-    without importing this package.
+        def spread_bits(v):
+            for shift, mask in ((16, 0x0000FFFF0000FFFF), (8, 0x00FF00FF00FF00FF), (4, 0x0F0F0F0F0F0F0F0F),
+                                (2, 0x3333333333333333), (1, 0x5555555555555555)):
+                v = (v | v << np.uint64(shift)) & np.uint64(mask)
+            return v
+
+        def tree(points, weights):
+            """The points and the levels above them: count, sums, mean, squared deviations, middle and extent of runs."""
+            levels = []
+            used = [r for r in runs if r <= len(points)]
+            if used:
+                more = -len(points) % used[0]
+                points = np.concatenate([points, np.repeat(points[-1:], more, axis=0)])
+                weights = np.concatenate([weights, np.zeros(more, weights.dtype)])
+            for r in used:
+                parts, w = points.reshape(-1, r, n_features), weights.reshape(-1, r)
+                n = w.sum(axis=1)
+                sums = (parts * w[:, :, None]).sum(axis=1)
+                mean = sums / np.maximum(n, 1)[:, None]
+                off = (((parts - mean[:, None]) ** 2) * w[:, :, None]).sum(axis=1)
+                low, high = parts.min(axis=1), parts.max(axis=1)
+                levels.append((n, sums, mean, off, (low + high) / 2, (high - low) / 2))
+            return points, weights, levels
+
+        def cut(rows):
+            # Points near each other in the first two features get near places on a Z-shaped curve.
+            at = [np.clip(rows[:, j] + 2**31, 0, 2**32 - 1).astype(np.uint64) for j in range(min(2, n_features))]
+            curve = sum(spread_bits(v) << np.uint64(j) for j, v in enumerate(at))
+            rows = rows[np.lexsort((*rows[:, :2].T, curve, *rows[:, 2:].T))]
+            first = np.flatnonzero(np.concatenate([[True], (rows[1:] != rows[:-1]).any(axis=1)]))
+            weights = np.diff(np.append(first, len(rows)))
+            groups = rows[first, -1] if has_group else np.zeros(len(first))
+            edges = np.flatnonzero(np.diff(groups)) + 1
+            for a, b in zip([0, *edges], [*edges, len(first)]):
+                yield int(groups[a]), tree(rows[first[a:b], :n_features], weights[a:b])
+
+        held, count = [], 0
+        for batch in batches:
+            rows = np.column_stack([np.asarray(batch.column(j).to_numpy(zero_copy_only=False), dtype=np.float64)
+                                    for j in range(n_features + has_group)])
+            held.append(np.round(rows * unit) / unit)
+            count += len(rows)
+            if count >= size:
+                rows = np.concatenate(held)
+                for start in range(0, count - size + 1, size):
+                    yield from cut(rows[start:start + size])
+                held = [rows[count - count % size:]]
+                count %= size
+        if count:
+            yield from cut(np.concatenate(held))
+
+    return blocks
+
+
+def _assign_fn(models: list[Model], n_features: int, read):
+    """Builds the per-partition function of one pass; ``read`` gives the blocks of a partition's batches.
+
+    A run of points lies whole in a centre's cell if, for every other centre, the centre of the run's extent is farther
+    from the border between both than the extent reaches. Single points take the ``argmin`` of their squared
+    distances, summed in feature order, which keeps the first, i.e. lowest, cluster on ties.
     """
-    blocks = _blocks([m for m in models if m.centres.shape[0] > 0])
-    budget = 1 << 21
+    models = [(int(m.key), m.group, np.asarray(m.clusters, np.int32), np.ascontiguousarray(m.centres, np.float64))
+              for m in models if m.centres.shape[0] > 0]
+    unit = UNIT
 
     def assign(batches):
+        from decimal import Decimal
+
         import numpy as np
         import pyarrow as pa
 
-        # Running per-partition totals of every model: counts, squared distances, feature sums.
-        totals = {}
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            pts = np.column_stack(
-                [np.asarray(batch.column(j).to_numpy(zero_copy_only=False), dtype=np.float64)
-                 for j in range(n_features)]
-            )
-            if has_group:
-                # One stable sort per batch puts every group's rows together in their
-                # original order, so each group is a slice, however many groups there are.
-                grp = np.asarray(batch.column(n_features).to_numpy(zero_copy_only=False), dtype=np.int64)
-                order = np.argsort(grp, kind="stable")
-                sorted_grp = grp[order]
-            for bi, (group, dims, cen, members) in enumerate(blocks):
-                if group is None:
-                    rows = pts
-                else:
-                    lo, hi = np.searchsorted(sorted_grp, [group, group + 1])
-                    rows = pts[order[lo:hi]]
-                n = rows.shape[0]
-                if n == 0:
+        def distances(points, centres):
+            d = np.subtract.outer(points[:, 0], centres[:, 0])
+            d *= d
+            for j in range(1, centres.shape[1]):
+                t = np.subtract.outer(points[:, j], centres[:, j])
+                t *= t
+                d += t
+            return d
+
+        apart = [np.sqrt(distances(c, c)) for _, _, _, c in models]
+        totals = [None] * len(models)
+        for group, (points, weights, levels) in read(batches):
+            none = np.zeros_like(points)
+            levels = [*levels, (weights, points * weights[:, None], points, none, points, none)]
+            for i, (_, only, _, centres) in enumerate(models):
+                if only is not None and only != group:
                     continue
-                total = cen.shape[0]
-                chunk = max(1, min(n, budget // total))
-                labels = [np.empty(n, dtype=np.int64) for _ in members]
-                best = [np.empty(n, dtype=np.float64) for _ in members]
-                dist = np.empty((chunk, total))
-                tmp = np.empty((chunk, total))
-                for start in range(0, n, chunk):
-                    sub = rows[start:start + chunk]
-                    m = sub.shape[0]
-                    d, t = dist[:m], tmp[:m]
-                    np.subtract(sub[:, 0:1], cen[:, 0], out=d)
-                    np.multiply(d, d, out=d)
-                    for j in range(1, dims):
-                        np.subtract(sub[:, j:j + 1], cen[:, j], out=t)
-                        np.multiply(t, t, out=t)
-                        d += t
-                    for i, (_, _, a, b) in enumerate(members):
-                        idx = d[:, a:b].argmin(axis=1)
-                        labels[i][start:start + m] = idx
-                        best[i][start:start + m] = d[np.arange(m), a + idx]
-                for i, (key, cl, a, b) in enumerate(members):
-                    k = b - a
-                    acc = totals.get((bi, i))
-                    if acc is None:
-                        acc = totals[(bi, i)] = [np.zeros(k, dtype=np.int64), np.zeros(k),
-                                                 np.zeros((n_features, k))]
-                    acc[0] += np.bincount(labels[i], minlength=k)
-                    acc[1] += np.bincount(labels[i], weights=best[i], minlength=k)
+                k, dims = centres.shape
+                found = np.zeros((n_features + 2, k))
+                open_runs = np.arange(len(levels[0][0]))
+                for depth, (n, sums, mean, off, middle, extent) in enumerate(levels):
+                    rows = np.arange(len(open_runs))
+                    d = distances(middle[open_runs], centres)
+                    near = d.argmin(axis=1)
+                    if depth < len(levels) - 1:
+                        best = d[rows, near]
+                        reach = 2 * np.sqrt((extent[open_runs, :dims] ** 2).sum(axis=1))
+                        inside = d - best[:, None] > reach[:, None] * apart[i][near] + 1e-9 * d
+                        inside[rows, near] = True
+                        whole = inside.all(axis=1)
+                        again, open_runs, near = open_runs[~whole], open_runs[whole], near[whole]
+                    w = n[open_runs]
+                    found[0] += np.bincount(near, weights=w, minlength=k)
+                    gap = ((mean[open_runs, :dims] - centres[near]) ** 2).sum(axis=1)
+                    found[1] += np.bincount(near, weights=off[open_runs, :dims].sum(axis=1) + w * gap, minlength=k)
                     for j in range(n_features):
-                        acc[2][j] += np.bincount(labels[i], weights=rows[:, j], minlength=k)
-        out_key, out_cluster, out_n, out_sq = [], [], [], []
-        out_sums = [[] for _ in range(n_features)]
-        for (bi, i), (counts, sq, sums) in totals.items():
-            key, cl, _, _ = blocks[bi][3][i]
-            present = np.nonzero(counts)[0]
-            out_key.append(np.full(present.shape[0], key, dtype=np.int64))
-            out_cluster.append(cl[present])
-            out_n.append(counts[present])
-            out_sq.append(sq[present])
-            for j in range(n_features):
-                out_sums[j].append(sums[j][present])
-        if out_key:
-            arrays = [
-                pa.array(np.concatenate(out_key)),
-                pa.array(np.concatenate(out_cluster)),
-                pa.array(np.concatenate(out_n)),
-            ] + [pa.array(np.concatenate(v)) for v in out_sums] + [pa.array(np.concatenate(out_sq))]
-            names = ["model", "cluster", "n"] + [f"s{j}" for j in range(n_features)] + ["sq"]
-            yield pa.RecordBatch.from_arrays(arrays, names=names)
+                        found[2 + j] += np.bincount(near, weights=sums[open_runs, j], minlength=k)
+                    if depth == len(levels) - 1 or not len(again):
+                        break
+                    ratio = len(levels[depth + 1][0]) // len(n)
+                    open_runs = (again[:, None] * ratio + np.arange(ratio)).ravel()
+                if totals[i] is None:
+                    totals[i] = [np.zeros(k, np.int64), np.zeros(k), np.zeros((n_features, k), object)]
+                totals[i][0] += found[0].astype(np.int64)
+                totals[i][1] += found[1]
+                some = np.flatnonzero(found[0])
+                for j in range(n_features):
+                    totals[i][2][j, some] += [int(v) for v in found[2 + j, some] * unit]
+        out = [[] for _ in range(n_features + 4)]
+        for (key, _, clusters, _), total in zip(models, totals):
+            if total is not None:
+                present = np.flatnonzero(total[0])
+                for column, values in zip(out, [np.full(len(present), key), clusters[present], total[0][present],
+                                                total[1][present], *total[2][:, present]]):
+                    column.extend(values.tolist())
+        if out[0]:
+            types = [pa.int64(), pa.int32(), pa.int64(), pa.float64()] + [pa.decimal128(38, 0)] * n_features
+            out[4:] = [[Decimal(v) for v in column] for column in out[4:]]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(out, types)],
+                                             ["model", "cluster", "n", "sq"] + [f"s{j}" for j in range(n_features)])
 
     return assign
 
 
+def pack(points: DataFrame, features: list[str], group: str | None = None) -> DataFrame:
+    """``points`` as packed blocks of neighbours, one in each row, for many passes.
+
+    Map cells of 64 km, split further by the other features and, on large clusters, by row, are dealt to as many
+    partitions as before, at least one for each task the cluster runs at once.
+    """
+    spark, nf = points.sparkSession, len(features)
+    cols = [F.col(c).cast("double").alias(c) for c in features] + ([F.col(group)] if group else [])
+    rows = points.select(*cols)
+    parts = max(spark.sparkContext.defaultParallelism, rows.rdd.getNumPartitions())
+    cells = [F.floor(F.col(c) / 65536) for c in features[:2]]
+    others = [F.col(c) for c in features[2:]] + ([F.col(group)] if group else [])
+    fine = [F.floor(F.col(c) / 8192) for c in features[:2]]
+    dealt = rows.repartition(parts, *cells, *others, F.monotonically_increasing_id() % -(-parts // 8))
+    read = _block_fn(nf, group is not None)
+
+    def run(batches):
+        import pickle
+
+        import pyarrow as pa
+
+        for block in read(batches):
+            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(block, protocol=5)], pa.binary())], ["block"])
+
+    return dealt.sortWithinPartitions(*others, *fine, *features[:2]).mapInArrow(run, "block binary")
+
+
+def _unpack_fn():
+    """Builds the function that reads the blocks that ``pack`` wrote."""
+
+    def blocks(batches):
+        import pickle
+
+        for batch in batches:
+            for block in batch.column(0):
+                yield pickle.loads(block.as_py())
+
+    return blocks
+
+
 def spread(df: DataFrame) -> DataFrame:
     """``df`` over at least as many partitions as the cluster runs tasks at once.
 
@@ -187,29 +261,26 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def assignment_stats(points: DataFrame, models: list[Model], features: list[str],
-                     group: str | None = None) -> dict[int, list]:
+                     group: str | None = None, packed: bool = False) -> dict[int, list]:
     """One assignment pass for all ``models``: per model, rows of
     (cluster, n, feature sums, sum of squared distances) for clusters with members.
 
-    Every task emits at most one row per model and cluster; Spark adds them as
-    exact decimals, so totals do not depend on the order, and only the merged
-    rows come back.
+    ``points`` are rows or, if ``packed``, what ``pack`` made of them. Every task emits at most one row per model
+    and cluster; Spark adds them exactly, and only the merged rows come back.
     """
     nf = len(features)
-    cols = [F.col(c).cast("double") for c in features] + ([F.col(group)] if group else [])
-    schema = "model BIGINT, cluster INT, n BIGINT, " + ", ".join(f"s{j} DOUBLE" for j in range(nf)) + ", sq DOUBLE"
-    partial = points.select(*cols).mapInArrow(_assign_fn(models, nf, group is not None), schema)
-    rows = partial.groupBy("model", "cluster").agg(
-        F.sum("n").alias("n"), *[F.sum(F.col(f"s{j}").cast(SUM_TYPE)).alias(f"s{j}") for j in range(nf)],
-        F.sum(F.col("sq").cast(COST_TYPE)).alias("sq"),
-    ).collect()
-    merged = [(int(r["model"]), int(r["cluster"]), int(r["n"]), [r[f"s{j}"] for j in range(nf)], r["sq"])
-              for r in rows]
+    if packed:
+        read = _unpack_fn()
+    else:
+        read = _block_fn(nf, group is not None)
+        points = points.select(*[F.col(c).cast("double") for c in features], *([F.col(group)] if group else []))
+    sums = [f"s{j}" for j in range(nf)]
+    schema = "model BIGINT, cluster INT, n BIGINT, sq DOUBLE, " + ", ".join(f"{s} DECIMAL(38,0)" for s in sums)
+    rows = points.mapInArrow(_assign_fn(models, nf, read), schema).groupBy("model", "cluster").agg(
+        F.sum("n").alias("n"), *[F.sum(s).alias(s) for s in sums], F.sum(F.col("sq").cast(COST_TYPE)).alias("sq")).collect()
     out: dict[int, list] = {}
-    for model, cluster, n, sums, sq in merged:
-        out.setdefault(model, []).append((cluster, n, [Decimal(v) for v in sums], Decimal(sq)))
-    for rows in out.values():
-        rows.sort(key=lambda t: t[0])
+    for r in sorted(rows, key=lambda r: r.cluster):
+        out.setdefault(r.model, []).append((r.cluster, r.n, [Fraction(int(r[s]), UNIT) for s in sums], r.sq))
     return out
 
 
@@ -241,17 +312,17 @@ def run_lloyd(points: DataFrame, models: list[Model], features: list[str], passe
     squared distances to the final centres. ``on_done``, when given, is
     called with the models that finished in each pass, as soon as they are
     final, and ``on_pass`` with the pass and the models still moving after it,
-    from which a later run can go on at ``first_pass``. The points are
+    from which a later run can go on at ``first_pass``. The packed points are
     persisted for the duration of the loop and released afterwards.
     """
     nf = len(features)
-    cached = spread(points.select(*features, *([group] if group else []))).persist(StorageLevel.MEMORY_AND_DISK)
+    cached = pack(points, features, group).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         active = [m for m in models if m.clusters.shape[0] > 0]
         for p in range(first_pass, passes + 1):
             if not active:
                 break
-            stats = assignment_stats(cached, active, features, group)
+            stats = assignment_stats(cached, active, features, packed=True)
             still = []
             for m in active:
                 m.passes = p
@@ -274,7 +345,7 @@ def run_lloyd(points: DataFrame, models: list[Model], features: list[str], passe
             if on_pass and active:
                 on_pass(p, active)
         if final_cost and active:
-            stats = assignment_stats(cached, active, features, group)
+            stats = assignment_stats(cached, active, features, packed=True)
             for m in active:
                 m.cost = float(sum((r[3] for r in stats.get(m.key, [])), Decimal(0)))
         for m in active:

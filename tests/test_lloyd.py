@@ -187,3 +187,21 @@ def test_per_group_lloyd_matches_brute_force(spark, data_root, job, group, group
         assert [r["n"] for r in mine] == list(counts)
         for r, c in zip(mine, cen):
             assert (r["x"], r["y"]) == pytest.approx(tuple(c), rel=1e-12)
+
+
+def test_summaries_of_neighbours_change_no_result(spark, sf01, monkeypatch):
+    import kartta.operators.lloyd as lloyd
+
+    with_tree = clustering.elbow_curve_lloyd(spark, sf01, 2, 12, passes=5).orderBy("k").collect()
+    monkeypatch.setattr(lloyd, "RUNS", ())
+    point_by_point = clustering.elbow_curve_lloyd(spark, sf01, 2, 12, passes=5).orderBy("k").collect()
+    for a, b in zip(with_tree, point_by_point, strict=True):
+        assert a.k == b.k and a.value == pytest.approx(b.value, rel=1e-12)
+
+
+def test_one_place_with_most_points(spark):
+    rows = [(0.0, 0.0)] * 40_000 + [(float(i % 200), float(i // 200)) for i in range(20_000)]
+    model = Model(key=0, clusters=np.arange(3), centres=np.array([[0.0, 0.0], [150.0, 20.0], [20.0, 80.0]]))
+    run_lloyd(spark.createDataFrame(rows, "x double, y double"), [model], ["x", "y"], 4)
+    _, centres, counts, cost = _brute_force(np.array(rows), np.array([[0.0, 0.0], [150.0, 20.0], [20.0, 80.0]]), 4)
+    assert np.allclose(model.centres, centres, rtol=1e-12) and model.cost == pytest.approx(cost, rel=1e-9)
