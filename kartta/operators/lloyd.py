@@ -59,11 +59,11 @@ class Model:
         return int(self.centres.shape[1])
 
 
-def _block_fn(n_features: int, has_group: bool):
+def _block_fn(n_features: int, has_group: bool, has_weight: bool = False):
     """Builds the function that cuts Arrow batches of points into blocks.
 
     Each block is its group and its tree: different points, neighbours near each other, how often each occurs, and
-    summaries of runs of points. Like the pass itself it is a closure over plain values that imports what it needs, so Python workers can run
+    summaries of runs of points. A last column may say how many points a row stands for. Like the pass itself it is a closure over plain values that imports what it needs, so Python workers can run
     it without importing this package.
     """
     size, unit, runs = BLOCK, UNIT, RUNS
@@ -99,9 +99,12 @@ def _block_fn(n_features: int, has_group: bool):
             # Points near each other in the first two features get near places on a Z-shaped curve.
             at = [np.clip(rows[:, j] + 2**31, 0, 2**32 - 1).astype(np.uint64) for j in range(min(2, n_features))]
             curve = sum(spread_bits(v) << np.uint64(j) for j, v in enumerate(at))
-            rows = rows[np.lexsort((*rows[:, :2].T, curve, *rows[:, 2:].T))]
+            keys = rows[:, :n_features + has_group]
+            order = np.lexsort((*keys[:, :2].T, curve, *keys[:, 2:].T))
+            counts = rows[order, -1].astype(np.int64) if has_weight else np.ones(len(rows), np.int64)
+            rows = keys[order]
             first = np.flatnonzero(np.concatenate([[True], (rows[1:] != rows[:-1]).any(axis=1)]))
-            weights = np.diff(np.append(first, len(rows)))
+            weights = np.add.reduceat(counts, first)
             groups = rows[first, -1] if has_group else np.zeros(len(first))
             edges = np.flatnonzero(np.diff(groups)) + 1
             for a, b in zip([0, *edges], [*edges, len(first)]):
@@ -110,7 +113,7 @@ def _block_fn(n_features: int, has_group: bool):
         held, count = [], 0
         for batch in batches:
             rows = np.column_stack([np.asarray(batch.column(j).to_numpy(zero_copy_only=False), dtype=np.float64)
-                                    for j in range(n_features + has_group)])
+                                    for j in range(n_features + has_group + has_weight)])
             held.append(np.round(rows * unit) / unit)
             count += len(rows)
             if count >= size:
@@ -261,19 +264,20 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def assignment_stats(points: DataFrame, models: list[Model], features: list[str],
-                     group: str | None = None, packed: bool = False) -> dict[int, list]:
+                     group: str | None = None, packed: bool = False, weight: str | None = None) -> dict[int, list]:
     """One assignment pass for all ``models``: per model, rows of
     (cluster, n, feature sums, sum of squared distances) for clusters with members.
 
-    ``points`` are rows or, if ``packed``, what ``pack`` made of them. Every task emits at most one row per model
+    ``points`` are rows, which stand for ``weight`` points each if that column is named, or, if ``packed``, what
+    ``pack`` made of them. Every task emits at most one row per model
     and cluster; Spark adds them exactly, and only the merged rows come back.
     """
     nf = len(features)
     if packed:
         read = _unpack_fn()
     else:
-        read = _block_fn(nf, group is not None)
-        points = points.select(*[F.col(c).cast("double") for c in features], *([F.col(group)] if group else []))
+        read = _block_fn(nf, group is not None, weight is not None)
+        points = points.select(*[F.col(c).cast("double") for c in features], *[c for c in (group, weight) if c])
     sums = [f"s{j}" for j in range(nf)]
     schema = "model BIGINT, cluster INT, n BIGINT, sq DOUBLE, " + ", ".join(f"{s} DECIMAL(38,0)" for s in sums)
     rows = points.mapInArrow(_assign_fn(models, nf, read), schema).groupBy("model", "cluster").agg(
@@ -357,10 +361,10 @@ def run_lloyd(points: DataFrame, models: list[Model], features: list[str], passe
     return models
 
 
-def score_models(points: DataFrame, models: list[Model], features: list[str],
-                 group: str | None = None) -> dict[int, tuple[float, int]]:
+def score_models(points: DataFrame, models: list[Model], features: list[str], group: str | None = None,
+                 weight: str | None = None) -> dict[int, tuple[float, int]]:
     """Cost (sum of squared distances to the nearest centre) and point count per model, in one pass."""
-    stats = assignment_stats(spread(points), models, features, group)
+    stats = assignment_stats(spread(points), models, features, group, weight=weight)
     return {
         m.key: (float(sum((r[3] for r in stats.get(m.key, [])), Decimal(0))),
                 int(sum(r[1] for r in stats.get(m.key, []))))
