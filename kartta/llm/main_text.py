@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import math
 import re
-from collections import deque
+from bisect import bisect_left
+from collections import Counter, deque
 from html import unescape
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,10 +21,9 @@ from pyspark.sql import functions as F
 from kartta.llm.common import annotate, read
 
 # Elements whose content is never page text, to their end tag or the end of the page.
-_SILENT = "script|style|title|textarea|select|noscript|template|svg|math|iframe|object|button"
-_TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_SILENT})\b(?:\"[^\"]*\"|'[^']*'|[^>\"'])*>.*?(?:</\1\s*>|\Z)|"
-    r"<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?/][^>]*>", re.I | re.S)
+_SILENT = frozenset("script style title textarea select noscript template svg math iframe object button".split())
+_OPENING = re.compile(r"<(?:(!--)|[!?]|(/?)([a-z][a-z0-9:-]*)|/)", re.I)
+_MARKS = re.compile(r"[>\"']")
 _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark "
                     "q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -43,11 +43,59 @@ _TALK = frozenset("comment comments discussion disqus replies reply".split())
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
 
-IN_MAIN, AROUND = 8.0, 12.0  # costs of going against a container's sign
+# What speaks for a text however short it is. It outweighs all edges of a node, so only a sign against a text can drop it.
+PLAIN = 1.5
+IN_MAIN, BESIDE_MAIN, AROUND, LINKED = 8.0, 11.0, 15.0, 7.0  # costs of going against a sign
 # A container with more than this share of the page's text is no part around it, whatever its name; a discussion
 # may well be longer than its article.
 MOST, MOST_TALK = 0.5, 0.9
-SAME_PARENT, NEXT = 1.0, 0.5  # costs of labelling related nodes differently
+SAME_PARENT, NEXT = 0.5, 0.25  # costs of labelling related nodes differently
+
+
+def _tag_ends(page: str) -> tuple[list[int], list[int]]:
+    """All places of >, " and ', and where a tag ends whose next such place it is: at a > outside quotes, or -1.
+
+    A quote that is never closed is an ordinary character. One pass from the end serves all tags of the page.
+    """
+    places = [m.start() for m in _MARKS.finditer(page)]
+    ends, following = [-1] * (len(places) + 1), {}
+    for i in range(len(places) - 1, -1, -1):
+        mark = page[places[i]]
+        ends[i] = places[i] if mark == ">" else ends[following.get(mark, i) + 1]
+        following[mark] = i
+    return places, ends
+
+
+def _tags(page: str):
+    """Tags, comments and silent elements as (start, end, slash, name, attributes); the name is empty for the last two."""
+    places, ends = _tag_ends(page)
+    at = 0
+    while opening := _OPENING.search(page, at):
+        start, at = opening.span()
+        if opening[1]:
+            end = page.find("-->", at)
+            end = len(page) if end < 0 else end + 3
+            yield start, end, "", "", ""
+        elif not opening[3]:
+            i = bisect_left(places, at)
+            while i < len(places) and page[places[i]] != ">":
+                i += 1
+            if i == len(places):
+                return  # no tag can end any more
+            end = places[i] + 1
+            yield start, end, "", "", ""
+        else:
+            end = ends[bisect_left(places, at)] + 1
+            if not end:
+                continue
+            name = opening[3].lower()
+            if name in _SILENT and not opening[2]:
+                last = re.compile(rf"</{name}\s*>", re.I).search(page, end)
+                end = last.end() if last else len(page)
+                yield start, end, "", "", ""
+            else:
+                yield start, end, opening[2], name, page[at:end - 1]
+        at = end
 
 
 def blocks(page: str) -> list[tuple[str, int, bool, bool, float]]:
@@ -71,8 +119,10 @@ def blocks(page: str) -> list[tuple[str, int, bool, bool, float]]:
 
 def _blocks(page: str, outer: list[int], most: list[float]):
     """Text blocks with the number of the element they stand in; adds every element to ``outer`` and ``most``."""
-    stack = [(0, "", False, False)]  # number, tag, in an article, in a part around it
-    links, at = 0, 0
+    # Number, tag, in an article, in a part around it, depth of the nearest element that is not inline.
+    stack = [(0, "", False, False, 0)]
+    open_tags: Counter[str] = Counter()
+    at = 0
     pieces: list[tuple[str, bool]] = []
 
     def flush():
@@ -80,50 +130,52 @@ def _blocks(page: str, outer: list[int], most: list[float]):
         linked = sum(len(p.strip()) for p, link in pieces if link)
         pieces.clear()
         if text:
-            depth = len(stack) - 1
-            while depth > 1 and stack[depth][1] in _INLINE:
-                depth -= 1
-            number, _, main, around = stack[depth]
+            depth = stack[-1][4]
+            number, _, main, around, _ = stack[depth]
             parent = stack[depth - 1][0] if stack[depth][1] in _CLOSES_ITSELF or stack[depth][1][:1] == "h" else number
             return [(text, parent, main, around or stack[-1][3], min(1.0, linked / len(text)), stack[-1][0])]
         return []
 
-    for tag in _TOKEN.finditer(page):
-        if tag.start() > at:
-            pieces.append((unescape(page[at:tag.start()]), links > 0))
-        at = tag.end()
-        name = (tag[3] or "").lower()
+    def close(depth):
+        while len(stack) > depth:
+            open_tags[stack.pop()[1]] -= 1
+
+    for start, end, slash, name, attributes in _tags(page):
+        if start > at:
+            pieces.append((unescape(page[at:start]), open_tags["a"] > 0))
+        at = end
         if not name:
             continue
         if name not in _INLINE:
             yield from flush()
         elif name == "br":
             pieces.append((" ", False))
-        if tag[2]:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][1] == name), 0)
-            if depth:
-                del stack[depth:]
-        elif name not in _VOID and not tag[4].endswith("/"):
-            if name in _CLOSES_ITSELF:
+        if slash:
+            if open_tags[name]:
+                close(next(i for i in range(len(stack) - 1, 0, -1) if stack[i][1] == name))
+        elif name not in _VOID and not attributes.endswith("/"):
+            if name in _CLOSES_ITSELF and open_tags[name]:
                 for i in range(len(stack) - 1, 0, -1):
                     if stack[i][1] == name:
-                        del stack[i:]
+                        close(i)
                         break
                     if stack[i][1] not in _INLINE and stack[i][1] not in _CLOSES_ITSELF:
                         break
-            _, _, main, around = stack[-1]
-            words = {w for m in _NAMED.finditer(tag[4]) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
-            around = around or name in _ASIDE or bool(_HIDDEN.search(tag[4])) or not main and name == "header"
+            _, _, main, around, home = stack[-1]
+            words = {w for m in _NAMED.finditer(attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
+            around = around or name in _ASIDE or bool(_HIDDEN.search(attributes)) or not main and name == "header"
             if name in _WHOLE or not (name == "form" or words & _NAMES or not main and words & _TOP_NAMES):
                 share = 0.0
             else:
                 share = MOST_TALK if words & _TALK else MOST
-            stack.append((len(outer), name, main or name in _MAIN, around))
+            if name not in _INLINE or len(stack) == 1:
+                home = len(stack)
+            stack.append((len(outer), name, main or name in _MAIN, around, home))
+            open_tags[name] += 1
             outer.append(stack[-2][0])
             most.append(share)
-        links = sum(1 for s in stack if s[1] == "a")
     if at < len(page):
-        pieces.append((unescape(page[at:]), links > 0))
+        pieces.append((unescape(page[at:]), open_tags["a"] > 0))
     yield from flush()
 
 
@@ -131,8 +183,8 @@ def _costs(texts: list[str], main: bool, around: bool, linked: float, has_main:
     """Costs of calling a node boilerplate and of calling it content."""
     words = sum(t.count(" ") + 1 for t in texts)
     sentences = sum(t[-1] in ".!?…:;\"'”»" for t in texts) / len(texts)
-    keep = 0.5 * math.log1p(words) + sentences + IN_MAIN * main
-    drop = 1.5 + 4.0 * linked * linked + AROUND * around + IN_MAIN * (has_main and not main)
+    keep = PLAIN + 0.5 * math.log1p(words) + sentences + IN_MAIN * main
+    drop = LINKED * linked + AROUND * around + BESIDE_MAIN * (has_main and not main)
     return keep, drop
 
 
@@ -151,24 +203,38 @@ def min_cut(costs: list[tuple[float, float]], edges: dict[tuple[int, int], float
     for (i, j), c in edges.items():
         free[i][j] = free[j][i] = c
     while True:
-        before = {source: source}
-        queue = deque([source])
-        while queue and sink not in before:
+        # Shortest ways lead from level to level; all of them are filled before levels are counted anew.
+        level, queue = {source: 0}, deque([source])
+        while queue:
             i = queue.popleft()
             for j, c in free[i].items():
-                if c > 1e-9 and j not in before:
-                    before[j] = i
+                if c > 1e-9 and j not in level:
+                    level[j] = level[i] + 1
                     queue.append(j)
-        if sink not in before:
-            return [i in before for i in range(n)]
-        path, j = [], sink
-        while j != source:
-            path.append((before[j], j))
-            j = before[j]
-        flow = min(free[i][j] for i, j in path)
-        for i, j in path:
-            free[i][j] -= flow
-            free[j][i] += flow
+        if sink not in level:
+            return [i in level for i in range(n)]
+        untried = {i: list(free[i]) for i in level}
+        path = [source]
+        while path:
+            i = path[-1]
+            if i == sink:
+                steps = list(zip(path, path[1:]))
+                flow = min(free[a][b] for a, b in steps)
+                for a, b in steps:
+                    free[a][b] -= flow
+                    free[b][a] += flow
+                del path[1 + next(k for k, (a, b) in enumerate(steps) if free[a][b] <= 1e-9):]
+                continue
+            while untried[i]:
+                j = untried[i][-1]
+                if free[i][j] > 1e-9 and level.get(j) == level[i] + 1:
+                    path.append(j)
+                    break
+                untried[i].pop()
+            else:
+                path.pop()
+                if path:
+                    untried[path[-1]].pop()
 
 
 def main_text(page: str | None) -> str:

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from kartta.llm import bktree
-from kartta.llm.common import annotate, connected_components, read, stage
+from kartta.llm.common import annotate, read, stage
+from kartta.operators.components import connected_components
 
 TREE_SIZE = 1024
 _SLICE = 4096  # fingerprints searched at a time, which bounds the pairs in memory

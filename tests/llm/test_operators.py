@@ -19,7 +19,8 @@ from xxhash import xxh64_intdigest
 
 from kartta.llm import (bktree, decontaminate, embedding_dedup, language_id, line_dedup, main_text, mixing,
                         simhash_dedup, surrogates, warc, word_model)
-from kartta.llm.common import connected_components, fold
+from kartta.llm.common import fold
+from kartta.operators.components import connected_components
 
 DOCS = "doc_id long, text string, n_words string, fp string, rate string, score string"  # some names clash
 WORDS = "the river runs past old stone mills where people once ground their corn by water".split()
