@@ -49,7 +49,7 @@ def repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> D
     return (
         lines.select("*", mixed).join(held.select("h1", "h2", "keeper", mixed), ["h1", "h2", "h3"])
         .where("doc_id <> keeper")
-        .groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_list("pos")).alias("dropped"))
+        .groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set("pos")).alias("dropped"))
     )
 
 

@@ -21,6 +21,7 @@ from kartta.llm.common import read, stage
 
 DOMAINS = ("good", "junk", "toxic")
 TARGETS = {"good": 0.85, "junk": 0.15, "toxic": 0.0}
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 STEM = 5  # letters of a word that count
 
 
@@ -30,8 +31,12 @@ def domain(quality: str = "quality", toxic: str = "toxic") -> Column:
 
 
 def _features(docs: DataFrame) -> DataFrame:
-    """Adds n_tokens and, of the whole text, _stems (words by their first letters) and the share of repeated words."""
-    words = F.array_remove(F.split(F.coalesce("text", F.lit("")), r"\s+"), "")
+    """Adds n_tokens and, of the whole text, _stems (words by their first letters) and the share of repeated words.
+
+    Letters of scripts that put no space between words count as a word each.
+    """
+    spaced = F.regexp_replace(F.coalesce("text", F.lit("")), UNSPACED, " $0 ")
+    words = F.array_remove(F.split(spaced, r"\s+"), "")
     return (
         docs.withColumn("_words", words)
         .withColumn("n_tokens", F.size("_words").cast("long"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import gzip
+import hashlib
 import io
 import uuid
 from urllib.parse import urlsplit
@@ -17,12 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kartta.llm.common import read
+from kartta.llm.common import read, stage
 from kartta.session import work_root
 
 END = "\r\n\r\n"  # closes every record, and parts a record's headers from its content
 RECORD = ("record_id string, type string, uri string, date string, concurrent_to string, refers_to string, "
-          "payload_digest string, content binary")
+          "payload_digest string, payload_bytes long, payload_found string, content binary")
+FILE_BYTES = 64_000_000  # compressed size at which a file is closed; a longer record has a file of its own
 
 
 def _record(kind: str, record_id: str, uri: str, content: str, **more: str | None) -> str:
@@ -34,62 +36,79 @@ def _record(kind: str, record_id: str, uri: str, content: str, **more: str | Non
     return "WARC/1.1\r\n" + "\r\n".join(f"{k}: {v}" for k, v in heads.items()) + END + content
 
 
-def _urn(capture: int, kind: str) -> str:
-    return f"urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'capture:{capture}:{kind}')}"
+def _urn(name: str | None = None) -> str:
+    return f"urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, name) if name else uuid.uuid4()}"
 
 
-def _transaction(page: int, url: str | None, html: str | None, sha1: str, first: int) -> list[str]:
+def _digest(payload: bytes) -> str:
+    return base64.b32encode(hashlib.sha1(payload).digest()).decode()
+
+
+def _transaction(page: int, url: str | None, html: str | None, sha1: str, holds: bool, refers: bool) -> list[str]:
+    """Request, main and metadata record; a payload's holder has an id that follows from the payload."""
     uri = "".join((url or "about:blank").split())
     host, path = urlsplit(uri).netloc if "[" not in uri else "", uri
     digest = "sha1:" + base64.b32encode(bytes.fromhex(sha1)).decode()
-    here = _urn(page, "response")
+    here = _urn(f"payload:{sha1}" if holds else None)
     payload = html or ""
     answer = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload.encode())}{END}"
-    if first == page:
-        main = _record("response", here, uri, answer + payload, Payload_Digest=digest)
-    else:
-        main = _record("revisit", here, uri, answer, Payload_Digest=digest, Refers_To=f"<{_urn(first, 'response')}>",
+    if refers:
+        main = _record("revisit", here, uri, answer, Payload_Digest=digest, Refers_To=f"<{_urn(f'payload:{sha1}')}>",
                        Profile="http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")
+    else:
+        main = _record("response", here, uri, answer + payload, Payload_Digest=digest)
     return [
-        _record("request", _urn(page, "request"), uri, f"GET {path} HTTP/1.1\r\nHost: {host}{END}",
-                Concurrent_To=f"<{here}>"),
+        _record("request", _urn(), uri, f"GET {path} HTTP/1.1\r\nHost: {host}{END}", Concurrent_To=f"<{here}>"),
         main,
-        _record("metadata", _urn(page, "metadata"), uri,
-                f"page_id: {page}\r\npayload_bytes: {len(payload.encode())}\r\nfirst_page_id: {first}\r\n",
-                Concurrent_To=f"<{here}>"),
+        _record("metadata", _urn(), uri, f"page_id: {page}\r\n", Concurrent_To=f"<{here}>"),
     ]
 
 
-def write_archives(pages: DataFrame, path: str, min_bytes: int = 0, per_file: int = 5000) -> None:
-    """Writes ``pages`` (page_id, url, html) as gzipped WARC files, three records for each page.
+def write_archives(pages: DataFrame, path: str, min_bytes: int = 0) -> None:
+    """Writes ``pages`` (page_id, url, html) as WARC files, three records for each row, each record gzipped by itself.
 
-    Of pages with the same payload of at least ``min_bytes`` bytes the one with the smallest page_id holds it,
-    the others revisit that page. A null html is an empty payload; rows without a page_id are not written. Of
-    rows that share a page_id one is, that with the smallest payload digest and then url.
+    Of rows with the same payload of at least ``min_bytes`` bytes the one with the smallest page_id, and then url,
+    holds it, the others revisit that one. A null html is an empty payload; rows without a page_id are not written.
+    Rows that share a page_id are captures of their own. Zero bytes may follow a file's last record.
     """
     body = F.coalesce("html", F.lit(""))
     rows = pages.where("page_id is not null").select("page_id", "url", "html", F.sha1(body.cast("binary")).alias("sha1"))
-    digests = rows.groupBy("page_id").agg(F.min("sha1").alias("sha1"))
-    holders = digests.groupBy("sha1").agg(F.min("page_id").alias("first"))
+    # Equal rows travel as one row and a count, so copies of one page never meet in one task.
+    single = rows.groupBy("page_id", "url", "sha1").agg(F.first("html").alias("html"), F.count("*").alias("n"))
+    holders = rows.groupBy("sha1").agg(F.min(F.struct("page_id", "url")).alias("first"))
     # The second key gives the join its own shuffle, whose large partitions adaptive execution may split.
     half = F.substring("sha1", 1, 20).alias("half")
-    firsts = digests.select("*", half).join(holders.select("*", half), ["sha1", "half"]).select("page_id", "first")
-    single = rows.groupBy("page_id").agg(F.min(F.struct("sha1", "url", "html")).alias("page")).select("page_id", "page.*")
-    placed = single.join(firsts, "page_id").withColumn(
-        "first", F.when(F.octet_length(body) >= min_bytes, F.col("first")).otherwise(F.col("page_id")))
+    keys = rows.select("page_id", "url", "sha1").distinct()
+    firsts = keys.select("*", half).join(holders.select("*", half), ["sha1", "half"]).select(
+        F.col("page_id").alias("p"), F.col("url").alias("u"), F.col("sha1").alias("s"),
+        F.struct("page_id", "url").eqNullSafe(F.col("first")).alias("holds"))
+    placed = single.join(firsts, (F.col("page_id") == F.col("p")) & (F.col("sha1") == F.col("s"))
+                         & F.col("url").eqNullSafe(F.col("u")))
 
     def build(batches):
+        members, size = [], 0
         for batch in batches:
             for row in batch.to_pylist():
-                yield pa.RecordBatch.from_pydict({"value": pa.array(
-                    _transaction(row["page_id"], row["url"], row["html"], row["sha1"], row["first"]), pa.string())})
-
-    (placed.select("page_id", "url", "html", "sha1", "first").mapInArrow(build, "value string")
-     .write.option("lineSep", END).option("compression", "gzip").option("maxRecordsPerFile", 3 * per_file).text(path))
+                shared = len((row["html"] or "").encode()) >= min_bytes
+                for copy in range(row["n"]):
+                    holds = shared and row["holds"] and not copy
+                    for record in _transaction(row["page_id"], row["url"], row["html"], row["sha1"], holds, shared and not holds):
+                        member = gzip.compress((record + END).encode(), 6, mtime=0)
+                        if members and size + len(member) > FILE_BYTES:
+                            yield pa.RecordBatch.from_arrays([pa.array([b"".join(members)], pa.binary())], ["file"])
+                            members, size = [], 0
+                        members.append(member)
+                        size += len(member)
+        if members:
+            yield pa.RecordBatch.from_arrays([pa.array([b"".join(members)], pa.binary())], ["file"])
+
+    # The text writer puts down a value's bytes as they are, one file for each row.
+    (placed.select("page_id", "url", "html", "sha1", "n", "holds").mapInArrow(build, "file binary")
+     .select(F.col("file").cast("string")).write.option("lineSep", "\0").option("maxRecordsPerFile", 1).text(path))
 
 
 def _parse(data: bytes):
-    """The records of one WARC file, gzipped or not, as rows of RECORD."""
+    """The records of one WARC file, gzipped or not, as rows of RECORD; size and digest are those of the payload found."""
     stream = gzip.open(io.BytesIO(data)) if data[:2] == b"\x1f\x8b" else io.BytesIO(data)
     while line := stream.readline():
         if not line.startswith(b"WARC/"):
@@ -99,15 +118,17 @@ def _parse(data: bytes):
             name, _, value = line.decode("utf-8", "replace").partition(":")
             heads[name.strip().lower()] = value.strip()
         get = lambda k: heads[k].strip("<>") if k in heads else None
+        content = stream.read(int(heads.get("content-length", 0)))
+        payload = content.partition(END.encode())[2] if get("warc-type") == "response" else None
         yield (get("warc-record-id"), get("warc-type"), get("warc-target-uri"), get("warc-date"),
                get("warc-concurrent-to"), get("warc-refers-to"), get("warc-payload-digest"),
-               stream.read(int(heads.get("content-length", 0))))
+               None if payload is None else len(payload), None if payload is None else _digest(payload), content)
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """One row per record of the WARC files in folder ``path``."""
     names = [part.split()[0] for part in RECORD.split(", ")]
-    types = [pa.binary() if n == "content" else pa.string() for n in names]
+    types = [{"content": pa.binary(), "payload_bytes": pa.int64()}.get(n, pa.string()) for n in names]
 
     def run(batches):
         for batch in batches:
@@ -134,18 +155,33 @@ def transactions(records: DataFrame) -> DataFrame:
     part = lambda kind: records.where(F.col("type") == kind).select(
         F.col("concurrent_to").alias("record_id"), F.struct("record_id", "date", "content").alias(kind))
     main = records.where("type in ('response', 'revisit')").select(
-        "record_id", "uri", F.struct("record_id", "type", "date", "refers_to", "payload_digest", "content").alias("response"))
+        "record_id", "uri", F.struct("record_id", "type", "date", "refers_to", "payload_digest", "payload_bytes",
+                                     "payload_found", "content").alias("response"))
     return main.join(part("request"), "record_id", "left").join(part("metadata"), "record_id", "left").drop("record_id")
 
 
+def captured_pages(records: DataFrame) -> DataFrame:
+    """Per capture: page_id, payload_bytes, payload_digest, record_type, refers_to and url.
+
+    Size and digest are computed from the payload that was read, for a revisit from the one it refers to.
+    """
+    page = F.regexp_extract(F.col("metadata.content").cast("string"), r"(?m)^page_id: (-?\d+)", 1).cast("long")
+    captures = transactions(records).select(
+        page.alias("page_id"), F.col("response.record_id").alias("id"), F.col("response.type").alias("record_type"),
+        "response.refers_to", "response.payload_bytes", "response.payload_found", F.col("uri").alias("url"))
+    captures = stage(captures, "captures")
+    # The second key gives the join its own shuffle, whose large partitions adaptive execution may split.
+    half = lambda c: F.substring(c, 10, 18).alias("half")
+    held = captures.where("record_type = 'response'").select(
+        F.col("id").alias("refers_to"), half("id"), F.col("page_id").alias("first"), F.col("payload_bytes").alias("bytes"),
+        F.col("payload_found").alias("digest"))
+    return captures.select("*", half("refers_to")).join(held, ["refers_to", "half"], "left").select(
+        "page_id", F.coalesce("payload_bytes", "bytes").alias("payload_bytes"),
+        F.coalesce("payload_found", "digest").alias("payload_digest"), "record_type", F.col("first").alias("refers_to"), "url")
+
+
 def archive_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Writes every page to archives, reads them back and reports each capture's payload and record."""
     path = f"{work_root(spark)}/kartta/llm/{uuid.uuid4().hex}/archives"
     write_archives(read(spark, base_dir, "pages").select("page_id", "url", "html"), path)
-    field = lambda name: F.regexp_extract(F.col("metadata.content").cast("string"), f"(?m)^{name}: (\\d+)", 1).cast("long")
-    return transactions(read_records(spark, path)).select(
-        field("page_id").alias("page_id"), field("payload_bytes").alias("payload_bytes"),
-        F.regexp_replace("response.payload_digest", "^sha1:", "").alias("payload_digest"),
-        F.col("response.type").alias("record_type"),
-        F.when(F.col("response.type") == "revisit", field("first_page_id")).alias("refers_to"),
-        F.col("uri").alias("url"))
+    return captured_pages(read_records(spark, path))

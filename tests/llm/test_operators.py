@@ -6,6 +6,7 @@ All texts, pages, addresses and numbers below are made up for the tests.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import math
 import random
@@ -303,13 +304,35 @@ def test_archives_round_trip(spark, tmp_path):
         assert bytes(r.response.content).partition(b"\r\n\r\n")[2] == (b"" if page in (3, 6) else body)
 
 
-def test_archives_hold_a_repeated_page_once(spark, tmp_path):
-    rows = [(1, "http://example.com/b", "x")] * 5 + [(1, "http://example.com/a", "x"), (2, None, "x"), (2, None, "y"), (3, None, "y")]
+def test_archives_keep_every_row(spark, tmp_path):
+    rows = [(1, "http://example.com/b", "x")] * 5 + [(1, "http://example.com/a", "x"), (-2, None, "x"), (2, None, "y"), (3, None, "y")]
     warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(4), f"{tmp_path}/w")
     records = warc.read_records(spark, f"{tmp_path}/w")
-    assert records.count() == records.select("record_id").distinct().count() == 9
-    got = {re.search(r"page_id: (\d+)", bytes(r.metadata.content).decode())[1]: r for r in warc.transactions(records).collect()}
-    digest = lambda text: "sha1:" + base64.b32encode(hashlib.sha1(text.encode()).digest()).decode()
-    least = min("xy", key=lambda text: hashlib.sha1(text.encode()).hexdigest())
-    assert {k: r.response.payload_digest for k, r in got.items()} == {"1": digest("x"), "2": digest(least), "3": digest("y")}
-    assert got["1"].uri == "http://example.com/a"
+    assert records.count() == records.select("record_id").distinct().count() == 3 * len(rows)
+    digest = {h: base64.b32encode(hashlib.sha1(h.encode()).digest()).decode() for h in "xy"}
+    got = sorted((r.page_id, r.payload_digest, r.payload_bytes, r.record_type, r.refers_to)
+                 for r in warc.captured_pages(records).collect())
+    assert got == [(-2, digest["x"], 1, "response", None)] + [(1, digest["x"], 1, "revisit", -2)] * 6 + [
+        (2, digest["y"], 1, "response", None), (3, digest["y"], 1, "revisit", 2)]
+
+
+def test_a_damaged_payload_is_seen(spark, tmp_path):
+    pages = spark.createDataFrame([(1, "http://example.com", "whole page"), (2, None, "whole page")], "page_id long, url string, html string")
+    warc.write_archives(pages.coalesce(1), f"{tmp_path}/w")
+    (tmp_path / "damaged").mkdir()
+    for i, file in enumerate((tmp_path / "w").glob("part-*")):
+        (tmp_path / "damaged" / f"{i}.warc").write_bytes(gzip.decompress(file.read_bytes()).replace(b"whole page", b"whale page"))
+    got = warc.captured_pages(warc.read_records(spark, f"{tmp_path}/damaged")).collect()
+    want = base64.b32encode(hashlib.sha1(b"whale page").digest()).decode()
+    assert sorted((r.page_id, r.payload_digest, r.record_type) for r in got) == [(1, want, "response"), (2, want, "revisit")]
+
+
+def test_every_script_weighs_in_the_mixture(spark):
+    docs = spark.createDataFrame([(1, "漢字かな" * 200), (2, "two words"), (3, None), (4, "12 漢x")], "doc_id long, text string")
+    assert [r.n_tokens for r in mixing._features(docs).orderBy("doc_id").collect()] == [800, 2, 0, 3]
+
+
+def test_repeated_rows_lose_a_line_once(spark):
+    line = "This line stands in very many documents"
+    docs = spark.createDataFrame([(i, f"{line}\nown {i}") for i in (1, 1, 2, 3)], "doc_id long, text string")
+    assert sorted((r.doc_id, r.n_dropped) for r in line_dedup.keep_bitmaps(docs).collect()) == [(1, 1), (1, 1), (2, 1), (3, 0)]

@@ -70,3 +70,17 @@ def test_rates_of_a_corpus_with_little_toxic_text_are_fitted_to_the_end(spark):
         used = (np.maximum(0, 1 - p @ prices)[:, None] * p).mean(0)
         prices = (prices + (used - [mixing.TARGETS[d] for d in mixing.DOMAINS]) / np.maximum(share, 1e-3)) / 1.05
     assert np.abs(got - np.maximum(0, 1 - p @ prices)).max() < 0.02
+
+
+def test_other_columns_pass_through(spark, data_root):
+    base = f"{data_root}/sf0.001"
+    names = ("score", "n_words", "n_lines", "fp", "held_out", "keep_runs", "line", "pos")
+    docs = spark.read.parquet(f"{base}/documents.parquet").selectExpr(
+        "*", *(f"concat('{n} ', doc_id) as {n}" for n in names), "'old' as rate", "'old' as n_tokens")
+    for _ in range(2):  # the second time on its own output
+        for _, step in corpus_pipeline.STAGES:
+            docs = step(spark, docs, base)
+        docs = spark.createDataFrame(docs.collect(), docs.schema)
+        rows = docs.collect()
+        assert rows and all(r[n] == f"{n} {r.doc_id}" for r in rows for n in names)
+        assert len(set(docs.columns)) == len(docs.columns) and docs.schema["rate"].dataType.typeName() == "double"
