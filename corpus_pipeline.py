@@ -6,15 +6,31 @@ and read again, so a lost executor never sends a later stage back to an earlier
 
 from __future__ import annotations
 
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kartta.llm import decontaminate, language_id, line_dedup, mixing, simhash_dedup
 from kartta.llm.common import read, stage
 
+USED = ("doc_id", "text", "lang", "n_chars")  # columns that stages read or change
+ADDED = ("n_tokens", "posterior", "rate")  # columns that the last stage adds
 TOXIC = 0.5  # from this probability on, a document goes: it is toxic rather than not
 
 
+def leaves_other_columns(step):
+    """Runs a stage with all columns it does not use under names of their own, so that none clashes with its work."""
+
+    @wraps(step)
+    def run_step(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+        own = {c: f"_own_{i}" for i, c in enumerate(docs.columns) if c not in USED}
+        return step(spark, docs.withColumnsRenamed(own), base_dir).withColumnsRenamed({v: k for k, v in own.items()})
+
+    return run_step
+
+
+@leaves_other_columns
 def identify_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drops documents without any letter. Others get their language where it is unknown and one could be learnt."""
     model = language_id.train(language_id.training_rows(docs))
@@ -24,16 +40,19 @@ def identify_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
     return lettered.withColumn("lang", F.coalesce("lang", named)).select(*docs.columns)
 
 
+@leaves_other_columns
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Takes lines that many documents share out of all texts but one."""
     return line_dedup.drop_repeated_lines(docs)
 
 
+@leaves_other_columns
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keeps one document of each group of near-duplicates."""
     return simhash_dedup.drop_near_duplicates(docs)
 
 
+@leaves_other_columns
 def remove_contaminated(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drops documents that hold benchmark passages."""
     found = decontaminate.find_contamination(docs, read(spark, base_dir, "benchmark"))
@@ -41,10 +60,18 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drops toxic documents and gives the others the rate at which to use them."""
+    """Drops toxic documents and gives the others n_tokens, posterior and the rate at which to use them.
+
+    Columns of these names, such as those of an earlier run, are replaced.
+    """
+    return _mix(spark, docs.drop(*ADDED), base_dir)
+
+
+@leaves_other_columns
+def _mix(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     mixed = mixing.mix(docs, read(spark, base_dir, "labels"))
     toxic = F.get("posterior", F.lit(mixing.DOMAINS.index("toxic")))
-    return mixed.where(toxic < TOXIC).select(*docs.columns, "n_tokens", "posterior", "rate")
+    return mixed.where(toxic < TOXIC).select(*docs.columns, *ADDED)
 
 
 STAGES = [
