@@ -166,7 +166,9 @@ def captured_pages(records: DataFrame) -> DataFrame:
     Size and digest are computed from the payload that was read, for a revisit from the one it refers to.
     """
     page = F.regexp_extract(F.col("metadata.content").cast("string"), r"(?m)^page_id: (-?\d+)", 1).cast("long")
-    captures = transactions(records).select(
+    # Payloads have been measured, so only metadata needs its content from here on.
+    light = records.withColumn("content", F.when(F.col("type") == "metadata", F.col("content")))
+    captures = transactions(light).select(
         page.alias("page_id"), F.col("response.record_id").alias("id"), F.col("response.type").alias("record_type"),
         "response.refers_to", "response.payload_bytes", "response.payload_found", F.col("uri").alias("url"))
     captures = stage(captures, "captures")

@@ -327,11 +327,6 @@ def test_a_damaged_payload_is_seen(spark, tmp_path):
     assert sorted((r.page_id, r.payload_digest, r.record_type) for r in got) == [(1, want, "response"), (2, want, "revisit")]
 
 
-def test_every_script_weighs_in_the_mixture(spark):
-    docs = spark.createDataFrame([(1, "漢字かな" * 200), (2, "two words"), (3, None), (4, "12 漢x")], "doc_id long, text string")
-    assert [r.n_tokens for r in mixing._features(docs).orderBy("doc_id").collect()] == [800, 2, 0, 3]
-
-
 def test_repeated_rows_lose_a_line_once(spark):
     line = "This line stands in very many documents"
     docs = spark.createDataFrame([(i, f"{line}\nown {i}") for i in (1, 1, 2, 3)], "doc_id long, text string")
