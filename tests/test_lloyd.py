@@ -205,3 +205,15 @@ def test_one_place_with_most_points(spark):
     run_lloyd(spark.createDataFrame(rows, "x double, y double"), [model], ["x", "y"], 4)
     _, centres, counts, cost = _brute_force(np.array(rows), np.array([[0.0, 0.0], [150.0, 20.0], [20.0, 80.0]]), 4)
     assert np.allclose(model.centres, centres, rtol=1e-12) and model.cost == pytest.approx(cost, rel=1e-9)
+
+
+def test_library_costs_count_every_point(spark, sf001):
+    from kartta.operators.library_kmeans import elbow
+    from kartta.operators.points import FEATURES_4D, clean_features
+    from kartta.sources.tables import read_table
+
+    feats, _ = _hash_seeded_points(sf001, 1)
+    fits = elbow(clean_features(read_table(spark, sf001, "located_events")), list(FEATURES_4D), [2, 5])
+    for k, cost, centres in fits:
+        assert len(centres) == k
+        assert cost == pytest.approx(((feats[:, None] - centres[None]) ** 2).sum(axis=2).min(axis=1).sum(), rel=1e-9)
