@@ -157,7 +157,7 @@ def merge_current(rows: DataFrame, placed: list[str]) -> DataFrame:
 
 def current_state_table(spark: SparkSession, root: str, buckets: int = CURRENT_STATE_BUCKETS) -> BucketedTable:
     """The persistent current-state table of located events under ``root``, bucketed by record_id."""
-    return BucketedTable(spark, root, "record_id", SCHEMAS["located_events"], buckets)
+    return BucketedTable(spark, root, "record_id", SCHEMAS["located_events"], merge_current, buckets)
 
 
 def current_events_upsert(spark: SparkSession, base_dir: str, table_dir: str | None = None,
@@ -165,8 +165,8 @@ def current_events_upsert(spark: SparkSession, base_dir: str, table_dir: str | N
     """Merges all located events into the persistent current-state table and returns that table.
 
     The table lives in ``table_dir`` (by default in the shared work area),
-    split into hash buckets of record_id. A merge rewrites only the buckets
-    its rows fall in, into a new version folder, and then commits; a crash
+    split into hash buckets of record_id. A merge adds its rows to the buckets
+    they fall in, in a new version folder, and then commits; a crash
     mid-write leaves the previous version intact, and merging the same rows
     again gives the same table.
     """

@@ -58,6 +58,18 @@ def test_merge_rewrites_only_touched_buckets(spark, tmp_path):
     assert store.read().where(F.col("record_id") == 5).first()["x"] == 0
 
 
+def test_many_merges_write_little_more_than_their_rows(spark, tmp_path):
+    store = current_state_table(spark, str(tmp_path / "t"), buckets=1)
+    schema = SCHEMAS["located_events"]
+    for i in range(10):
+        # Record 0 arrives every time; the other nine are new.
+        rows = [_row(0, i, i), *(_row(10 * i + j, i, i) for j in range(1, 10))]
+        store.merge(spark.createDataFrame(rows, schema), merge_current, i)
+    assert store.read().count() == 91
+    assert store.read().where("record_id = 0").first()["x"] == 9
+    assert spark.read.parquet(*map(str, (tmp_path / "t/data").glob("v*/bucket=0"))).count() <= 200
+
+
 def test_uncommitted_version_is_invisible(spark, tmp_path):
     root = str(tmp_path / "v")
     table = VersionedTable(spark, root)
