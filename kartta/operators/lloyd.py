@@ -37,6 +37,7 @@ from pyspark.sql import functions as F
 COST_TYPE = "decimal(38,4)"
 UNIT = 1 << 20  # features count in 1/UNIT steps
 BLOCK = 1 << 14  # points of a block, few enough for exact sums in double precision
+PART = 1 << 20  # points of a packed partition, which a task's Python may hold whole
 RUNS = (2048, 256, 32, 4)  # points summed up by one node, level by level
 
 
@@ -213,12 +214,12 @@ def pack(points: DataFrame, features: list[str], group: str | None = None) -> Da
     """``points`` as packed blocks of neighbours, one in each row, for many passes.
 
     Map cells of 64 km, split further by the other features and, on large clusters, by row, are dealt to as many
-    partitions as before, at least one for each task the cluster runs at once.
+    partitions as before, at least one for each task the cluster runs at once and one for every ``PART`` points.
     """
     spark, nf = points.sparkSession, len(features)
     cols = [F.col(c).cast("double").alias(c) for c in features] + ([F.col(group)] if group else [])
     rows = points.select(*cols)
-    parts = max(spark.sparkContext.defaultParallelism, rows.rdd.getNumPartitions())
+    parts = max(spark.sparkContext.defaultParallelism, rows.rdd.getNumPartitions(), -(-rows.count() // PART))
     cells = [F.floor(F.col(c) / 65536) for c in features[:2]]
     others = [F.col(c) for c in features[2:]] + ([F.col(group)] if group else [])
     fine = [F.floor(F.col(c) / 8192) for c in features[:2]]

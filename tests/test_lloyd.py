@@ -7,6 +7,7 @@ import hashlib
 import numpy as np
 import pytest
 
+from kartta.operators import lloyd
 from kartta.operators.lloyd import Model, run_lloyd
 from kartta.plans import clustering
 from tests.conftest import duck
@@ -217,3 +218,9 @@ def test_library_costs_count_every_point(spark, sf001):
     for k, cost, centres in fits:
         assert len(centres) == k
         assert cost == pytest.approx(((feats[:, None] - centres[None]) ** 2).sum(axis=2).min(axis=1).sum(), rel=1e-9)
+
+
+def test_packed_partitions_grow_in_number_not_in_size(spark, monkeypatch):
+    monkeypatch.setattr(lloyd, "PART", 100)
+    points = spark.range(5000).selectExpr("id * 1000.0D AS x", "id * 1.0D AS y")
+    assert lloyd.pack(points, ["x", "y"]).rdd.getNumPartitions() == 50
