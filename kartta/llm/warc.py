@@ -64,6 +64,19 @@ def _transaction(page: int, url: str | None, html: str | None, sha1: str, holds:
     ]
 
 
+def _placed(pages: DataFrame) -> DataFrame:
+    """Different rows of ``pages`` with the SHA-1 of their payload, how often they occur and whether they hold it."""
+    body = F.coalesce("html", F.lit(""))
+    rows = pages.where("page_id is not null").select("page_id", "url", "html", F.sha1(body.cast("binary")).alias("sha1"))
+    holders = rows.groupBy("sha1").agg(F.min(F.struct("page_id", "url")).alias("first")).select(
+        "first.page_id", "first.url", F.lit(None).cast("string").alias("html"), "sha1")
+    # Equal rows travel as one row and a count, so copies of one page never meet in one task. Who holds a payload is a
+    # mark that meets its row in the same grouping, so each html travels once.
+    return (rows.withColumns({"n": F.lit(1), "holds": F.lit(False)})
+            .unionByName(holders.withColumns({"n": F.lit(0), "holds": F.lit(True)})).groupBy("page_id", "url", "sha1")
+            .agg(F.first("html", ignorenulls=True).alias("html"), F.sum("n").alias("n"), F.max("holds").alias("holds")))
+
+
 def write_archives(pages: DataFrame, path: str, min_bytes: int = 0) -> None:
     """Writes ``pages`` (page_id, url, html) as WARC files, three records for each row, each record gzipped by itself.
 
@@ -71,20 +84,6 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0) -> None:
     holds it, the others revisit that one. A null html is an empty payload; rows without a page_id are not written.
     Rows that share a page_id are captures of their own. Zero bytes may follow a file's last record.
     """
-    body = F.coalesce("html", F.lit(""))
-    rows = pages.where("page_id is not null").select("page_id", "url", "html", F.sha1(body.cast("binary")).alias("sha1"))
-    # Equal rows travel as one row and a count, so copies of one page never meet in one task.
-    single = rows.groupBy("page_id", "url", "sha1").agg(F.first("html").alias("html"), F.count("*").alias("n"))
-    holders = rows.groupBy("sha1").agg(F.min(F.struct("page_id", "url")).alias("first"))
-    # The second key gives the join its own shuffle, whose large partitions adaptive execution may split.
-    half = F.substring("sha1", 1, 20).alias("half")
-    keys = rows.select("page_id", "url", "sha1").distinct()
-    firsts = keys.select("*", half).join(holders.select("*", half), ["sha1", "half"]).select(
-        F.col("page_id").alias("p"), F.col("url").alias("u"), F.col("sha1").alias("s"),
-        F.struct("page_id", "url").eqNullSafe(F.col("first")).alias("holds"))
-    placed = single.join(firsts, (F.col("page_id") == F.col("p")) & (F.col("sha1") == F.col("s"))
-                         & F.col("url").eqNullSafe(F.col("u")))
-
     def build(batches):
         members, size = [], 0
         for batch in batches:
@@ -103,7 +102,7 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0) -> None:
             yield pa.RecordBatch.from_arrays([pa.array([b"".join(members)], pa.binary())], ["file"])
 
     # The text writer puts down a value's bytes as they are, one file for each row.
-    (placed.select("page_id", "url", "html", "sha1", "n", "holds").mapInArrow(build, "file binary")
+    (_placed(pages).select("page_id", "url", "html", "sha1", "n", "holds").mapInArrow(build, "file binary")
      .select(F.col("file").cast("string")).write.option("lineSep", "\0").option("maxRecordsPerFile", 1).text(path))
 
 

@@ -316,6 +316,12 @@ def test_archives_keep_every_row(spark, tmp_path):
         (2, digest["y"], 1, "response", None), (3, digest["y"], 1, "revisit", 2)]
 
 
+def test_archives_shuffle_each_html_once(spark, capsys):
+    warc._placed(spark.createDataFrame([(1, None, "x"), (2, None, "x")], "page_id long, url string, html string")).explain("formatted")
+    steps = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)$", capsys.readouterr().out, re.M)
+    assert len(steps) == 2 and sum("page_id" in s for s in steps) == 1
+
+
 def test_a_damaged_payload_is_seen(spark, tmp_path):
     pages = spark.createDataFrame([(1, "http://example.com", "whole page"), (2, None, "whole page")], "page_id long, url string, html string")
     warc.write_archives(pages.coalesce(1), f"{tmp_path}/w")
