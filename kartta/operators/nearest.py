@@ -29,22 +29,33 @@ def _cells(finest: DataFrame, names: tuple[str, str], level: int, above: int) ->
     return at_level.select("*", *(F.shiftright(c, above - level).alias(f"in_{c}") for c in names))
 
 
+def _apart(asks: str, width: int, level: int) -> tuple[Column, Column]:
+    """Least and greatest squared distance between a cell of points of ``level`` and one of queries, ``width`` times as wide."""
+    begins, ends = [], []
+    for axis in "xy":
+        ahead = (F.col(f"p{axis}") - F.col(f"{asks}q{axis}") * width).cast("double")
+        begins.append(F.greatest(ahead - width, -ahead - 1, F.lit(0.0)) ** 2)
+        ends.append(F.greatest(ahead + 1, width - ahead) ** 2)
+    return sum(begins) * 4.0 ** level, sum(ends) * 4.0 ** level
+
+
 def _near_cells(queries: DataFrame, points: DataFrame) -> DataFrame:
     """Pairs of smallest cells (qx, qy) of queries and (px, py) of points that may hold nearest neighbours."""
     # The one cell of the top level is number 0. Taken from a column, as literal keys would make the first joins nested loops.
     root = [F.col("id").alias(f"in_{c}") for c in ("qx", "qy", "px", "py")]
     pairs = queries.sparkSession.range(1).select(*root, F.lit(float("inf")).alias("reach"))
     for level, above in zip(LEVELS, (_ALL, *LEVELS)):
-        inner = (pairs.join(_cells(queries, ("qx", "qy"), level, above), ["in_qx", "in_qy"])
-                 .join(_cells(points, ("px", "py"), level, above), ["in_px", "in_py"]))
-        east, north = F.abs(F.col("qx") - F.col("px")).cast("double"), F.abs(F.col("qy") - F.col("py")).cast("double")
-        area = F.lit(4.0 ** level)
-        begins = (F.greatest(east - 1, F.lit(0.0)) ** 2 + F.greatest(north - 1, F.lit(0.0)) ** 2) * area
-        ends = ((east + 1) ** 2 + (north + 1) ** 2) * area
-        measured = inner.select("qx", "qy", "px", "py", "reach", begins.alias("begins"), ends.alias("ends"))
-        nearest_end = F.min("ends").over(Window.partitionBy("qx", "qy"))
-        pairs = (measured.where("begins <= reach").withColumn("reach", nearest_end).where("begins <= reach")
-                 .select(*(F.col(c).alias(f"in_{c}") for c in ("qx", "qy", "px", "py")), "reach").checkpoint())
+        # First the cells of points get smaller, then those of queries. Pairs that are too far apart by then go before
+        # they are shuffled and multiplied. The larger cell belongs to every key, so pairs stay where the last join needs them.
+        for asks, finer, held, key in (("in_", _cells(points, ("px", "py"), level, above), "in_p", ["in_qx", "in_qy"]),
+                                       ("", _cells(queries, ("qx", "qy"), level, above), "in_q", ["in_qx", "in_qy", "qx", "qy"])):
+            begins, ends = _apart(asks, 2 ** (above - level) if asks else 1, level)
+            near = pairs.join(finer, [f"{held}x", f"{held}y"]).withColumns({"begins": begins, "ends": ends})
+            pairs = near.where("begins <= reach").withColumn("reach", F.min("ends").over(Window.partitionBy(*key))).where(
+                "begins <= reach").drop("begins", "ends", "in_px", "in_py")
+        pairs = pairs.select(*(F.col(c).alias(f"in_{c}") for c in ("qx", "qy", "px", "py")), "reach")
+        if level in LEVELS[2:-1:3]:  # often enough to keep plans short
+            pairs = pairs.checkpoint()
     return pairs.select(*(F.col(f"in_{c}").alias(c) for c in ("qx", "qy", "px", "py")))
 
 
@@ -58,9 +69,9 @@ def nearest_points(queries: DataFrame, points: DataFrame) -> DataFrame:
     work_root(queries.sparkSession)
     known = [F.col("x").isNotNull() & F.col("y").isNotNull()]
     asked = queries.where(*known).select(
-        "query_id", F.col("x").alias("x0"), F.col("y").alias("y0"), _cell("x").alias("qx"), _cell("y").alias("qy")).checkpoint()
-    places = points.where(*known).groupBy("x", "y").agg(F.min("id").alias("id")).select(
-        "id", "x", "y", _cell("x").alias("px"), _cell("y").alias("py")).checkpoint()
+        "query_id", F.col("x").alias("x0"), F.col("y").alias("y0")).checkpoint().withColumns({"qx": _cell("x0"), "qy": _cell("y0")})
+    places = points.where(*known).groupBy("x", "y").agg(F.min("id").alias("id")).checkpoint().withColumns(
+        {"px": _cell("x"), "py": _cell("y")})
     pairs = _near_cells(asked.select("qx", "qy").distinct().checkpoint(), places.select("px", "py").distinct().checkpoint())
     apart = F.hypot(F.col("x") - F.col("x0"), F.col("y") - F.col("y0"))
     compared = asked.join(pairs, ["qx", "qy"]).join(places, ["px", "py"]).select("query_id", "id", apart.alias("distance"))
