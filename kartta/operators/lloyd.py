@@ -213,17 +213,18 @@ def _assign_fn(models: list[Model], n_features: int, read):
 def pack(points: DataFrame, features: list[str], group: str | None = None) -> DataFrame:
     """``points`` as packed blocks of neighbours, one in each row, for many passes.
 
-    Map cells of 64 km, split further by the other features and, on large clusters, by row, are dealt to as many
-    partitions as before, at least one for each task the cluster runs at once and one for every ``PART`` points.
+    Partitions are ranges of the points in the order of the other features, map cells of 64 km and then of 8 km, so they
+    hold about equally many points, and a block's lie close together. There are as many partitions as before, at least
+    one for each task the cluster runs at once and one for every ``PART`` points.
     """
     spark, nf = points.sparkSession, len(features)
     cols = [F.col(c).cast("double").alias(c) for c in features] + ([F.col(group)] if group else [])
     rows = points.select(*cols)
     parts = max(spark.sparkContext.defaultParallelism, rows.rdd.getNumPartitions(), -(-rows.count() // PART))
-    cells = [F.floor(F.col(c) / 65536) for c in features[:2]]
     others = [F.col(c) for c in features[2:]] + ([F.col(group)] if group else [])
-    fine = [F.floor(F.col(c) / 8192) for c in features[:2]]
-    dealt = rows.repartition(parts, *cells, *others, F.monotonically_increasing_id() % -(-parts // 8))
+    order = [*others, *(F.floor(F.col(c) / size) for size in (65536, 8192) for c in features[:2]), *features[:2]]
+    # Numbered, so that the points of one busy place can be cut into several ranges.
+    dealt = rows.withColumn("_row", F.monotonically_increasing_id()).repartitionByRange(parts, *order, "_row").drop("_row")
     read = _block_fn(nf, group is not None)
 
     def run(batches):
@@ -234,7 +235,7 @@ def pack(points: DataFrame, features: list[str], group: str | None = None) -> Da
         for block in read(batches):
             yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(block, protocol=5)], pa.binary())], ["block"])
 
-    return dealt.sortWithinPartitions(*others, *fine, *features[:2]).mapInArrow(run, "block binary")
+    return dealt.sortWithinPartitions(*order).mapInArrow(run, "block binary")
 
 
 def _unpack_fn():

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import pickle
 
 import numpy as np
 import pytest
@@ -224,3 +225,14 @@ def test_packed_partitions_grow_in_number_not_in_size(spark, monkeypatch):
     monkeypatch.setattr(lloyd, "PART", 100)
     points = spark.range(5000).selectExpr("id * 1000.0D AS x", "id * 1.0D AS y")
     assert lloyd.pack(points, ["x", "y"]).rdd.getNumPartitions() == 50
+
+
+def test_points_of_one_town_are_shared_by_all_tasks(spark):
+    points = spark.range(16000).selectExpr("double(id % 100) x", "double(id % 77) y")
+    packed = lloyd.pack(points, ["x", "y"]).selectExpr("spark_partition_id() part", "block").collect()
+    held = {}
+    for row in packed:
+        _, (_, weights, _) = pickle.loads(row.block)
+        held[row.part] = held.get(row.part, 0) + int(weights.sum())
+    assert sum(held.values()) == 16000
+    assert max(held.values()) < 2 * 16000 / spark.sparkContext.defaultParallelism
