@@ -133,8 +133,10 @@ def _assign_fn(models: list[Model], n_features: int, read):
     """Builds the per-partition function of one pass; ``read`` gives the blocks of a partition's batches.
 
     A run of points lies whole in a centre's cell if, for every other centre, the centre of the run's extent is farther
-    from the border between both than the extent reaches. Single points take the ``argmin`` of their squared
-    distances, summed in feature order, which keeps the first, i.e. lowest, cluster on ties.
+    from the border between both than the extent reaches. By the same rule a block first leaves out the centres that are
+    nearest to none of its points, so its work follows the few clusters it touches and not all of them. Single points
+    take the ``argmin`` of their squared distances, summed in feature order, which keeps the first, i.e. lowest, cluster
+    on ties.
     """
     models = [(int(m.key), m.group, np.asarray(m.clusters, np.int32), np.ascontiguousarray(m.centres, np.float64))
               for m in models if m.centres.shape[0] > 0]
@@ -155,26 +157,33 @@ def _assign_fn(models: list[Model], n_features: int, read):
                 d += t
             return d
 
+        def beaten(d, near, extent, apart):
+            """For each run, the centres that are farther from all of its points than its ``near`` one."""
+            best = d[np.arange(len(d)), near]
+            reach = 2 * np.sqrt((extent ** 2).sum(axis=1))
+            return d - best[:, None] > reach[:, None] * apart[near] + 1e-9 * d
+
         apart = [np.sqrt(distances(c, c)) for _, _, _, c in models]
         totals = [None] * len(models)
         for group, (points, weights, levels) in read(batches):
             none = np.zeros_like(points)
             levels = [*levels, (weights, points * weights[:, None], points, none, points, none)]
+            low, high = (levels[0][4] - levels[0][5]).min(axis=0), (levels[0][4] + levels[0][5]).max(axis=0)
             for i, (_, only, _, centres) in enumerate(models):
                 if only is not None and only != group:
                     continue
-                k, dims = centres.shape
+                dims = centres.shape[1]
+                d = distances((low + high)[None, :dims] / 2, centres)
+                kept = np.flatnonzero(~beaten(d, d.argmin(axis=1), (high - low)[None, :dims] / 2, apart[i])[0])
+                centres, between, k = centres[kept], apart[i][np.ix_(kept, kept)], len(kept)
                 found = np.zeros((n_features + 2, k))
                 open_runs = np.arange(len(levels[0][0]))
                 for depth, (n, sums, mean, off, middle, extent) in enumerate(levels):
-                    rows = np.arange(len(open_runs))
                     d = distances(middle[open_runs], centres)
                     near = d.argmin(axis=1)
                     if depth < len(levels) - 1:
-                        best = d[rows, near]
-                        reach = 2 * np.sqrt((extent[open_runs, :dims] ** 2).sum(axis=1))
-                        inside = d - best[:, None] > reach[:, None] * apart[i][near] + 1e-9 * d
-                        inside[rows, near] = True
+                        inside = beaten(d, near, extent[open_runs, :dims], between)
+                        inside[np.arange(len(open_runs)), near] = True
                         whole = inside.all(axis=1)
                         again, open_runs, near = open_runs[~whole], open_runs[whole], near[whole]
                     w = n[open_runs]
@@ -188,12 +197,13 @@ def _assign_fn(models: list[Model], n_features: int, read):
                     ratio = len(levels[depth + 1][0]) // len(n)
                     open_runs = (again[:, None] * ratio + np.arange(ratio)).ravel()
                 if totals[i] is None:
-                    totals[i] = [np.zeros(k, np.int64), np.zeros(k), np.zeros((n_features, k), object)]
-                totals[i][0] += found[0].astype(np.int64)
-                totals[i][1] += found[1]
+                    every = len(apart[i])
+                    totals[i] = [np.zeros(every, np.int64), np.zeros(every), np.zeros((n_features, every), object)]
+                totals[i][0][kept] += found[0].astype(np.int64)
+                totals[i][1][kept] += found[1]
                 some = np.flatnonzero(found[0])
                 for j in range(n_features):
-                    totals[i][2][j, some] += [int(v) for v in found[2 + j, some] * unit]
+                    totals[i][2][j, kept[some]] += [int(v) for v in found[2 + j, some] * unit]
         out = [[] for _ in range(n_features + 4)]
         for (key, _, clusters, _), total in zip(models, totals):
             if total is not None:
