@@ -14,20 +14,22 @@ def wall_micros(time: str | Column) -> Column:
         F.extract(F.lit("SECOND"), t) * 1_000_000).cast("long")
 
 
-def pairs_within(left: DataFrame, right: DataFrame, metres: float, micros: int) -> DataFrame:
+def pairs_within(left: DataFrame, right: DataFrame, metres: float, micros: int, forward: bool = False) -> DataFrame:
     """Every pair of rows at most ``metres`` and ``micros`` apart, limits included, once.
 
     Both sides have x and y in metres and t in microseconds, and no other column in common. Returns the
     other columns of both, distance, and later: by how much the right row is the later one. A row of ``left`` goes to every
-    bucket that its surroundings touch, at most eight, and a row of ``right`` to its own, so only rows that may be
-    near meet. Rows without a position or time have no partners.
+    bucket that its surroundings touch, at most eight and mostly two to four, and a row of ``right`` to its own, so only
+    rows that may be near meet. Rows without a position or time have no partners. With ``forward``, pairs whose right row is
+    the earlier one are left out, which is enough to find every pair of one table.
     """
-    sides = {"x": 2 * metres, "y": 2 * metres, "t": 2 * micros}
+    sides = {"x": 4 * metres, "y": 4 * metres, "t": 4 * micros}
     reach = {"x": metres, "y": metres, "t": micros}
     bucket = lambda value, c: F.floor(value / F.lit(float(sides[c]))).cast("long")
     placed = left.where(" and ".join(f"{c} is not null" for c in sides))
     for c in sides:
-        around = F.array_distinct(F.array(bucket(F.col(c) - reach[c], c), bucket(F.col(c) + reach[c], c)))
+        first = F.col(c) if forward and c == "t" else F.col(c) - reach[c]
+        around = F.array_distinct(F.array(bucket(first, c), bucket(F.col(c) + reach[c], c)))
         placed = placed.withColumn(f"_{c}", F.explode(around))
     placed = placed.withColumnsRenamed({c: f"{c}0" for c in sides})
     homes = right.withColumns({f"_{c}": bucket(F.col(c), c) for c in sides})
@@ -35,6 +37,6 @@ def pairs_within(left: DataFrame, right: DataFrame, metres: float, micros: int)
     return (
         placed.join(homes, [f"_{c}" for c in sides])
         .withColumn("distance", distance).withColumn("later", F.col("t") - F.col("t0"))
-        .where((F.col("distance") <= metres) & (F.abs("later") <= micros))
+        .where((F.col("distance") <= metres) & F.col("later").between(0 if forward else -micros, micros))
         .drop(*sides, *(f"{c}0" for c in sides), *(f"_{c}" for c in sides))
     )

@@ -16,26 +16,26 @@ def same_event_records(spark: SparkSession, base_dir: str, metres: float = 1000,
     """Records that describe the same event under different numbers: record_id, event, records.
 
     Records match when they are at most ``metres`` and ``minutes`` apart, and chains of matches are one event, named by
-    its lowest record_id. Records at one place and time are compared once, and those of one small cell,
-    which all match, are linked to its lowest record only.
+    its lowest record_id. Records at one place and time are compared once. Those of one small cell all match, so they
+    are linked to its lowest record only, and matches between cells link these lowest records.
     """
     latest = latest_records(read_table(spark, base_dir, "located_events")).where(
         in_valid_area("x", "y") & F.col("event_time").isNotNull())
     same = Window.partitionBy("x", "y", "t")
-    records = latest.select("record_id", "x", "y", wall_micros("event_time").alias("t")).withColumn(
-        "place", F.min("record_id").over(same)).checkpoint()
+    records = latest.select("record_id", "x", "y", wall_micros("event_time").alias("t")).withColumns(
+        {"place": F.min("record_id").over(same), "here": F.count("*").over(same)}).checkpoint()
     side = metres / 1.5  # less than metres / sqrt(2), so that a cell's corners are within reach of each other
-    cell = F.struct(F.floor(F.col("x") / side), F.floor(F.col("y") / side), F.expr(f"floor(t / {minutes * MINUTE})"))
-    places = records.where("record_id = place").select("place", "x", "y", "t", cell.alias("cell"))
-    lowest = places.groupBy("cell").agg(F.min("place").alias("b"))
-    inside = places.join(lowest, "cell").select(F.col("place").alias("a"), "b")
-    across = pairs_within(places.withColumnsRenamed({"place": "a", "cell": "a_cell"}),
-                          places.withColumnsRenamed({"place": "b", "cell": "b_cell"}), metres, minutes * MINUTE)
-    links = inside.unionAll(across.where("a < b and a_cell <> b_cell").select("a", "b"))
-    found = connected_components(links)
-    named = records.join(found, F.col("place") == F.col("node"), "left").select(
-        "record_id", F.coalesce("component", "place").alias("event"))
-    sizes = named.groupBy("event").agg(F.count("*").alias("records")).where("records > 1")
+    cell = [F.floor(F.col("x") / side), F.floor(F.col("y") / side), F.expr(f"floor(t / {minutes * MINUTE})")]
+    places = records.where("record_id = place").select(
+        "place", "x", "y", "t", F.min("place").over(Window.partitionBy(*cell)).alias("lowest")).checkpoint()
+    inside = places.where("place <> lowest").select(F.col("place").alias("a"), F.col("lowest").alias("b"))
+    across = pairs_within(places.select(F.col("lowest").alias("a"), "x", "y", "t"),
+                          places.select(F.col("lowest").alias("b"), "x", "y", "t"), metres, minutes * MINUTE, forward=True)
+    found = connected_components(inside.unionAll(across.where("a <> b").select("a", "b")))
+    members = found.unionAll(found.select(F.col("component").alias("node"), "component").distinct())
+    named = records.select("record_id", "place", "here").join(members, F.col("place") == F.col("node"), "left").where(
+        "component is not null or here > 1").select("record_id", F.coalesce("component", "place").alias("event"))
+    sizes = named.groupBy("event").agg(F.count("*").alias("records"))
     return named.join(sizes, "event").select("record_id", "event", "records")
 
 

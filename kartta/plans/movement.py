@@ -22,9 +22,11 @@ def located_reports(gps: DataFrame) -> DataFrame:
 
 
 def latest_records(events: DataFrame) -> DataFrame:
-    """The latest delivered row of every record."""
-    others = [c for c in events.columns if c != "record_id"]
-    return events.groupBy("record_id").agg(F.max_by(F.struct(*others), "received_at").alias("r")).select("record_id", "r.*")
+    """The latest delivered row of every record.
+
+    Each column is picked by itself, so Spark reads and shuffles only those that are used afterwards.
+    """
+    return events.groupBy("record_id").agg(*(F.max_by(c, "received_at").alias(c) for c in events.columns if c != "record_id"))
 
 
 def trips_and_stays(reports: DataFrame, metres: float = 1000, minutes: int = 30, gap_hours: int = 24) -> DataFrame:

@@ -8,7 +8,9 @@ from datetime import date, timedelta
 
 import pytest
 
+from kartta.operators.within import pairs_within
 from kartta.plans import event_patterns
+from kartta.plans.movement import latest_records
 from kartta.sources.tables import read_table
 
 
@@ -47,6 +49,20 @@ def test_same_events(spark, data_root, folder, metres, minutes):
     assert want and sorted(tuple(r) for r in event_patterns.same_event_records(spark, base, metres, minutes).collect()) == want
 
 
+def test_latest_records_leave_out_unused_columns(spark, sf001):
+    latest = latest_records(read_table(spark, sf001, "located_events"))
+    plan = latest.select("record_id", "x")._jdf.queryExecution().optimizedPlan().toString()
+    assert "place_text" not in plan.split("Relation")[0]
+
+
+def test_forward_pairs_hold_every_pair_of_one_table(spark):
+    rows = [(i, i * 37 % 100 - 50, i * 53 % 90 - 45, i * 29 % 80 - 40) for i in range(400)]
+    points = spark.createDataFrame(rows, "a long, x int, y int, t long")
+    got = [tuple(r) for r in pairs_within(points, points.withColumnRenamed("a", "b"), 10, 5, forward=True).select("a", "b").collect()]
+    want = [(a, b) for a, x, y, t in rows for b, u, v, w in rows if math.hypot(x - u, y - v) <= 10 and 0 <= w - t <= 5]
+    assert sorted(got) == sorted(want)
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 def test_hot_tiles(spark, data_root, folder):
     base = f"{data_root}/{folder}"
